@@ -12,11 +12,19 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerloom.config import DEFAULT_CONFIG as CFG
-from ledgerloom.operators import cleanse, model, reconcile
+from ledgerloom.functions import rtrim_length
+from ledgerloom.operators import (
+    bank, cleanse, exceptions, model, profile, quality, reconcile, reports, subledger,
+)
+from ledgerloom.plans import close, incremental, layers
+from ledgerloom.plans import merge as merge_plan
+from ledgerloom.schemas import GL_RAW, SL_RAW
+from ledgerloom.sources.store import fresh_store
 from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming import bank_feeds, gl_delta, sl_rollup
 
 
 # -- shared inputs ----------------------------------------------------------------
@@ -156,3 +164,334 @@ def top_variance_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def recon_deposit_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integer keys for the deposits reconciliation rows."""
     return reconcile.recon_deposit_keys(recon_of(spark, source_dir))
+
+
+# -- data quality -----------------------------------------------------------------
+
+def _stored_checks(spark: SparkSession, label: str, results: DataFrame) -> DataFrame:
+    """Store rule results with the run time; return (rule_name, violations)."""
+    store = fresh_store(spark, label)
+    stamped = results.withColumn("run_time", F.lit(CFG.as_of).cast("timestamp"))
+    return store.publish(label, stamped).select("rule_name", "violations")
+
+
+def check_bronze_gl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violation counts of the raw GL journal."""
+    return _stored_checks(spark, "check_bronze_gl", quality.check_bronze_gl(raw_gl(spark, source_dir), CFG))
+
+
+def check_bronze_sl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violation counts of the raw SL export."""
+    return _stored_checks(spark, "check_bronze_sl", quality.check_bronze_sl(raw_sl(spark, source_dir), CFG))
+
+
+def check_silver_gl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violation counts of the silver GL journal."""
+    return _stored_checks(spark, "check_silver_gl", quality.check_silver_gl(silver_gl_of(spark, source_dir), CFG))
+
+
+def dq_distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document type code/label pairs of silver with line counts."""
+    return quality.dq_distinct_values(silver_gl_of(spark, source_dir), ["document_type", "document_type_description"])
+
+
+def dq_repeated_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference keys used on more than one raw line."""
+    return quality.dq_repeated_values(raw_gl(spark, source_dir), "reference_key_3")
+
+
+def dq_ranked_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw accounts used more than once, most frequent first."""
+    return quality.dq_ranked_repeats(raw_gl(spark, source_dir), "account")
+
+
+def dq_null_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw GL lines without a posting date."""
+    return quality.dq_null_rows(raw_gl(spark, source_dir), "posting_date")
+
+
+def dq_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw GL lines whose account is missing or not 7 characters."""
+    return quality.dq_length(raw_gl(spark, source_dir), "account", 7)
+
+
+def dq_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw SL rows dated NULL, before the floor or after as_of."""
+    return quality.dq_date_range(raw_sl(spark, source_dir), "transaction_posting_date", CFG.sl_date_floor,
+                                 CFG.as_of_date)
+
+
+def dq_expected_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines in a currency other than the expected one."""
+    return (quality.dq_expected_value(silver_gl_of(spark, source_dir), "local_currency", CFG.currency)
+            .select("company_code", "document_number", "account", "posting_date", "local_currency"))
+
+
+def dq_value_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw GL lines carrying tax code E9."""
+    return quality.dq_value_lookup(raw_gl(spark, source_dir), "tax_code", "E9")
+
+
+def dq_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten raw amounts holding a stray double quote."""
+    return quality.dq_pattern(raw_gl(spark, source_dir), "amount_in_local_currency", '"', 10,
+                              ["document_number", "amount_in_local_currency"])
+
+
+def dq_sample_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 100 raw lines whose reference key is not 16 characters."""
+    ref = F.col("reference_key_3")
+    return quality.dq_sample_violations(raw_gl(spark, source_dir), ref.isNotNull() & (rtrim_length(ref) != 16),
+                                        ["document_number", "reference_key_3", "account",
+                                         "amount_in_local_currency"], 100)
+
+
+def dq_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide SL rows with a missing or negative total."""
+    return quality.dq_non_negative(sl_daily_wide(spark, source_dir),
+                                   ["total_amount_dr", "total_amount_cr", "reversal_flag_0", "reversal_flag_1"])
+
+
+def dq_flag_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw SL rows whose reversal flag is missing or not 0/1."""
+    return quality.dq_flag_domain(raw_sl(spark, source_dir), "transaction_reversal_flag", ["0", "1"])
+
+
+def dq_validity_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every silver line flagged valid or invalid."""
+    return quality.dq_validity_flag(silver_gl_of(spark, source_dir), CFG)
+
+
+def gl_width_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared width, longest value and over-wide rows per raw GL text column."""
+    return quality.width_check(raw_gl(spark, source_dir), CFG.gl_widths)
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts and approximate distinct counts of every raw GL column."""
+    return profile.column_profile(raw_gl(spark, source_dir))
+
+
+def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten accounts carrying the most raw GL lines."""
+    return profile.hot_keys(raw_gl(spark, source_dir), "account", 10)
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount quantiles per deposit code."""
+    return profile.amount_quantiles(silver_gl_of(spark, source_dir), CFG)
+
+
+# -- reports and documented options ------------------------------------------------
+
+def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.gl_lines_labelled(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "gl_accounts"),
+                                     read_table(spark, source_dir, "profit_centres"), CFG.broadcast_row_limit)
+
+
+def gl_lines_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines with account and profit-centre labels."""
+    return _labelled(spark, source_dir)
+
+
+def gl_totals_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debits and credits per month, region and branch."""
+    return reports.gl_totals_by_branch(_labelled(spark, source_dir))
+
+
+def open_items_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uncleared lines per account."""
+    return reports.open_items_by_account(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "gl_accounts"),
+                                         CFG.broadcast_row_limit)
+
+
+def prior_period_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prior-period postings per month and document type."""
+    return reports.prior_period_adjustments(silver_gl_of(spark, source_dir))
+
+
+def enforce_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines marked KEPT or REJECTED by currency; rejected ones are quarantined."""
+    marked = reports.enforce_currency(silver_gl_of(spark, source_dir), CFG.currency)
+    store = fresh_store(spark, "enforce_currency")
+    stored = store.publish("gl_currency_checked", marked)
+    store.publish("gl_currency_quarantine", stored.filter(F.col("currency_status") == "REJECTED"))
+    return stored
+
+
+def resolve_null_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines without any amount removed."""
+    return reports.resolve_null_amounts(silver_gl_of(spark, source_dir), "drop")
+
+
+def normalize_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw code spellings of both sides with their normalised form."""
+    return reports.normalize_codes(raw_gl(spark, source_dir), raw_sl(spark, source_dir))
+
+
+def dedupe_gl_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw GL lines with their copy counts."""
+    return reports.dedupe_gl_lines(raw_gl(spark, source_dir))
+
+
+# -- subledger ------------------------------------------------------------------------
+
+def aggregate_subledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SL transactions rolled up to the daily export grain."""
+    return subledger.aggregate_subledger(read_table(spark, source_dir, "sl_transactions"))
+
+
+def subledger_feed_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SL export against the roll-up of its transactions."""
+    return subledger.subledger_feed_check(aggregate_subledger(spark, source_dir), raw_sl(spark, source_dir))
+
+
+# -- bank ---------------------------------------------------------------------------
+
+def _statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = bank.statement_lines(read_table(spark, source_dir, "bank_feed_a"),
+                                 read_table(spark, source_dir, "bank_feed_b"),
+                                 read_table(spark, source_dir, "bank_accounts"), CFG.broadcast_row_limit)
+    return bank.ingest_statements(lines)[0]
+
+
+def _ledger_bank_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bank.bank_ledger_lines(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "bank_accounts"),
+                                  CFG.broadcast_row_limit)
+
+
+def bank_statement_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both bank layouts in one statement table; unknown accounts quarantined."""
+    return close.publish_statements(spark, fresh_store(spark, "bank_statement_ingest"), source_dir, CFG)
+
+
+def bank_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines on the banks' cash-at-bank accounts."""
+    return _ledger_bank_lines(spark, source_dir)
+
+
+def _recon_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bank.recon_bank(_statements(spark, source_dir), _ledger_bank_lines(spark, source_dir), CFG)
+
+
+def recon_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines paired one to one with ledger bank lines."""
+    return fresh_store(spark, "recon_bank").publish("recon_bank", _recon_bank(spark, source_dir))
+
+
+def summary_bank_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bank reconciliation per account and day."""
+    return bank.summary_bank_daily(_recon_bank(spark, source_dir))
+
+
+def duplicate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines repeated under a new line id."""
+    return bank.duplicate_statement_lines(_statements(spark, source_dir))
+
+
+def report_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-matched rows of both reconciliations, largest variance first."""
+    return exceptions.report_exceptions(recon_of(spark, source_dir), _recon_bank(spark, source_dir))
+
+
+# -- layer loads ----------------------------------------------------------------------
+
+def bronze_gl_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw GL table, width-checked and published as a full refresh."""
+    store = fresh_store(spark, "bronze_gl_load")
+    staged, _, _ = layers.stage_bronze(store, layers.BRONZE_GL, raw_gl(spark, source_dir), GL_RAW, CFG.gl_widths)
+    store.commit(staged)
+    return store.read(layers.BRONZE_GL)
+
+
+def bronze_sl_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw SL table, width-checked and published as a full refresh."""
+    store = fresh_store(spark, "bronze_sl_load")
+    staged, _, _ = layers.stage_bronze(store, layers.BRONZE_SL, raw_sl(spark, source_dir), SL_RAW, CFG.sl_widths)
+    store.commit(staged)
+    return store.read(layers.BRONZE_SL)
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both raw loads; one report row per table."""
+    return layers.load_bronze(spark, raw_gl(spark, source_dir), raw_sl(spark, source_dir),
+                              fresh_store(spark, "load_bronze"), CFG)
+
+
+def _bronze_store(spark: SparkSession, source_dir: str, label: str):
+    store = fresh_store(spark, label)
+    layers.load_bronze(spark, raw_gl(spark, source_dir), raw_sl(spark, source_dir), store, CFG)
+    return store
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both silver tables rebuilt from raw; rows in = out + rejected."""
+    return layers.load_silver(spark, _bronze_store(spark, source_dir, "load_silver"), CFG)
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact and dimension rebuilt from silver; their sizes."""
+    store = _bronze_store(spark, source_dir, "load_gold")
+    layers.load_silver(spark, store, CFG)
+    return layers.load_gold(spark, store, CFG)
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and control totals of every layer table after a full load."""
+    store = _bronze_store(spark, source_dir, "load_audit")
+    layers.load_silver(spark, store, CFG)
+    layers.load_gold(spark, store, CFG)
+    tables = [layers.BRONZE_GL, layers.BRONZE_SL, layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM]
+    layers.record_audit(spark, store, tables, CFG.as_of, CFG)
+    return store.read_log(layers.AUDIT).filter(F.col("run_time") == F.lit(CFG.as_of).cast("timestamp")) \
+        .select("table_name", "row_count", "debit_total", "credit_total") \
+        .dropDuplicates(["table_name"])
+
+
+def daily_close_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole daily close; returns the deposits reconciliation it published."""
+    return close.daily_close(spark, source_dir, fresh_store(spark, "daily_close"), CFG)
+
+
+# -- journal maintenance --------------------------------------------------------------
+
+def _delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "gl_journal_delta")
+
+
+def gl_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The journal after upserting extracts newer than the stored mark."""
+    return merge_plan.run_incremental_merge(fresh_store(spark, "gl_incremental_merge"), raw_gl(spark, source_dir),
+                                            _delta(spark, source_dir), CFG.broadcast_row_limit)
+
+
+def gl_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-batch log of replaying the extracts one batch at a time."""
+    return merge_plan.run_batch_replay(spark, fresh_store(spark, "gl_batch_replay"), raw_gl(spark, source_dir),
+                                       _delta(spark, source_dir), CFG.broadcast_row_limit)
+
+
+def recon_deposits_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deposits reconciliation refreshed for the days a delta merge touched."""
+    store = fresh_store(spark, "recon_deposits_incremental")
+    return incremental.refresh_after_merge(spark, store, raw_gl(spark, source_dir), _delta(spark, source_dir),
+                                           raw_sl(spark, source_dir), CFG)
+
+
+def gl_delta_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The journal after applying the extracts read as a stream."""
+    return gl_delta.run_delta_stream(spark, fresh_store(spark, "gl_delta_stream_merge"), raw_gl(spark, source_dir),
+                                     source_dir, "gl_journal_delta.parquet")
+
+
+def bank_feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statement table built from both bank feeds read as streams."""
+    return bank_feeds.run_bank_streams(spark, fresh_store(spark, "bank_feed_stream_ingest"), source_dir, source_dir,
+                                       read_table(spark, source_dir, "bank_accounts"),
+                                       "bank_feed_a.parquet", "bank_feed_b.parquet")
+
+
+def sl_transactions_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SL daily totals maintained from transactions read as a stream."""
+    return sl_rollup.run_rollup_stream(spark, fresh_store(spark, "sl_transactions_stream_rollup"), source_dir,
+                                       "sl_transactions.parquet")

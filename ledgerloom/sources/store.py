@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from dataclasses import dataclass
 from typing import Iterable, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 _COMMITS = "_commits"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A fully written table version waiting to be made current."""
+
+    name: str
+    seq: int
+    version: str
+    properties: dict
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and streaming progress: the session's checkpoint folder."""
     sc = spark.sparkContext
@@ -98,13 +109,13 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no published version under {self.root}")
         return self.spark.read.parquet(f"{self.table_dir(name)}/{commit['version']}")
 
-    def publish(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
-                sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> str:
-        """Write ``df`` as the next version of ``name`` and make it current.
+    def stage(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
+              sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> "Staged":
+        """Write ``df`` as a new, not yet visible version of ``name``.
 
         ``sort_within`` orders rows inside each output file (no global sort, so
         no range shuffle) to keep Parquet min/max statistics tight for later
-        date filters.  Returns the version folder.
+        date filters.  Nothing changes for readers until ``commit``.
         """
         commits = self._commits(name)
         seq = (commits[-1] + 1) if commits else 1
@@ -116,9 +127,30 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        marker = {"version": version, **(properties or {})}
-        self._create_marker(f"{self._commit_dir(name)}/{seq:09d}", json.dumps(marker))
-        return target
+        return Staged(name, seq, version, dict(properties or {}))
+
+    def commit(self, *staged: "Staged") -> None:
+        """Make staged versions current.  Call only after every write of a step succeeded."""
+        for st in staged:
+            marker = {"version": st.version, **st.properties}
+            self._create_marker(f"{self._commit_dir(st.name)}/{st.seq:09d}", json.dumps(marker))
+
+    def publish(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
+                sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> DataFrame:
+        """Stage and commit one table; returns the published table as a DataFrame."""
+        self.commit(self.stage(name, df, partition_by=partition_by, sort_within=sort_within,
+                               properties=properties))
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to a log table (each append is one committed write job)."""
+        df.write.mode("append").parquet(f"{self.table_dir(name)}/log")
+
+    def has_log(self, name: str) -> bool:
+        return self._fs.exists(self._Path(f"{self.table_dir(name)}/log"))
+
+    def read_log(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_dir(name)}/log")
 
     def _create_marker(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), False)  # fails if another writer got there first
