@@ -19,6 +19,16 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
+def compose(text: str) -> str:
+    """Prefix a statement with the WITH-clause fragments named on its ``-- with:`` line."""
+    first, _, rest = text.partition("\n")
+    if not first.startswith("-- with:"):
+        return text
+    fragments = [_read(f"_{name}").strip() for name in first[len("-- with:"):].split()]
+    return "WITH " + ",\n".join(fragments) + "\n" + rest
+
+
 @lru_cache(maxsize=None)
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
+    """Job name -> DuckDB SQL over the raw tables."""
+    return {p.stem: compose(p.read_text()) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
