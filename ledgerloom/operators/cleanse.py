@@ -51,7 +51,11 @@ def silver_gl(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
     splits the signed amount into debit and credit.  Repeated lines stay.
     """
     staged = _with_amount(raw)
-    kept = staged.filter(gl_reject_reason(F.col("_amount")).isNull())
+    # The same test as "no reject reason", written as a conjunction so the
+    # NOT NULL parts reach the Parquet scan as pushed filters.
+    required = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in GL_REQUIRED])
+    readable = F.col("amount_in_local_currency").isNull() | F.col("_amount").isNotNull()
+    kept = staged.filter(required & readable)
     doc_type = F.upper(F.col("document_type"))
     return kept.select(
         clearing_status(F.col("cleared_open_items_symbol")).alias("cleared_open_items_symbol"),

@@ -17,7 +17,8 @@ def _reader(spark: SparkSession, schema, date_format: str, multi_line: bool):
     return (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("mode", "FAILFAST").option("dateFormat", date_format)
-            .option("multiLine", multi_line).option("enforceSchema", True))
+            .option("multiLine", multi_line).option("enforceSchema", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def csv_load_gl(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd",
