@@ -101,57 +101,71 @@ def duplicate_statement_lines(statements: DataFrame) -> DataFrame:
 _D19 = T.DecimalType(19, 2)
 
 
-def _sides(statements: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    s = statements.select(*BANK_KEY, F.col("line_id").alias("stmt_line_id"),
-                          F.col("amount").alias("stmt_amount"))
-    g = ledger.select(*BANK_KEY, F.col("document_number").alias("gl_document_number"),
-                      F.col("amount").cast(_D19).alias("gl_amount"))
-    return s, g
+def _stacked_lines(statements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Both sides in one frame: side 'S' (statement) or 'G' (ledger), amount as DECIMAL(19,2) in ``_amt``."""
+    s = statements.select(
+        *BANK_KEY, F.col("line_id").alias("stmt_line_id"), F.col("amount").alias("stmt_amount"),
+        F.lit(None).cast("string").alias("gl_document_number"), F.lit(None).cast(_D19).alias("gl_amount"),
+        F.lit("S").alias("_side"), F.col("amount").cast(_D19).alias("_amt"))
+    g = ledger.select(
+        *BANK_KEY, F.lit(None).cast("bigint").alias("stmt_line_id"), F.lit(None).cast(AMOUNT).alias("stmt_amount"),
+        F.col("document_number").alias("gl_document_number"), F.col("amount").cast(_D19).alias("gl_amount"),
+        F.lit("G").alias("_side"), F.col("amount").cast(_D19).alias("_amt"))
+    return s.unionByName(g)
+
+
+def _collapse(df: DataFrame, keys: list) -> DataFrame:
+    """One row per group of at most one statement line and one ledger line."""
+    return (df.groupBy(*keys)
+            .agg(F.max("stmt_line_id").alias("stmt_line_id"), F.max("stmt_amount").alias("stmt_amount"),
+                 F.max("gl_document_number").alias("gl_document_number"), F.max("gl_amount").alias("gl_amount"),
+                 F.sum("_s").alias("_s"), F.sum("_g").alias("_g")))
 
 
 def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per statement/ledger pair or unpaired line, with variance and status."""
-    s, g = _sides(statements, ledger)
-    # Pass 1: equal key and equal amount, by occurrence.
-    s1 = s.withColumn("_amt", F.col("stmt_amount").cast(_D19))
-    g1 = g.withColumn("_amt", F.col("gl_amount"))
-    p1 = _pair_by(s1, g1, BANK_KEY + ["_amt"], [F.col("stmt_line_id")], [F.col("gl_document_number")])
-    matched1 = p1.filter((F.col("_s") == 1) & (F.col("_g") == 1)).withColumn("status", F.lit("MATCHED"))
-    left_s = p1.filter(F.col("_g") == 0).select(*BANK_KEY, "stmt_line_id", "stmt_amount")
-    left_g = p1.filter(F.col("_s") == 0).select(*BANK_KEY, "gl_document_number", "gl_amount")
-    # Pass 2: leftovers of non-NULL references, by rank of amount within the key.
-    has_ref = F.col("reference").isNotNull()
-    p2 = _pair_by(left_s.filter(has_ref), left_g.filter(has_ref), BANK_KEY,
-                  [F.col("stmt_amount"), F.col("stmt_line_id")], [F.col("gl_amount"), F.col("gl_document_number")])
+    """One row per statement/ledger pair or unpaired line, with variance and status.
+
+    Two shuffles in all.  Pass 1 hash-partitions on (key, amount); its
+    occurrence window and its grouping both reuse that partitioning.  Pass 2
+    re-partitions on (key, group kind, amount-or-NULL): pending lines of a
+    non-NULL reference meet per key, while matched and NULL-reference lines
+    keep their pass-1 identity and stay spread by amount.  Each pass runs
+    once; nothing is recomputed per branch.
+    """
+    lines = _stacked_lines(statements, ledger).withColumn(
+        "_s", F.when(F.col("_side") == "S", 1).otherwise(0)).withColumn("_g", 1 - F.col("_s"))
+    # Pass 1: equal key and amount pair by occurrence (statements by line id, ledger by document number).
+    p1_keys = [*BANK_KEY, "_amt"]
+    occ1 = F.row_number().over(Window.partitionBy(*p1_keys, "_side")
+                               .orderBy(F.col("stmt_line_id"), F.col("gl_document_number")))
+    p1 = _collapse(lines.repartition(*p1_keys).withColumn("_occ", occ1), [*p1_keys, "_occ"])
+    # Pass 2: leftovers of non-NULL references pair by rank of (amount, id) within the key.
+    matched = (F.col("_s") > 0) & (F.col("_g") > 0)
+    pending = ~matched & F.col("reference").isNotNull()
+    side = F.when(F.col("_s") > 0, F.lit("S")).otherwise(F.lit("G"))
+    staged = p1.select(
+        *BANK_KEY, "stmt_line_id", "stmt_amount", "gl_document_number", "gl_amount", "_s", "_g", "_occ",
+        side.alias("_side"),
+        F.when(matched, F.lit("M")).when(pending, F.lit("P")).otherwise(side).alias("_kind"),
+        F.when(pending, F.lit(None).cast(_D19)).otherwise(F.col("_amt")).alias("_gamt"))
+    p2_keys = [*BANK_KEY, "_kind", "_gamt"]
+    occ2 = F.row_number().over(Window.partitionBy(*p2_keys, "_side").orderBy(
+        F.col("stmt_amount"), F.col("stmt_line_id"), F.col("gl_amount"), F.col("gl_document_number")))
+    ranked = staged.repartition(*p2_keys).withColumn(
+        "_gocc", F.when(F.col("_kind") == "P", occ2).otherwise(F.col("_occ")))
+    p2 = _collapse(ranked, [*p2_keys, "_gocc"])
     tol = tolerance_literal(cfg.tolerance)
-    diff = F.col("stmt_amount") - F.col("gl_amount")
-    status2 = (F.when((F.col("_s") == 1) & (F.col("_g") == 1),
-                      F.when(F.abs(diff) <= tol, F.lit("MATCHED")).otherwise(F.lit("VARIANCE")))
-               .when(F.col("_s") == 1, F.lit("STMT ONLY")).otherwise(F.lit("GL ONLY")))
-    paired2 = p2.withColumn("status", status2)
-    null_ref_s = left_s.filter(~has_ref).withColumn("status", F.lit("STMT ONLY"))
-    null_ref_g = left_g.filter(~has_ref).withColumn("status", F.lit("GL ONLY"))
-    cols = [*BANK_KEY, "stmt_line_id", "gl_document_number", "stmt_amount", "gl_amount", "status"]
-    out = (matched1.select(*cols)
-           .unionByName(paired2.select(*cols))
-           .unionByName(null_ref_s, allowMissingColumns=True)
-           .unionByName(null_ref_g, allowMissingColumns=True))
-    variance = F.coalesce(F.col("stmt_amount"), F.lit(0).cast(AMOUNT)) - F.coalesce(F.col("gl_amount"),
-                                                                                      F.lit(0).cast(_D19))
-    return out.select(*BANK_KEY, "stmt_line_id", "gl_document_number", "stmt_amount", "gl_amount",
-                      variance.alias("variance"), "status")
-
-
-def _pair_by(s: DataFrame, g: DataFrame, partition: list[str], s_order: list[Column],
-             g_order: list[Column]) -> DataFrame:
-    """Number each side within ``partition``; equal numbers meet in one group of the stacked sides."""
-    s_n = s.select("*", F.row_number().over(Window.partitionBy(*partition).orderBy(*s_order)).alias("_occ"))
-    g_n = g.select("*", F.row_number().over(Window.partitionBy(*partition).orderBy(*g_order)).alias("_occ"))
-    stacked = s_n.unionByName(g_n, allowMissingColumns=True)
-    return (stacked.groupBy(*partition, "_occ")
-            .agg(F.max("stmt_line_id").alias("stmt_line_id"), F.max("stmt_amount").alias("stmt_amount"),
-                 F.max("gl_document_number").alias("gl_document_number"), F.max("gl_amount").alias("gl_amount"),
-                 F.count("stmt_line_id").alias("_s"), F.count("gl_amount").alias("_g")))
+    both = (F.col("_s") > 0) & (F.col("_g") > 0)
+    close_enough = F.abs(F.col("stmt_amount") - F.col("gl_amount")) <= tol
+    status = (F.when(F.col("_kind") == "M", F.lit("MATCHED"))
+              .when(both & close_enough, F.lit("MATCHED"))
+              .when(both, F.lit("VARIANCE"))
+              .when(F.col("_s") > 0, F.lit("STMT ONLY"))
+              .otherwise(F.lit("GL ONLY")))
+    variance = (F.coalesce(F.col("stmt_amount"), F.lit(0).cast(AMOUNT))
+                - F.coalesce(F.col("gl_amount"), F.lit(0).cast(_D19)))
+    return p2.select(*BANK_KEY, "stmt_line_id", "gl_document_number", "stmt_amount", "gl_amount",
+                     variance.alias("variance"), status.alias("status"))
 
 
 def summary_bank_daily(recon: DataFrame) -> DataFrame:
