@@ -53,11 +53,23 @@ def recon_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.recon_deposits(fact_of(spark, source_dir), CFG)
 
 
+def _publish(spark: SparkSession, label: str, result: str, tables: dict) -> DataFrame:
+    """Stage every table (name -> (DataFrame, columns to order rows by within files)), commit them
+    together, and return the published ``result`` table."""
+    store = fresh_store(spark, label)
+    staged = [store.stage(name, df, sort_within=order) for name, (df, order) in tables.items()]
+    store.commit(*staged)
+    return store.read(result)
+
+
 # -- cleansing --------------------------------------------------------------------
 
 def silver_gl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver GL journal from the raw export."""
-    return silver_gl_of(spark, source_dir)
+    """Silver GL journal from the raw export, published with its rejects."""
+    raw = raw_gl(spark, source_dir)
+    return _publish(spark, "silver_gl", layers.SILVER_GL, {
+        layers.SILVER_GL: (cleanse.silver_gl(raw, CFG), ()),
+        layers.SILVER_GL_REJECTS: (cleanse.silver_gl_rejects(raw), ())})
 
 
 def silver_gl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,8 +78,11 @@ def silver_gl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver SL totals from the raw export."""
-    return silver_sl_of(spark, source_dir)
+    """Silver SL totals from the raw export, published (date-ordered within files) with its rejects."""
+    raw = raw_sl(spark, source_dir)
+    return _publish(spark, "silver_sl", layers.SILVER_SL, {
+        layers.SILVER_SL: (cleanse.silver_sl(raw, CFG), ["transaction_posting_date"]),
+        layers.SILVER_SL_REJECTS: (cleanse.silver_sl_rejects(raw, CFG), ())})
 
 
 def silver_sl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,18 +93,23 @@ def silver_sl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- gold model -------------------------------------------------------------------
 
 def fact_deposits_movement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stacked GL/SL deposits fact."""
-    return fact_of(spark, source_dir)
+    """The stacked GL/SL deposits fact, published ordered by posting date within files."""
+    return _publish(spark, "fact_deposits_movement", layers.FACT,
+                    {layers.FACT: (fact_of(spark, source_dir), ["posting_date"])})
 
 
-def dim_transaction_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The transaction-code dimension."""
+def _dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.dim_transaction_codes(silver_gl_of(spark, source_dir), silver_sl_of(spark, source_dir), CFG)
 
 
+def dim_transaction_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transaction-code dimension, published as a full refresh."""
+    return _publish(spark, "dim_transaction_codes", layers.DIM, {layers.DIM: (_dim(spark, source_dir), ())})
+
+
 def dim_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes that occupy more than one dimension row."""
-    return model.dim_code_conflicts(dim_transaction_codes(spark, source_dir))
+    return model.dim_code_conflicts(_dim(spark, source_dir))
 
 
 def sl_daily_wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,8 +146,9 @@ def reversal_by_doc_type(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reconciliation ---------------------------------------------------------------
 
 def recon_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """SL against GL per transaction code and day."""
-    return recon_of(spark, source_dir)
+    """SL against GL per transaction code and day, published as a full refresh."""
+    return _publish(spark, "recon_deposits", close.RECON_DEPOSITS,
+                    {close.RECON_DEPOSITS: (recon_of(spark, source_dir), ["posting_date"])})
 
 
 def recon_deposits_base(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,13 +162,16 @@ def daily_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_deposits_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deposits reconciliation per day."""
-    return reconcile.summary_deposits(recon_of(spark, source_dir), "day")
+    """Deposits reconciliation per day, published."""
+    return _publish(spark, "summary_deposits_daily", close.SUMMARY_DAILY,
+                    {close.SUMMARY_DAILY: (reconcile.summary_deposits(recon_of(spark, source_dir), "day"), ())})
 
 
 def summary_deposits_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deposits reconciliation per calendar month."""
-    return reconcile.summary_deposits(recon_of(spark, source_dir), "month")
+    """Deposits reconciliation per calendar month, published."""
+    summary = reconcile.summary_deposits(recon_of(spark, source_dir), "month")
+    return _publish(spark, "summary_deposits_monthly", "summary_deposits_monthly",
+                    {"summary_deposits_monthly": (summary, ())})
 
 
 def recon_drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,8 +404,9 @@ def recon_bank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_bank_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bank reconciliation per account and day."""
-    return bank.summary_bank_daily(_recon_bank(spark, source_dir))
+    """Bank reconciliation per account and day, published."""
+    return _publish(spark, "summary_bank_daily", "summary_bank_daily",
+                    {"summary_bank_daily": (bank.summary_bank_daily(_recon_bank(spark, source_dir)), ())})
 
 
 def duplicate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,8 +415,9 @@ def duplicate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def report_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-matched rows of both reconciliations, largest variance first."""
-    return exceptions.report_exceptions(recon_of(spark, source_dir), _recon_bank(spark, source_dir))
+    """Non-matched rows of both reconciliations, largest variance first, published."""
+    report = exceptions.report_exceptions(recon_of(spark, source_dir), _recon_bank(spark, source_dir))
+    return _publish(spark, "report_exceptions", close.EXCEPTIONS, {close.EXCEPTIONS: (report, ())})
 
 
 # -- layer loads ----------------------------------------------------------------------
