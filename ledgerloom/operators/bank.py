@@ -179,3 +179,37 @@ def summary_bank_daily(recon: DataFrame) -> DataFrame:
                       (F.col("stmt_total") - F.col("gl_total")).alias("variance"), "lines", "lines_matched",
                       F.when(F.col("lines") == F.col("lines_matched"), F.lit("MATCHED"))
                       .otherwise(F.lit("VARIANCE")).alias("status"))
+
+
+def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3) -> DataFrame:
+    """Unpaired statement and ledger lines that differ only by booking date.
+
+    Among STMT ONLY and GL ONLY rows with a reference, lines of the same bank
+    account, reference and amount pair by occurrence in date order (statement
+    lines by date and line id, ledger lines by date and document number).  A
+    pair whose dates lie 1 to ``max_lag_days`` days apart, either way, is a
+    timing difference rather than a break.  One repartition on (account,
+    reference, amount) serves both the numbering window and the pairing.
+    """
+    stmt = recon.filter((F.col("status") == "STMT ONLY") & F.col("reference").isNotNull()).select(
+        "bank_account", "reference", F.col("stmt_amount").cast(_D19).alias("amount"),
+        F.col("posting_date").alias("stmt_posting_date"), "stmt_line_id",
+        F.lit(None).cast("date").alias("gl_posting_date"), F.lit(None).cast("string").alias("gl_document_number"),
+        F.lit("S").alias("_side"))
+    gl = recon.filter((F.col("status") == "GL ONLY") & F.col("reference").isNotNull()).select(
+        "bank_account", "reference", F.col("gl_amount").alias("amount"),
+        F.lit(None).cast("date").alias("stmt_posting_date"), F.lit(None).cast("bigint").alias("stmt_line_id"),
+        F.col("posting_date").alias("gl_posting_date"), "gl_document_number", F.lit("G").alias("_side"))
+    keys = ["bank_account", "reference", "amount"]
+    occ = F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(
+        F.col("stmt_posting_date"), F.col("stmt_line_id"), F.col("gl_posting_date"), F.col("gl_document_number")))
+    pairs = (stmt.unionByName(gl).repartition(*keys).withColumn("_occ", occ)
+             .groupBy(*keys, "_occ")
+             .agg(F.max("stmt_posting_date").alias("stmt_posting_date"), F.max("stmt_line_id").alias("stmt_line_id"),
+                  F.max("gl_posting_date").alias("gl_posting_date"),
+                  F.max("gl_document_number").alias("gl_document_number")))
+    lag = F.datediff(F.col("stmt_posting_date"), F.col("gl_posting_date"))
+    return (pairs.select(*keys, "gl_posting_date", "stmt_posting_date", lag.alias("lag_days"), "stmt_line_id",
+                         "gl_document_number")
+            .filter(F.col("lag_days").isNotNull() & (F.abs(F.col("lag_days")) >= 1)
+                    & (F.abs(F.col("lag_days")) <= max_lag_days)))

@@ -25,7 +25,11 @@ def compose(text: str) -> str:
     if not first.startswith("-- with:"):
         return text
     fragments = [_read(f"_{name}").strip() for name in first[len("-- with:"):].split()]
-    return "WITH " + ",\n".join(fragments) + "\n" + rest
+    body = rest.lstrip()
+    if not body.upper().startswith("SELECT"):
+        # The statement adds CTEs of its own: continue the WITH list.
+        return "WITH " + ",\n".join(fragments) + ",\n" + body
+    return "WITH " + ",\n".join(fragments) + "\n" + body
 
 
 @lru_cache(maxsize=None)

@@ -1,0 +1,20 @@
+-- with: silver_gl statements bank_ledger recon_bank
+st AS (
+  SELECT bank_account, reference, CAST(stmt_amount AS DECIMAL(19,2)) AS amount, posting_date AS stmt_posting_date,
+         stmt_line_id,
+         row_number() OVER (PARTITION BY bank_account, reference, CAST(stmt_amount AS DECIMAL(19,2))
+                            ORDER BY posting_date, stmt_line_id) AS occ
+  FROM recon_bank WHERE status = 'STMT ONLY' AND reference IS NOT NULL
+),
+gt AS (
+  SELECT bank_account, reference, gl_amount AS amount, posting_date AS gl_posting_date, gl_document_number,
+         row_number() OVER (PARTITION BY bank_account, reference, gl_amount
+                            ORDER BY posting_date, gl_document_number) AS occ
+  FROM recon_bank WHERE status = 'GL ONLY' AND reference IS NOT NULL
+)
+SELECT s.bank_account, s.reference, s.amount, g.gl_posting_date, s.stmt_posting_date,
+       CAST(s.stmt_posting_date - g.gl_posting_date AS INTEGER) AS lag_days, s.stmt_line_id, g.gl_document_number
+FROM st s JOIN gt g
+  ON s.bank_account IS NOT DISTINCT FROM g.bank_account AND s.reference = g.reference AND s.amount = g.amount
+ AND s.occ = g.occ
+WHERE abs(s.stmt_posting_date - g.gl_posting_date) BETWEEN 1 AND 3

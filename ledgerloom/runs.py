@@ -409,6 +409,11 @@ def summary_bank_daily(spark: SparkSession, source_dir: str) -> DataFrame:
                     {"summary_bank_daily": (bank.summary_bank_daily(_recon_bank(spark, source_dir)), ())})
 
 
+def bank_timing_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpaired bank lines explained by a booking date up to three days apart."""
+    return bank.bank_timing_differences(_recon_bank(spark, source_dir), 3)
+
+
 def duplicate_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statement lines repeated under a new line id."""
     return bank.duplicate_statement_lines(_statements(spark, source_dir))

@@ -171,3 +171,15 @@ def test_empty_input_keeps_schema(spark):
     assert silver.count() == 0 and len(silver.columns) == 22
     checks = {r.rule_name: r.violations for r in quality.check_bronze_gl(empty).collect()}
     assert len(checks) == 15 and set(checks.values()) == {0}
+
+
+def test_timing_differences_pair_lagged_lines(spark):
+    stmt = statements(spark, {"line_id": 1, "posting_date": dt.date(2025, 12, 2)},
+                      {"line_id": 2, "posting_date": dt.date(2025, 12, 9), "reference": "R9"},
+                      {"line_id": 3, "posting_date": dt.date(2025, 12, 20), "reference": "R5"})
+    led = ledger(spark, {"document_number": "D1", "posting_date": dt.date(2025, 12, 1)},
+                 {"document_number": "D9", "posting_date": dt.date(2025, 12, 1), "reference": "R9"},
+                 {"document_number": "D5", "posting_date": dt.date(2025, 12, 20), "reference": "R5",
+                  "amount": Decimal("11.00")})
+    out = bank.bank_timing_differences(bank.recon_bank(stmt, led), 3)
+    assert [(r.stmt_line_id, r.gl_document_number, r.lag_days) for r in out.collect()] == [(1, "D1", 1)]
