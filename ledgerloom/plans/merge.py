@@ -5,20 +5,55 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerloom.operators import merge
-from ledgerloom.sources.store import TableStore
+from ledgerloom.operators.joins import fits_broadcast
+from ledgerloom.sources.store import Staged, TableStore
 
 JOURNAL = "gl_journal"
 QUARANTINE = "gl_delta_quarantine"
 REPLAY_LOG = "gl_batch_replay_log"
 
+# The journal is stored in parts by posting month; a merge rewrites only the
+# months holding lines it removes or adds.
+MONTH = "_posting_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
+
+
+def posting_month() -> Column:
+    return F.date_format(F.trunc(F.col("posting_date"), "month"), "yyyy-MM-dd")
+
 
 def ensure_journal(store: TableStore, export: DataFrame, name: str = JOURNAL) -> None:
     """Publish the full export as the journal's first version when none exists."""
     if not store.exists(name):
-        store.publish(name, export.select(*merge.GL_RAW_COLUMNS))
+        rows = export.select(*merge.GL_RAW_COLUMNS).withColumn(MONTH, posting_month())
+        store.commit(store.stage_parts(name, rows, MONTH))
+
+
+def merge_into_parts(store: TableStore, delta: DataFrame, high_water: Optional[_dt.datetime],
+                     max_broadcast_rows: int, properties: dict) -> tuple[Staged, DataFrame]:
+    """Stage the journal with the delta's documents replaced, rewriting only touched months.
+
+    Touched months are those of the batch documents' current journal lines
+    (found with a key-only semi-join over the journal) and of their new
+    lines; that set is bounded by the calendar, so it is the one thing
+    brought to the driver.  Returns the staged journal and the quarantine.
+    """
+    valid, quarantine = merge.split_delta(merge.after_mark(delta, high_water))
+    current = merge.current_lines(valid)
+    keys = current.select(*merge.DOC_KEY).distinct()
+    keys = F.broadcast(keys) if fits_broadcast(keys, max_broadcast_rows) else keys
+    journal = store.read(JOURNAL)
+    removed = merge.with_doc_key(journal.select("company_code", "document_number", "posting_date")) \
+        .join(keys, merge.DOC_KEY, "left_semi").select(posting_month().alias("m"))
+    added = current.select(posting_month().alias("m"))
+    touched = [NO_MONTH if r.m is None else r.m for r in removed.union(added).distinct().collect()]
+    kept = (merge.with_doc_key(store.read_parts(JOURNAL, touched))
+            .join(keys, merge.DOC_KEY, "left_anti").select(*merge.GL_RAW_COLUMNS))
+    rows = kept.unionByName(current.select(*merge.GL_RAW_COLUMNS)).withColumn(MONTH, posting_month())
+    return store.stage_parts(JOURNAL, rows, MONTH, touched, properties), quarantine
 
 
 def _mark_of(store: TableStore, name: str) -> Optional[_dt.datetime]:
@@ -30,17 +65,18 @@ def run_incremental_merge(store: TableStore, export: DataFrame, delta: DataFrame
                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Upsert extracts newer than the stored high-water mark; store the new mark.
 
-    The merged journal is staged beside the current one and committed with
-    its quarantine in one step, so a failed run leaves the old journal and
-    mark readable, and re-running with the same extracts changes nothing.
+    The merged journal is staged beside the current one (only the posting
+    months the merge touches are rewritten) and committed with its
+    quarantine in one step, so a failed run leaves the old journal and mark
+    readable, and re-running with the same extracts changes nothing.
     """
     ensure_journal(store, export)
     mark = _mark_of(store, JOURNAL)
     new_mark = merge.applied_high_water(delta, mark)
     if new_mark is None:
         return store.read(JOURNAL)
-    merged, quarantine = merge.incremental_merge(store.read(JOURNAL), delta, mark, max_broadcast_rows)
-    st_j = store.stage(JOURNAL, merged, properties={"high_water": new_mark.isoformat(sep=" ")})
+    st_j, quarantine = merge_into_parts(store, delta, mark, max_broadcast_rows,
+                                        {"high_water": new_mark.isoformat(sep=" ")})
     st_q = store.stage(QUARANTINE, quarantine)
     store.commit(st_q, st_j)
     return store.read(JOURNAL)
@@ -64,9 +100,8 @@ def run_batch_replay(spark: SparkSession, store: TableStore, export: DataFrame,
         if last is not None and b <= last:
             continue
         batch = delta.filter(F.col("batch_no") == b)
-        merged, _ = merge.incremental_merge(store.read(JOURNAL), batch, None, max_broadcast_rows)
-        staged = store.stage(JOURNAL, merged, properties={"last_batch": b})
-        lines = spark.read.parquet(f"{store.table_dir(JOURNAL)}/{staged.version}").count()
+        staged, _ = merge_into_parts(store, batch, None, max_broadcast_rows, {"last_batch": b})
+        lines = store.read_staged(staged).count()
         docs = merge.documents_in(batch)
         store.append(REPLAY_LOG, spark.createDataFrame(
             [(b, docs, lines)], "batch_no int, documents_applied bigint, lines_in_target bigint"))

@@ -19,10 +19,11 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterable, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 
@@ -107,8 +108,28 @@ class TableStore:
         commit = self.current_commit(name)
         if commit is None:
             raise FileNotFoundError(f"table {name!r} has no published version under {self.root}")
+        if "parts" in commit:
+            return self._read_parts(name, commit, None)
         return self.spark.read.parquet(f"{self.table_dir(name)}/{commit['version']}")
 
+    def read_parts(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """Only the listed parts of a part-versioned table (absent parts contribute nothing)."""
+        return self._read_parts(name, self.current_commit(name) or {}, keys)
+
+    def read_staged(self, staged: "Staged") -> DataFrame:
+        """A staged version as readers will see it once committed."""
+        if "parts" in staged.properties:
+            return self._read_parts(staged.name, staged.properties, None)
+        return self.spark.read.parquet(f"{self.table_dir(staged.name)}/{staged.version}")
+
+    def _read_parts(self, name: str, commit: dict, keys: Optional[Sequence[str]]) -> DataFrame:
+        parts = commit.get("parts", {})
+        chosen = sorted(parts[k] for k in (parts if keys is None else keys) if k in parts)
+        schema = T.StructType.fromJson(json.loads(commit["schema"]))
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.table_dir(name)}/{p}" for p in chosen])
+
     def stage(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
               sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> "Staged":
         """Write ``df`` as a new, not yet visible version of ``name``.
@@ -129,6 +150,29 @@ class TableStore:
         writer.parquet(target)
         return Staged(name, seq, version, dict(properties or {}))
 
+    def stage_parts(self, name: str, df: DataFrame, part_col: str, touched: Optional[Sequence[str]] = None,
+                    properties: Optional[dict] = None) -> "Staged":
+        """Write ``df`` partitioned by ``part_col``; carry every untouched part forward unchanged.
+
+        The new version's parts map is the current one with each ``touched``
+        part replaced by what this write produced (a touched part that came
+        out empty disappears).  ``touched=None`` replaces all parts.  Parts
+        not touched are referenced from their earlier version folders, not
+        rewritten, so a merge costs I/O in proportion to what it changes.
+        """
+        current = self.current_commit(name) or {}
+        parts = dict(current.get("parts", {})) if touched is not None else {}
+        for key in touched or ():
+            parts.pop(key, None)
+        staged = self.stage(name, df, partition_by=[part_col], properties=properties)
+        prefix = f"{part_col}="
+        for status in self._fs.listStatus(self._Path(f"{self.table_dir(name)}/{staged.version}")):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith(prefix):
+                parts[folder[len(prefix):]] = f"{staged.version}/{folder}"
+        schema = df.drop(part_col).schema.json()
+        return replace(staged, properties={**staged.properties, "parts": parts, "schema": schema})
+
     def commit(self, *staged: "Staged") -> None:
         """Make staged versions current.  Call only after every write of a step succeeded."""
         for st in staged:
@@ -161,4 +205,4 @@ class TableStore:
 
     def properties(self, name: str) -> dict:
         commit = self.current_commit(name) or {}
-        return {k: v for k, v in commit.items() if k != "version"}
+        return {k: v for k, v in commit.items() if k not in ("version", "parts", "schema")}
