@@ -1,5 +1,7 @@
 """Plan shapes: no Python evaluation, no Cartesian products, no shuffle in silver, pushdown reaches the scan."""
 
+import re
+
 import pytest
 
 from ledgerloom import runs
@@ -15,8 +17,8 @@ def plan_of(df) -> str:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-@pytest.mark.parametrize("name", ["recon_deposits", "recon_bank", "report_exceptions", "subledger_feed_check",
-                                  "approx_column_profile", "gl_lines_labelled", "dim_transaction_codes"])
+@pytest.mark.parametrize("name", ["recon_of", "_recon_bank", "subledger_feed_check", "approx_column_profile",
+                                  "gl_lines_labelled", "_dim", "bank_timing_differences", "recon_drill_down"])
 def test_no_python_or_cartesian(spark, small_dir, name):
     plan = plan_of(getattr(runs, name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -24,14 +26,19 @@ def test_no_python_or_cartesian(spark, small_dir, name):
 
 
 def test_silver_has_no_shuffle_and_pushes_filters(spark, small_dir):
-    plan = plan_of(runs.silver_gl(spark, small_dir))
+    plan = plan_of(runs.silver_gl_of(spark, small_dir))
     assert "Exchange" not in plan
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed and all(f"IsNotNull({c})" in pushed[0] for c in ("company_code", "posting_date", "account"))
-    sl = plan_of(runs.silver_sl(spark, small_dir))
+    sl = plan_of(runs.silver_sl_of(spark, small_dir))
     assert "Exchange" not in sl and "GreaterThan(transaction_posting_date" in sl
 
 
 def test_recon_aggregates_partially_before_shuffle(spark, small_dir):
-    plan = plan_of(runs.recon_deposits(spark, small_dir))
+    plan = plan_of(runs.recon_of(spark, small_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_bank_pairing_uses_two_shuffles(spark, small_dir):
+    plan = plan_of(runs._recon_bank(spark, small_dir))
+    assert len(re.findall(r"\+- Exchange \(\d+\)", plan)) == 2
