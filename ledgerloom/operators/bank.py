@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import normalize_reference, signed_net
 from ledgerloom.operators.joins import sized
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, ranked_groups
 from ledgerloom.operators.reconcile import tolerance_literal
 from ledgerloom.schemas import AMOUNT
 
@@ -122,38 +123,48 @@ def _collapse(df: DataFrame, keys: list) -> DataFrame:
                  F.sum("_s").alias("_s"), F.sum("_g").alias("_g")))
 
 
-def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+def _pairs(df: DataFrame, keys: list, order_by: list, occ: str, hot_rows: int,
+           then=lambda d: d) -> DataFrame:
+    """Number each side within ``keys`` and collapse equal numbers into pairs.
+
+    Cold groups are numbered and collapsed on one hash partitioning of
+    ``keys``; groups above ``hot_rows`` rows are numbered across many tasks
+    (see ``ranked_groups``) and collapsed separately.
+    """
+    cold, hot = ranked_groups(df, [*keys, "_side"], order_by, occ, hot_by=keys, hot_rows=hot_rows)
+    group = [*keys, "_gocc"]
+    return _collapse(then(cold), group).unionByName(_collapse(then(hot), group))
+
+
+def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
+               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """One row per statement/ledger pair or unpaired line, with variance and status.
 
-    Two shuffles in all.  Pass 1 hash-partitions on (key, amount); its
-    occurrence window and its grouping both reuse that partitioning.  Pass 2
-    re-partitions on (key, group kind, amount-or-NULL): pending lines of a
+    Pass 1 numbers lines within (key, amount, side) and pairs equal numbers;
+    pass 2 re-groups on (key, group kind, amount-or-NULL): pending lines of a
     non-NULL reference meet per key, while matched and NULL-reference lines
-    keep their pass-1 identity and stay spread by amount.  Each pass runs
-    once; nothing is recomputed per branch.
+    keep their pass-1 identity and stay spread by amount.  Each pass is one
+    hash partitioning shared by its window and its grouping; a group larger
+    than ``hot_rows`` is ranked across tasks instead of in one window.
     """
     lines = _stacked_lines(statements, ledger).withColumn(
         "_s", F.when(F.col("_side") == "S", 1).otherwise(0)).withColumn("_g", 1 - F.col("_s"))
     # Pass 1: equal key and amount pair by occurrence (statements by line id, ledger by document number).
-    p1_keys = [*BANK_KEY, "_amt"]
-    occ1 = F.row_number().over(Window.partitionBy(*p1_keys, "_side")
-                               .orderBy(F.col("stmt_line_id"), F.col("gl_document_number")))
-    p1 = _collapse(lines.repartition(*p1_keys).withColumn("_occ", occ1), [*p1_keys, "_occ"])
+    p1 = _pairs(lines, [*BANK_KEY, "_amt"], [F.col("stmt_line_id"), F.col("gl_document_number")], "_occ",
+                hot_rows, lambda d: d.withColumn("_gocc", F.col("_occ")))
     # Pass 2: leftovers of non-NULL references pair by rank of (amount, id) within the key.
     matched = (F.col("_s") > 0) & (F.col("_g") > 0)
     pending = ~matched & F.col("reference").isNotNull()
     side = F.when(F.col("_s") > 0, F.lit("S")).otherwise(F.lit("G"))
     staged = p1.select(
-        *BANK_KEY, "stmt_line_id", "stmt_amount", "gl_document_number", "gl_amount", "_s", "_g", "_occ",
-        side.alias("_side"),
+        *BANK_KEY, "stmt_line_id", "stmt_amount", "gl_document_number", "gl_amount", "_s", "_g",
+        F.col("_gocc").alias("_occ"), side.alias("_side"),
         F.when(matched, F.lit("M")).when(pending, F.lit("P")).otherwise(side).alias("_kind"),
         F.when(pending, F.lit(None).cast(_D19)).otherwise(F.col("_amt")).alias("_gamt"))
-    p2_keys = [*BANK_KEY, "_kind", "_gamt"]
-    occ2 = F.row_number().over(Window.partitionBy(*p2_keys, "_side").orderBy(
-        F.col("stmt_amount"), F.col("stmt_line_id"), F.col("gl_amount"), F.col("gl_document_number")))
-    ranked = staged.repartition(*p2_keys).withColumn(
-        "_gocc", F.when(F.col("_kind") == "P", occ2).otherwise(F.col("_occ")))
-    p2 = _collapse(ranked, [*p2_keys, "_gocc"])
+    order2 = [F.col("stmt_amount"), F.col("stmt_line_id"), F.col("gl_amount"), F.col("gl_document_number")]
+    p2 = _pairs(staged, [*BANK_KEY, "_kind", "_gamt"], order2, "_occ2", hot_rows,
+                lambda d: d.withColumn("_gocc", F.when(F.col("_kind") == "P", F.col("_occ2"))
+                                       .otherwise(F.col("_occ"))))
     tol = tolerance_literal(cfg.tolerance)
     both = (F.col("_s") > 0) & (F.col("_g") > 0)
     close_enough = F.abs(F.col("stmt_amount") - F.col("gl_amount")) <= tol
@@ -181,15 +192,16 @@ def summary_bank_daily(recon: DataFrame) -> DataFrame:
                       .otherwise(F.lit("VARIANCE")).alias("status"))
 
 
-def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3) -> DataFrame:
+def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Unpaired statement and ledger lines that differ only by booking date.
 
     Among STMT ONLY and GL ONLY rows with a reference, lines of the same bank
     account, reference and amount pair by occurrence in date order (statement
     lines by date and line id, ledger lines by date and document number).  A
     pair whose dates lie 1 to ``max_lag_days`` days apart, either way, is a
-    timing difference rather than a break.  One repartition on (account,
-    reference, amount) serves both the numbering window and the pairing.
+    timing difference rather than a break.  Numbering and pairing share one
+    partitioning on (account, reference, amount); very large groups are
+    numbered across tasks.
     """
     stmt = recon.filter((F.col("status") == "STMT ONLY") & F.col("reference").isNotNull()).select(
         "bank_account", "reference", F.col("stmt_amount").cast(_D19).alias("amount"),
@@ -201,13 +213,17 @@ def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3) -> DataFram
         F.lit(None).cast("date").alias("stmt_posting_date"), F.lit(None).cast("bigint").alias("stmt_line_id"),
         F.col("posting_date").alias("gl_posting_date"), "gl_document_number", F.lit("G").alias("_side"))
     keys = ["bank_account", "reference", "amount"]
-    occ = F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(
-        F.col("stmt_posting_date"), F.col("stmt_line_id"), F.col("gl_posting_date"), F.col("gl_document_number")))
-    pairs = (stmt.unionByName(gl).repartition(*keys).withColumn("_occ", occ)
-             .groupBy(*keys, "_occ")
-             .agg(F.max("stmt_posting_date").alias("stmt_posting_date"), F.max("stmt_line_id").alias("stmt_line_id"),
-                  F.max("gl_posting_date").alias("gl_posting_date"),
-                  F.max("gl_document_number").alias("gl_document_number")))
+    order = [F.col("stmt_posting_date"), F.col("stmt_line_id"), F.col("gl_posting_date"), F.col("gl_document_number")]
+    cold, hot = ranked_groups(stmt.unionByName(gl), [*keys, "_side"], order, "_occ", hot_by=keys, hot_rows=hot_rows)
+
+    def collapse(d: DataFrame) -> DataFrame:
+        return (d.groupBy(*keys, "_occ")
+                .agg(F.max("stmt_posting_date").alias("stmt_posting_date"),
+                     F.max("stmt_line_id").alias("stmt_line_id"),
+                     F.max("gl_posting_date").alias("gl_posting_date"),
+                     F.max("gl_document_number").alias("gl_document_number")))
+
+    pairs = collapse(cold).unionByName(collapse(hot))
     lag = F.datediff(F.col("stmt_posting_date"), F.col("gl_posting_date"))
     return (pairs.select(*keys, "gl_posting_date", "stmt_posting_date", lag.alias("lag_days"), "stmt_line_id",
                          "gl_document_number")

@@ -10,7 +10,7 @@ partition's offset plus its position inside the partition.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -38,3 +38,65 @@ def dense_row_number(df: DataFrame, order_by: Sequence[Column], name: str) -> Da
 def surrogate_keys(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     """Meaningless, gap-free integer keys for reporting tables, stable for a given order."""
     return dense_row_number(df, order_by, name)
+
+
+# Groups with more rows than this are ranked across many tasks instead of in one window partition.
+DEFAULT_HOT_ROWS = 2_000_000
+
+
+def _null_safe_match(cols: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for c in cols:
+        eq = F.col(c).eqNullSafe(F.col(prefix + c))
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], name: str,
+                  hot_by: Optional[Sequence[str]] = None,
+                  hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``row_number()`` within ``group_cols`` by ``order_by``, safe for very large groups.
+
+    Returns ``(cold, hot)``: rows of ordinary groups and rows of groups with
+    more than ``hot_rows`` rows (hotness is judged on ``hot_by``, a prefix of
+    the grouping that callers keep together; default all group columns).
+
+    * The input is checkpointed once, since three branches read it.
+    * Sizes come from a grouped count with map-side partial aggregation, so
+      finding a hot group never sends it to one task.  At most
+      rows / ``hot_rows`` groups can be hot, which bounds the broadcast set.
+    * Cold rows are hash-partitioned on ``hot_by`` and numbered by a window;
+      later grouping on a superset of ``hot_by`` reuses that partitioning.
+    * Hot rows are range-partitioned on (group, order), so one group spans
+      many tasks; each task numbers its slice of a group, and a table with
+      one row per (hot group, partition) turns slice counts into offsets.
+    """
+    hot_by = list(hot_by or group_cols)
+    # Three consumers (sizes, cold, hot) read the input: materialise it once in
+    # the checkpoint folder rather than recompute its whole lineage three times.
+    work_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    sizes = df.groupBy(*hot_by).agg(F.count(F.lit(1)).alias("_group_rows"))
+    hot = sizes.filter(F.col("_group_rows") > hot_rows).select(
+        *[F.col(c).alias("_h_" + c) for c in hot_by], F.lit(True).alias("_is_hot"))
+    tagged = df.join(F.broadcast(hot), _null_safe_match(hot_by, "_h_"), "left").drop(*["_h_" + c for c in hot_by])
+    is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
+    cols = df.columns
+
+    cold = (tagged.filter(~is_hot).select(*cols).repartition(*hot_by)
+            .withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_by))))
+
+    ranged = (tagged.filter(is_hot).select(*cols)
+              .repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order_by)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*group_cols, "_pid").orderBy(*order_by)))
+    slices = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(*[F.col(c).alias("_o_" + c) for c in group_cols], F.col("_pid").alias("_o_pid"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per (hot group, partition): bounded by partitions x rows / hot_rows.
+    joined = local.join(F.broadcast(offsets),
+                        _null_safe_match(group_cols, "_o_") & (F.col("_pid") == F.col("_o_pid")), "inner")
+    hot_ranked = joined.select(*cols, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+    return cold, hot_ranked

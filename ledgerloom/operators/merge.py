@@ -3,10 +3,9 @@
 GL lines have no unique key, so extracts replace whole documents, keyed by
 (company code, document number), each trimmed and upper-cased.  A document's
 current lines are all its extract rows carrying its latest ``extracted_at``.
-The "latest per document" step is a window over the document key (a document
-has a handful of lines, so no window partition grows with the data) and the
-replacement is a left-anti join against the batch's document keys, broadcast
-only when their measured count allows.
+The "latest per document" step is a grouped max joined back by key, and the
+replacement is a left-anti join against the batch's document keys; both
+small sides are broadcast only when their measured count allows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Optional
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerloom.functions import normalize_code
 from ledgerloom.operators.joins import sized
@@ -36,10 +35,17 @@ def split_delta(delta: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.filter(has_key), keyed.filter(~has_key).drop(*DOC_KEY)
 
 
-def current_lines(valid: DataFrame) -> DataFrame:
-    """Per document, its rows carrying the document's latest ``extracted_at`` (repeats kept)."""
-    latest = F.max("extracted_at").over(Window.partitionBy(*DOC_KEY))
-    return valid.select("*", latest.alias("_latest")).filter(F.col("extracted_at") == F.col("_latest"))
+def current_lines(valid: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Per document, its rows carrying the document's latest ``extracted_at`` (repeats kept).
+
+    The latest time per document is a grouped max (partially aggregated, so
+    a document with very many lines never lands whole on one task), joined
+    back by key; the per-document table is broadcast when its measured size
+    allows.
+    """
+    latest = valid.groupBy(*DOC_KEY).agg(F.max("extracted_at").alias("_latest"))
+    return (valid.join(sized(latest, max_broadcast_rows), DOC_KEY, "inner")
+            .filter(F.col("extracted_at") == F.col("_latest")))
 
 
 def after_mark(delta: DataFrame, high_water: Optional[_dt.datetime]) -> DataFrame:

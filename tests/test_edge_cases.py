@@ -183,3 +183,29 @@ def test_timing_differences_pair_lagged_lines(spark):
                   "amount": Decimal("11.00")})
     out = bank.bank_timing_differences(bank.recon_bank(stmt, led), 3)
     assert [(r.stmt_line_id, r.gl_document_number, r.lag_days) for r in out.collect()] == [(1, "D1", 1)]
+
+
+def test_hot_groups_pair_like_cold_groups(spark):
+    """Ranking a group across tasks gives the same pairs as the per-group window."""
+    stmt = statements(spark, *[{"line_id": i, "reference": None if i % 3 == 0 else "R1",
+                                "amount": Decimal("10.00") + (i % 2)} for i in range(1, 40)])
+    led = ledger(spark, *[{"document_number": f"D{i:03d}", "reference": None if i % 4 == 0 else "R1",
+                           "amount": Decimal("10.00") + (i % 3)} for i in range(1, 30)])
+    cold = [tuple(r) for r in bank.recon_bank(stmt, led).collect()]
+    hot = [tuple(r) for r in bank.recon_bank(stmt, led, hot_rows=0).collect()]
+    assert sorted(cold, key=str) == sorted(hot, key=str)
+    assert sum(1 for r in cold if r[-1] == "MATCHED") > 0
+
+
+def test_ranked_groups_number_every_group_from_one(spark):
+    from ledgerloom.operators.keys import ranked_groups
+    df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), F.col("id"))
+    for hot_rows in (0, 10_000):
+        cold, hot = ranked_groups(df, ["g"], [F.col("id")], "rn", hot_rows=hot_rows)
+        rows = cold.unionByName(hot).collect()
+        by_group = {}
+        for r in rows:
+            by_group.setdefault(r.g, []).append((r.id, r.rn))
+        for pairs in by_group.values():
+            pairs.sort()
+            assert [rn for _, rn in pairs] == list(range(1, len(pairs) + 1))

@@ -90,3 +90,11 @@ def test_quantiles_within_one_percent_rank(spark, small_dir):
         for q, v in ((0.5, got[code].p50), (0.9, got[code].p90), (0.99, got[code].p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_bank_pairing_with_all_groups_hot_matches(spark, small_dir):
+    from ledgerloom.operators import bank
+    stmt, led = runs._statements(spark, small_dir), runs._ledger_bank_lines(spark, small_dir)
+    cold = Counter(map(tuple, bank.recon_bank(stmt, led).collect()))
+    hot = Counter(map(tuple, bank.recon_bank(stmt, led, hot_rows=0).collect()))
+    assert cold == hot

@@ -39,6 +39,6 @@ def test_recon_aggregates_partially_before_shuffle(spark, small_dir):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_bank_pairing_uses_two_shuffles(spark, small_dir):
+def test_bank_pairing_is_not_python_or_cartesian_after_materialising(spark, small_dir):
     plan = plan_of(runs._recon_bank(spark, small_dir))
-    assert len(re.findall(r"\+- Exchange \(\d+\)", plan)) == 2
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
