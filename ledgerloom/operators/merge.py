@@ -80,26 +80,36 @@ def documents_in(delta: DataFrame) -> int:
     return valid.select(*DOC_KEY).distinct().count()
 
 
-def apply_out_of_order(journal: DataFrame, batch: DataFrame,
-                       max_broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
-    """Merge one arriving batch into a journal that tracks each document's extract time.
+def out_of_order_keys(journal: DataFrame, current: DataFrame,
+                      max_broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """(documents to drop from the journal, documents whose batch lines to add).
 
     ``journal`` carries ``_extracted_at`` (NULL for lines of the original
-    export).  A batch document replaces the stored one when its extract is
-    newer, adds to it when equally new, and is ignored when older -- so the
-    latest extract wins whatever the arrival order.
+    export); ``current`` is ``current_lines`` of a batch.  A batch document
+    replaces the stored one when its extract is newer, adds to it when
+    equally new, and is ignored when older -- so the latest extract wins
+    whatever the arrival order.  Only the journal's key and time columns are
+    read, restricted to the batch's documents.
     """
-    valid, quarantine = split_delta(batch)
-    current = current_lines(valid)
     batch_ts = current.select(*DOC_KEY, F.col("_latest").alias("_bts")).distinct()
-    keyed = with_doc_key(journal)
+    keyed = with_doc_key(journal.select("company_code", "document_number", TRACK))
     stored_ts = (keyed.join(sized(batch_ts.select(*DOC_KEY), max_broadcast_rows), DOC_KEY, "left_semi")
                  .groupBy(*DOC_KEY).agg(F.max(TRACK).alias("_jts")))
     decision = batch_ts.join(stored_ts, DOC_KEY, "left")
     replace = F.col("_jts").isNull() | (F.col("_bts") > F.col("_jts"))
     drop_keys = decision.filter(replace).select(*DOC_KEY)
     add_keys = decision.filter(replace | (F.col("_bts") == F.col("_jts"))).select(*DOC_KEY)
-    kept = keyed.join(sized(drop_keys, max_broadcast_rows), DOC_KEY, "left_anti").select(*GL_RAW_COLUMNS, TRACK)
+    return drop_keys, add_keys
+
+
+def apply_out_of_order(journal: DataFrame, batch: DataFrame,
+                       max_broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """(journal with one arriving batch merged, quarantined batch rows); see ``out_of_order_keys``."""
+    valid, quarantine = split_delta(batch)
+    current = current_lines(valid, max_broadcast_rows)
+    drop_keys, add_keys = out_of_order_keys(journal, current, max_broadcast_rows)
+    kept = (with_doc_key(journal).join(sized(drop_keys, max_broadcast_rows), DOC_KEY, "left_anti")
+            .select(*GL_RAW_COLUMNS, TRACK))
     added = (current.join(sized(add_keys, max_broadcast_rows), DOC_KEY, "left_semi")
              .select(*GL_RAW_COLUMNS, F.col("extracted_at").alias(TRACK)))
     return kept.unionByName(added), quarantine

@@ -27,24 +27,40 @@ def _folder(store: TableStore, name: str) -> str:
     return f"{store.table_dir(name)}/data"
 
 
-def _stored_ids(store: TableStore, batch_id: int) -> Optional[DataFrame]:
+def _stored_ids(store: TableStore, batch_id: int, lines: DataFrame) -> Optional[DataFrame]:
+    """Line ids already stored by other micro-batches, within the batch's posting-date range.
+
+    A re-sent line repeats its posting date, so only stored lines in the
+    batch's date range (or without a date) can collide; files are sorted by
+    posting date, so Parquet statistics skip the rest of the table.
+    """
     path = _folder(store, STATEMENTS)
     if not store._fs.exists(store._Path(path)):
         return None
-    return store.spark.read.parquet(path).filter(F.col("batch_id") != batch_id).select("line_id")
+    low, high = lines.agg(F.min("posting_date"), F.max("posting_date")).first()
+    d = F.col("posting_date")
+    in_range = d.isNull() if low is None else (d.isNull() | d.between(F.lit(low), F.lit(high)))
+    return (store.spark.read.parquet(path).filter((F.col("batch_id") != batch_id) & in_range)
+            .select("line_id"))
 
 
 def ingest_batch(store: TableStore, lines: DataFrame, accounts: DataFrame, batch_id: int,
                  max_broadcast_rows: int = 1_000_000) -> None:
     """foreachBatch body: look up accounts, quarantine unknown ones, append new lines once."""
-    looked_up = lines.join(sized(accounts, max_broadcast_rows), F.col("external_number") == F.col("_ext"), "left")
-    known, unknown = bank.ingest_statements(looked_up.select(*bank.STATEMENT_COLUMNS, "external_number"))
-    stored = _stored_ids(store, batch_id)
-    fresh = known.dropDuplicates(["line_id"])
-    if stored is not None:
-        fresh = fresh.join(stored, "line_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{_folder(store, STATEMENTS)}/batch_id={batch_id}")
-    unknown.write.mode("overwrite").parquet(f"{_folder(store, QUARANTINE)}/batch_id={batch_id}")
+    lines = lines.persist()
+    try:
+        looked_up = lines.join(sized(accounts, max_broadcast_rows),
+                               F.col("external_number") == F.col("_ext"), "left")
+        known, unknown = bank.ingest_statements(looked_up.select(*bank.STATEMENT_COLUMNS, "external_number"))
+        stored = _stored_ids(store, batch_id, lines)
+        fresh = known.dropDuplicates(["line_id"])
+        if stored is not None:
+            fresh = fresh.join(stored, "line_id", "left_anti")
+        (fresh.sortWithinPartitions("posting_date").write.mode("overwrite")
+         .parquet(f"{_folder(store, STATEMENTS)}/batch_id={batch_id}"))
+        unknown.write.mode("overwrite").parquet(f"{_folder(store, QUARANTINE)}/batch_id={batch_id}")
+    finally:
+        lines.unpersist()
 
 
 def run_bank_streams(spark: SparkSession, store: TableStore, folder_a: str, folder_b: str,

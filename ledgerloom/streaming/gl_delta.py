@@ -1,10 +1,12 @@
 """Apply GL extracts to the stored journal as they arrive.
 
-Each micro-batch is merged with ``apply_out_of_order`` (latest extract per
-document wins regardless of arrival order) and the journal is republished
-with the micro-batch id recorded in its commit.  On restart, Spark replays
-the last uncommitted micro-batch; a batch whose id the journal already
-carries is skipped, so no extract is lost or applied twice.
+Each micro-batch is merged by ``out_of_order_keys`` (latest extract per
+document wins regardless of arrival order).  The journal is kept in
+posting-month parts like the batch journal, so a micro-batch rewrites only
+the months holding lines it removes or adds, and the new version is
+committed with the micro-batch id.  On restart, Spark replays the last
+uncommitted micro-batch; a batch whose id the journal already carries is
+skipped, so no extract is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerloom.operators import merge
+from ledgerloom.operators.joins import sized
+from ledgerloom.plans.merge import MONTH, NO_MONTH, posting_month
 from ledgerloom.schemas import GL_DELTA, GL_RAW_COLUMNS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.sources import file_stream
@@ -24,17 +28,36 @@ QUARANTINE = "gl_delta_stream_quarantine"
 
 def start_journal(store: TableStore, export: DataFrame) -> None:
     if not store.exists(JOURNAL):
-        store.publish(JOURNAL, export.select(*GL_RAW_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(merge.TRACK)))
+        rows = export.select(*GL_RAW_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(merge.TRACK))
+        store.commit(store.stage_parts(JOURNAL, rows.withColumn(MONTH, posting_month()), MONTH))
 
 
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, max_broadcast_rows: int = 1_000_000) -> None:
-    """foreachBatch body: idempotent by micro-batch id."""
+    """foreachBatch body: idempotent by micro-batch id; rewrites only touched posting months."""
     if store.properties(JOURNAL).get("batch_id", -1) >= batch_id:
         return
-    journal, quarantine = merge.apply_out_of_order(store.read(JOURNAL), batch, max_broadcast_rows)
-    st_q = store.stage(f"{QUARANTINE}_{batch_id}", quarantine)
-    st_j = store.stage(JOURNAL, journal, properties={"batch_id": batch_id})
-    store.commit(st_q, st_j)
+    batch = batch.persist()
+    try:
+        valid, quarantine = merge.split_delta(batch)
+        current = merge.current_lines(valid, max_broadcast_rows)
+        journal = store.read(JOURNAL)
+        drop_keys, add_keys = merge.out_of_order_keys(journal, current, max_broadcast_rows)
+        drop_keys = sized(drop_keys, max_broadcast_rows)
+        added = current.join(sized(add_keys, max_broadcast_rows), merge.DOC_KEY, "left_semi")
+        removed = merge.with_doc_key(journal.select("company_code", "document_number", "posting_date")) \
+            .join(drop_keys, merge.DOC_KEY, "left_semi")
+        months = removed.select(posting_month().alias("m")).union(added.select(posting_month().alias("m")))
+        # Calendar months only: the one small set brought to the driver.
+        touched = [NO_MONTH if r.m is None else r.m for r in months.distinct().collect()]
+        kept = (merge.with_doc_key(store.read_parts(JOURNAL, touched))
+                .join(drop_keys, merge.DOC_KEY, "left_anti").select(*GL_RAW_COLUMNS, merge.TRACK))
+        rows = kept.unionByName(added.select(*GL_RAW_COLUMNS, F.col("extracted_at").alias(merge.TRACK)))
+        st_q = store.stage(f"{QUARANTINE}_{batch_id}", quarantine)
+        st_j = store.stage_parts(JOURNAL, rows.withColumn(MONTH, posting_month()), MONTH, touched,
+                                 {"batch_id": batch_id})
+        store.commit(st_q, st_j)
+    finally:
+        batch.unpersist()
 
 
 def run_delta_stream(spark: SparkSession, store: TableStore, export: DataFrame, delta_folder: str,

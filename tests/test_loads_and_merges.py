@@ -118,3 +118,32 @@ def test_daily_close_rerun_gives_same_tables(spark, scratch, small_dir):
     for name in ("silver_gl_rejects", "silver_sl_rejects", "bank_statement_quarantine", "report_exceptions",
                  "summary_deposits_daily", "recon_bank"):
         assert store.exists(name)
+
+
+def test_out_of_order_operator_equals_batch_merge(spark, scratch, small_dir):
+    from ledgerloom.operators import merge
+    export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
+    journal = export.select(*GL_RAW.fieldNames(), F.lit(None).cast("timestamp_ntz").alias(merge.TRACK))
+    for b in sorted((r[0] for r in delta.select("batch_no").distinct().collect()), reverse=True):
+        journal, _ = merge.apply_out_of_order(journal, delta.filter(F.col("batch_no") == b))
+        journal = journal.checkpoint(eager=True)
+    expected = merge_plan.run_incremental_merge(TableStore(spark, scratch), export, delta)
+    assert same_rows(expected, journal.select(*GL_RAW.fieldNames()))
+
+
+def test_bank_stream_restart_and_resent_file_ingest_once(spark, scratch, small_dir):
+    from ledgerloom.streaming import bank_feeds
+    feed_a, feed_b = read_table(spark, small_dir, "bank_feed_a"), read_table(spark, small_dir, "bank_feed_b")
+    accounts = read_table(spark, small_dir, "bank_accounts")
+    a_dir, b_dir = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    cut = feed_a.approxQuantile("stmt_line_id", [0.5], 0.0)[0]
+    feed_a.filter(F.col("stmt_line_id") <= cut).write.parquet(os.path.join(a_dir, "f1"))
+    feed_b.write.parquet(os.path.join(b_dir, "f1"))
+    store = TableStore(spark, f"{scratch}/store")
+    bank_feeds.run_bank_streams(spark, store, a_dir + "/*", b_dir + "/*", accounts)
+    feed_a.filter(F.col("stmt_line_id") > cut).write.parquet(os.path.join(a_dir, "f2"))
+    feed_a.filter(F.col("stmt_line_id") <= cut).write.parquet(os.path.join(a_dir, "f3"))  # a re-sent file
+    got = bank_feeds.run_bank_streams(spark, store, a_dir + "/*", b_dir + "/*", accounts)
+    expected = runs._statements(spark, small_dir)
+    assert got.groupBy("line_id").count().filter("count > 1").count() == 0
+    assert same_rows(expected, got)
