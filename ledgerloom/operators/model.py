@@ -209,3 +209,18 @@ def reversal_by_doc_type(silver_gl: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG
         "is_deposit_reversal",
         F.when(is_rev, F.lit("Yes")).otherwise(F.lit("No")).alias("is_reversal"),
     )
+
+
+def fact_gl_accounts(fact: DataFrame, account_prefixes: Sequence[str], cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The fact with GL rows limited to accounts starting with a listed prefix; SL rows unchanged.
+
+    Both legs of a deposit document can carry the transaction code (the
+    customer-deposit line and, sometimes, the bank line), so reconciling on
+    every in-scope line can count a movement twice with opposite signs.
+    """
+    gl_label, _ = cfg.side_labels
+    acct = F.rtrim(F.col("gl_account_num"))
+    listed = None
+    for p in account_prefixes:
+        listed = acct.startswith(p) if listed is None else listed | acct.startswith(p)
+    return fact.filter((F.col("source_system") != gl_label) | F.coalesce(listed, F.lit(False)))

@@ -108,3 +108,31 @@ def dedupe_gl_lines(raw_gl: DataFrame) -> DataFrame:
 def dedupe_rows(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     """Opt-in de-duplication over the business columns (all columns by default)."""
     return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
+
+
+# Age buckets of open items, in days since posting: (label, first day, last day or None).
+AGE_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None))
+
+
+def open_items_ageing(silver: DataFrame, gl_accounts: DataFrame, as_of, buckets=AGE_BUCKETS,
+                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Open lines per account and age bucket (days from posting date to ``as_of``).
+
+    Lines posted after ``as_of`` fall in 'future'.  Aggregates first, then
+    labels the account rows.
+    """
+    age = F.datediff(F.lit(as_of), F.col("posting_date"))
+    bucket = F.when(age < 0, F.lit("future"))
+    for label, low, high in buckets:
+        cond = age >= low if high is None else age.between(low, high)
+        bucket = bucket.when(cond, F.lit(label))
+    per_bucket = (silver.filter(F.col("cleared_open_items_symbol") == "Open")
+                  .groupBy(F.rtrim(F.col("account")).alias("account"), bucket.alias("age_bucket"))
+                  .agg(F.count(F.lit(1)).alias("open_lines"),
+                       F.sum(zero_if_null(F.col("amount_dr"))).alias("amount_dr"),
+                       F.sum(zero_if_null(F.col("amount_cr"))).alias("amount_cr"),
+                       F.min("posting_date").alias("oldest_posting_date")))
+    names = gl_accounts.select(F.col("account").alias("_acct"), "account_name")
+    joined = lookup_join(per_bucket, names, F.col("account") == F.col("_acct"), "left", max_broadcast_rows)
+    return joined.select("account", "account_name", "age_bucket", "open_lines", "amount_dr", "amount_cr",
+                         "oldest_posting_date")

@@ -56,3 +56,51 @@ def subledger_feed_check(rollup: DataFrame, raw_sl: DataFrame) -> DataFrame:
               .otherwise(F.lit("DIFFERENT")))
     return (out.withColumn("difference", F.col("export_total") - F.col("txn_total"))
             .withColumn("status", status).drop("t_rows"))
+
+
+def subledger_cutoff_check(txns: DataFrame, raw_sl: DataFrame, cutoff_hours: int = 30) -> DataFrame:
+    """Export totals against the transactions that had arrived when the export was cut.
+
+    The SL export for a business date is cut ``cutoff_hours`` after the start
+    of that date (06:00 the next day by default); transactions ingested later
+    cannot be in it.  Per (date, normalised code, category, flag), NULL equal
+    to NULL: export_total; on_time_total / late_total and their counts over
+    distinct txn_id; status 'MATCHED' when the export equals all
+    transactions, 'LATE ARRIVALS' when it equals the on-time ones only,
+    'EXPORT ONLY', 'TXN ONLY' or 'DIFFERENT'.  One grouped aggregation over
+    both stacked sides, no join.
+    """
+    d28 = T.DecimalType(28, 2)
+    zero = F.lit(0).cast(d28)
+    cut = F.col("business_date").cast("timestamp_ntz") + F.make_interval(hours=F.lit(cutoff_hours))
+    late = F.col("ingested_at") >= cut
+    key = [F.col("transaction_posting_date"),
+           normalize_code(F.col("transaction_type_code")).alias("transaction_type_code"),
+           F.col("transaction_category"), F.col("transaction_reversal_flag")]
+    txn = (distinct_transactions(txns)
+           .withColumn("_late", late)
+           .withColumnRenamed("business_date", "transaction_posting_date")
+           .select(*key, F.lit(None).cast(d28).alias("e_total"), F.lit(0).alias("e_rows"),
+                   F.when(~F.col("_late"), F.col("amount").cast(d28)).alias("on_time"),
+                   F.when(F.col("_late"), F.col("amount").cast(d28)).alias("late"),
+                   F.when(~F.col("_late"), 1).otherwise(0).alias("on_time_n"),
+                   F.when(F.col("_late"), 1).otherwise(0).alias("late_n")))
+    export = raw_sl.select(*key, F.coalesce(F.col("transaction_total_amount"), zero).cast(d28).alias("e_total"),
+                           F.lit(1).alias("e_rows"), F.lit(None).cast(d28).alias("on_time"),
+                           F.lit(None).cast(d28).alias("late"), F.lit(0).alias("on_time_n"),
+                           F.lit(0).alias("late_n"))
+    agg = (export.unionByName(txn).groupBy(*SL_KEY)
+           .agg(F.coalesce(F.sum("e_total"), zero).cast(d28).alias("export_total"),
+                F.sum("e_rows").cast("bigint").alias("export_rows"),
+                F.coalesce(F.sum("on_time"), zero).cast(d28).alias("on_time_total"),
+                F.sum("on_time_n").cast("bigint").alias("on_time_count"),
+                F.coalesce(F.sum("late"), zero).cast(d28).alias("late_total"),
+                F.sum("late_n").cast("bigint").alias("late_count")))
+    txn_rows = F.col("on_time_count") + F.col("late_count")
+    status = (F.when(txn_rows == 0, F.lit("EXPORT ONLY"))
+              .when(F.col("export_rows") == 0, F.lit("TXN ONLY"))
+              .when(F.col("export_total") == F.col("on_time_total") + F.col("late_total"), F.lit("MATCHED"))
+              .when((F.col("late_count") > 0) & (F.col("export_total") == F.col("on_time_total")),
+                    F.lit("LATE ARRIVALS"))
+              .otherwise(F.lit("DIFFERENT")))
+    return agg.withColumn("status", status)

@@ -156,6 +156,12 @@ def recon_deposits_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.recon_deposits(fact_of(spark, source_dir), CFG, grain="base")
 
 
+def recon_deposits_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposits reconciliation with the GL side limited to customer-deposit accounts (21001xx)."""
+    fact = model.fact_gl_accounts(fact_of(spark, source_dir), ["21001"], CFG)
+    return reconcile.recon_deposits(fact, CFG)
+
+
 def daily_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per side, day and code: line counts and debit/credit sums."""
     return reconcile.daily_code_totals(fact_of(spark, source_dir))
@@ -329,6 +335,12 @@ def open_items_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
                                          CFG.broadcast_row_limit)
 
 
+def open_items_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open lines per account in age buckets against the run date."""
+    return reports.open_items_ageing(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "gl_accounts"),
+                                     CFG.as_of_date, max_broadcast_rows=CFG.broadcast_row_limit)
+
+
 def prior_period_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior-period postings per month and document type."""
     return reports.prior_period_adjustments(silver_gl_of(spark, source_dir))
@@ -370,6 +382,12 @@ def subledger_feed_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return subledger.subledger_feed_check(aggregate_subledger(spark, source_dir), raw_sl(spark, source_dir))
 
 
+def subledger_cutoff_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SL export against the transactions that had arrived by its 06:00 cut."""
+    return subledger.subledger_cutoff_check(read_table(spark, source_dir, "sl_transactions"),
+                                            raw_sl(spark, source_dir), 30)
+
+
 # -- bank ---------------------------------------------------------------------------
 
 def _statements(spark: SparkSession, source_dir: str) -> DataFrame:
