@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
-from ledgerloom.functions import normalize_reference, signed_net
+from ledgerloom.functions import normalize_dates, normalize_reference, signed_net
 from ledgerloom.operators.joins import sized
 from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, ranked_groups
 from ledgerloom.operators.reconcile import tolerance_literal
@@ -48,8 +48,8 @@ def layout_b_lines(feed_b: DataFrame, date_format: str = "dd/MM/yyyy") -> DataFr
     unsigned = F.replace(F.col("amount"), F.lit(","), F.lit(".")).try_cast(AMOUNT)
     return feed_b.select(
         F.col("entry_no").alias("line_id"), F.col("acct").alias("external_number"),
-        F.try_to_date(F.col("entry_date"), date_format).alias("posting_date"),
-        F.try_to_date(F.col("value_date"), date_format).alias("value_date"),
+        normalize_dates(F.col("entry_date"), [date_format]).alias("posting_date"),
+        normalize_dates(F.col("value_date"), [date_format]).alias("value_date"),
         normalize_reference(F.col("ref")).alias("reference"),
         F.when(F.col("dc") == "D", -unsigned).otherwise(unsigned).alias("amount"),
         F.lit(None).cast("string").alias("currency"), F.col("narrative").alias("description"),

@@ -30,6 +30,11 @@ def _load_stamp(load_time: Optional[_dt.datetime], cfg: ReconConfig) -> Column:
 
 # -- GL ---------------------------------------------------------------------------
 
+def require_fields(df: DataFrame, cols=GL_REQUIRED) -> DataFrame:
+    """Rows with every listed field present (the NOT NULL tests reach the Parquet scan)."""
+    return df.dropna(subset=list(cols))
+
+
 def gl_reject_reason(amount_value: Column) -> Column:
     """'missing_required' when a required field is NULL (checked first), else
     'bad_amount' when the amount text is present but unreadable, else NULL."""

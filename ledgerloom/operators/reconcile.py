@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import base_code, normalize_code, zero_if_null
-from ledgerloom.operators.joins import sized
 from ledgerloom.operators.keys import dense_row_number
 from ledgerloom.operators.model import side_code
 
@@ -31,9 +30,9 @@ def _grouped_fact(fact: DataFrame, grain: Literal["code", "base"]) -> DataFrame:
         F.col("posting_date").isNotNull() & F.col("_code").isNotNull())
 
 
-def daily_code_totals(fact: DataFrame) -> DataFrame:
+def daily_code_totals(fact: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per side, day and normalised code: line count and debit/credit sums (NULL as 0)."""
-    is_gl = F.col("source_system") == DEFAULT_CONFIG.side_labels[0]
+    is_gl = F.col("source_system") == cfg.side_labels[0]
     dr = F.when(is_gl, zero_if_null(F.col("gl_amount_dr"))).otherwise(zero_if_null(F.col("sl_amount_dr")))
     cr = F.when(is_gl, zero_if_null(F.col("gl_amount_cr"))).otherwise(zero_if_null(F.col("sl_amount_cr")))
     return (_grouped_fact(fact, "code")
@@ -112,19 +111,21 @@ def summary_deposits(recon: DataFrame, period: Literal["day", "month"] = "day")
         F.when(F.col("_open") == 0, F.lit("MATCHED")).otherwise(F.lit("VARIANCE")).alias("status"))
 
 
-def recon_drill_down(fact: DataFrame, recon: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def recon_drill_down(fact: DataFrame, recon: DataFrame) -> DataFrame:
     """Fact rows behind every non-matched reconciliation row, with that row's status.
 
-    The non-matched keys are an aggregate of the fact; they are broadcast only
-    when their count is proven small, else both sides shuffle on (day, code)
-    and adaptive execution splits a hot (day, code) partition.
+    The non-matched keys are an aggregate of the fact itself, so counting them
+    up front would compute the reconciliation twice.  The join is left to
+    adaptive execution instead: once the key side's shuffle has run, Spark
+    broadcasts it if its measured size is under the broadcast threshold, and
+    otherwise keeps the sort-merge join and splits a skewed (day, code)
+    partition of the fact side.
     """
     keys = (recon.filter(F.col("status") != "MATCHED")
             .select(F.col("posting_date").alias("_d"), F.col("transaction_code").alias("_c"),
                     F.col("status").alias("recon_status")))
     tagged = fact.select("*", side_code().alias("_code"))
-    joined = tagged.join(sized(keys, max_broadcast_rows),
-                         (F.col("posting_date") == F.col("_d")) & (F.col("_code") == F.col("_c")), "inner")
+    joined = tagged.join(keys, (F.col("posting_date") == F.col("_d")) & (F.col("_code") == F.col("_c")), "inner")
     return joined.select(*fact.columns, "recon_status")
 
 

@@ -164,7 +164,7 @@ def recon_deposits_by_account(spark: SparkSession, source_dir: str) -> DataFrame
 
 def daily_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per side, day and code: line counts and debit/credit sums."""
-    return reconcile.daily_code_totals(fact_of(spark, source_dir))
+    return reconcile.daily_code_totals(fact_of(spark, source_dir), CFG)
 
 
 def summary_deposits_daily(spark: SparkSession, source_dir: str) -> DataFrame:

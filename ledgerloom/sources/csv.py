@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.schemas import GL_RAW, SL_RAW
+from ledgerloom.schemas import BANK_FEED_A, BANK_FEED_B, GL_RAW, SL_RAW
 
 
 def _reader(spark: SparkSession, schema, date_format: str, multi_line: bool):
@@ -30,3 +30,14 @@ def csv_load_gl(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd",
 def csv_load_sl(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """The SL daily-aggregate export: date and DECIMAL(18,2) typed on load."""
     return _reader(spark, SL_RAW, date_format, False).option("lineSep", "\n").csv(path)
+
+
+def csv_load_statements(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """A bank's statement export in its own layout ('A' or 'B'), columns bound by position.
+
+    Layout A carries ISO dates and a signed amount, so both are typed on load;
+    layout B's DD/MM/YYYY dates, decimal-comma amounts and D/C indicator stay
+    text here and are read by ``operators.bank.layout_b_lines``.
+    """
+    schema = {"A": BANK_FEED_A, "B": BANK_FEED_B}[layout.upper()]
+    return _reader(spark, schema, "yyyy-MM-dd", False).csv(path)

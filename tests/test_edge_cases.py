@@ -209,3 +209,15 @@ def test_ranked_groups_number_every_group_from_one(spark):
         for pairs in by_group.values():
             pairs.sort()
             assert [rn for _, rn in pairs] == list(range(1, len(pairs) + 1))
+
+
+def test_normalize_dates_tries_formats_in_order(spark):
+    from ledgerloom.functions import normalize_dates
+    df = spark.createDataFrame([("31/12/2025",), ("2025-12-30",), ("not a date",), (None,)], "t string")
+    got = [r.d for r in df.select(normalize_dates(F.col("t"), ["dd/MM/yyyy", "yyyy-MM-dd"]).alias("d")).collect()]
+    assert got == [dt.date(2025, 12, 31), dt.date(2025, 12, 30), None, None]
+
+
+def test_require_fields(spark):
+    raw = gl(spark, {}, {"account": None}, {"posting_date": None})
+    assert cleanse.require_fields(raw).count() == 1

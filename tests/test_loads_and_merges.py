@@ -147,3 +147,16 @@ def test_bank_stream_restart_and_resent_file_ingest_once(spark, scratch, small_d
     expected = runs._statements(spark, small_dir)
     assert got.groupBy("line_id").count().filter("count > 1").count() == 0
     assert same_rows(expected, got)
+
+
+def test_statement_csv_round_trip(spark, scratch, small_dir):
+    from ledgerloom.operators import bank
+    from ledgerloom.sources.csv import csv_load_statements
+    for name, layout in (("bank_feed_a", "A"), ("bank_feed_b", "B")):
+        feed = read_table(spark, small_dir, name)
+        path = os.path.join(scratch, name)
+        (feed.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        assert same_rows(feed, csv_load_statements(spark, path, layout))
+    lines = bank.layout_b_lines(csv_load_statements(spark, os.path.join(scratch, "bank_feed_b"), "B"))
+    assert lines.filter(F.col("posting_date").isNull() | F.col("amount").isNull()).count() == 0
