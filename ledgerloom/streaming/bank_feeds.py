@@ -1,9 +1,11 @@
 """Ingest statement lines of both bank layouts as they arrive, exactly once.
 
 Both feeds are mapped to the statement layout and unioned into one stream.
-Each micro-batch writes into its own folder ``batch_id=<n>`` with overwrite,
-so a batch replayed after a restart replaces its own earlier attempt instead
-of appending twice; lines already stored by earlier batches are dropped by a
+The statement table is part-versioned by micro-batch id: each micro-batch
+stages its lines as the part for its id and commits a new version that
+carries every other part forward.  A batch replayed after a restart stages
+a fresh folder and replaces its own part, so nothing is appended twice and
+nothing is deleted; lines stored by earlier batches are dropped by a
 left-anti join on ``line_id``.
 """
 
@@ -21,10 +23,7 @@ from ledgerloom.streaming.sources import file_stream
 
 STATEMENTS = "bank_statement_stream"
 QUARANTINE = "bank_statement_stream_quarantine"
-
-
-def _folder(store: TableStore, name: str) -> str:
-    return f"{store.table_dir(name)}/data"
+PART = "batch_id"
 
 
 def _stored_ids(store: TableStore, batch_id: int, lines: DataFrame) -> Optional[DataFrame]:
@@ -34,19 +33,17 @@ def _stored_ids(store: TableStore, batch_id: int, lines: DataFrame) -> Optional[
     batch's date range (or without a date) can collide; files are sorted by
     posting date, so Parquet statistics skip the rest of the table.
     """
-    path = _folder(store, STATEMENTS)
-    if not store._fs.exists(store._Path(path)):
+    if not store.exists(STATEMENTS):
         return None
     low, high = lines.agg(F.min("posting_date"), F.max("posting_date")).first()
     d = F.col("posting_date")
     in_range = d.isNull() if low is None else (d.isNull() | d.between(F.lit(low), F.lit(high)))
-    return (store.spark.read.parquet(path).filter((F.col("batch_id") != batch_id) & in_range)
-            .select("line_id"))
+    return store.read(STATEMENTS).filter((F.col(PART) != batch_id) & in_range).select("line_id")
 
 
 def ingest_batch(store: TableStore, lines: DataFrame, accounts: DataFrame, batch_id: int,
                  max_broadcast_rows: int = 1_000_000) -> None:
-    """foreachBatch body: look up accounts, quarantine unknown ones, append new lines once."""
+    """foreachBatch body: look up accounts, quarantine unknown ones, store new lines once."""
     lines = lines.persist()
     try:
         looked_up = lines.join(sized(accounts, max_broadcast_rows),
@@ -56,9 +53,12 @@ def ingest_batch(store: TableStore, lines: DataFrame, accounts: DataFrame, batch
         fresh = known.dropDuplicates(["line_id"])
         if stored is not None:
             fresh = fresh.join(stored, "line_id", "left_anti")
-        (fresh.sortWithinPartitions("posting_date").write.mode("overwrite")
-         .parquet(f"{_folder(store, STATEMENTS)}/batch_id={batch_id}"))
-        unknown.write.mode("overwrite").parquet(f"{_folder(store, QUARANTINE)}/batch_id={batch_id}")
+        part = str(batch_id)
+        tag = [F.lit(batch_id).alias(PART), F.lit(batch_id).alias("_part")]
+        st = store.stage_parts(STATEMENTS, fresh.sortWithinPartitions("posting_date").select("*", *tag),
+                               "_part", [part])
+        sq = store.stage_parts(QUARANTINE, unknown.select("*", *tag), "_part", [part])
+        store.commit(sq, st)
     finally:
         lines.unpersist()
 
@@ -76,4 +76,4 @@ def run_bank_streams(spark: SparkSession, store: TableStore, folder_a: str, fold
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(_folder(store, STATEMENTS)).select(*bank.STATEMENT_COLUMNS)
+    return store.read(STATEMENTS).select(*bank.STATEMENT_COLUMNS)
