@@ -6,15 +6,19 @@ watermark on ``ingested_at``.  Lateness is business-date lateness, not
 arrival lateness: a row arriving six days after its business date is still
 on time for the arrival-time watermark, and the daily aggregate keeps one
 state row per (day, code, category, flag) with no event-time eviction, so no
-late row is ever dropped.  Complete-mode output is republished per
-micro-batch under its id.
+late row is ever dropped.
+
+The query runs in update mode: a micro-batch emits only the keys whose
+totals changed, and the stored table (part-versioned by posting month)
+rewrites just the months holding those keys, committed under the
+micro-batch id so a replayed batch is skipped.
 """
 
 from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerloom.schemas import SL_TRANSACTIONS
 from ledgerloom.sources.store import TableStore
@@ -34,10 +38,37 @@ def rollup_stream(transactions: DataFrame, replay_window: str = "1 day") -> Data
             .agg(F.sum("amount").alias("transaction_total_amount"), F.count(F.lit(1)).alias("txn_count")))
 
 
-def _publish(store: TableStore, df: DataFrame, batch_id: int) -> None:
+KEY = ["transaction_posting_date", "transaction_type_code", "transaction_category", "transaction_reversal_flag"]
+MONTH = "_posting_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
+
+
+def _month() -> Column:
+    return F.date_format(F.trunc(F.col("transaction_posting_date"), "month"), "yyyy-MM-dd")
+
+
+def _upsert(store: TableStore, updated: DataFrame, batch_id: int) -> None:
+    """foreachBatch body: replace the changed keys' rows, rewriting only their months."""
     if store.properties(ROLLUP).get("batch_id", -1) >= batch_id:
         return
-    store.publish(ROLLUP, df, properties={"batch_id": batch_id})
+    updated = updated.persist()
+    try:
+        # Months of changed keys: a calendar-sized set, the only thing brought to the driver.
+        touched = [NO_MONTH if r.m is None else r.m
+                   for r in updated.select(_month().alias("m")).distinct().collect()]
+        rows = updated.withColumn(MONTH, _month())
+        if store.exists(ROLLUP):
+            stored = store.read_parts(ROLLUP, touched)
+            keys = updated.select(*[F.col(k).alias("_u_" + k) for k in KEY])
+            same_key = None
+            for k in KEY:
+                eq = F.col(k).eqNullSafe(F.col("_u_" + k))
+                same_key = eq if same_key is None else same_key & eq
+            kept = stored.join(keys, same_key, "left_anti")
+            rows = kept.withColumn(MONTH, _month()).unionByName(rows)
+        store.commit(store.stage_parts(ROLLUP, rows, MONTH, touched, {"batch_id": batch_id}))
+    finally:
+        updated.unpersist()
 
 
 def run_rollup_stream(spark: SparkSession, store: TableStore, folder: str, file_glob: Optional[str] = None,
@@ -45,8 +76,8 @@ def run_rollup_stream(spark: SparkSession, store: TableStore, folder: str, file_
     """Consume the available transaction files, then return the daily totals."""
     stream = file_stream(spark, folder, SL_TRANSACTIONS, file_glob, max_files_per_trigger)
     query = (rollup_stream(stream, replay_window).writeStream
-             .outputMode("complete")
-             .foreachBatch(lambda df, bid: _publish(store, df, bid))
+             .outputMode("update")
+             .foreachBatch(lambda df, bid: _upsert(store, df, bid))
              .option("checkpointLocation", f"{store.root}/_progress/sl_rollup")
              .trigger(availableNow=True)
              .start())
