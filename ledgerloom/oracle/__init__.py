@@ -19,12 +19,22 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
+def _fragment(spec: str) -> str:
+    """``name`` or ``name[table=other]``: a fragment, optionally reading ``other`` in place of ``table``."""
+    name, _, swap = spec.partition("[")
+    text = _read(f"_{name}").strip()
+    if swap:
+        old, new = swap.rstrip("]").split("=")
+        text = text.replace(f"FROM {old}", f"FROM {new}")
+    return text
+
+
 def compose(text: str) -> str:
     """Prefix a statement with the WITH-clause fragments named on its ``-- with:`` line."""
     first, _, rest = text.partition("\n")
     if not first.startswith("-- with:"):
         return text
-    fragments = [_read(f"_{name}").strip() for name in first[len("-- with:"):].split()]
+    fragments = [_fragment(spec) for spec in first[len("-- with:"):].split()]
     body = rest.lstrip()
     if not body.upper().startswith("SELECT"):
         # The statement adds CTEs of its own: continue the WITH list.

@@ -15,6 +15,7 @@ from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.operators import cleanse, merge, model, reconcile
 from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.plans import merge as merge_plan
+from ledgerloom.plans.merge import MONTH, posting_month
 from ledgerloom.sources.store import TableStore
 
 RECON = "recon_deposits"
@@ -37,19 +38,31 @@ def touched_days(target: DataFrame, delta: DataFrame, high_water=None) -> DataFr
 
 def refresh_after_merge(spark: SparkSession, store: TableStore, export: DataFrame, delta: DataFrame,
                         raw_sl: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stored reconciliation of the export, merged journal, then a touched-days refresh."""
+    """Stored reconciliation of the export, merged journal, then a touched-days refresh.
+
+    Journal and reconciliation are both kept in posting-month parts: the
+    refresh reads only the journal months holding touched days and rewrites
+    only those months of the reconciliation; every other month is carried
+    forward from the stored version.
+    """
     merge_plan.ensure_journal(store, export)
     if not store.exists(RECON):
-        store.publish(RECON, build_recon(store.read(merge_plan.JOURNAL), raw_sl, cfg), sort_within=["posting_date"])
+        full = build_recon(store.read(merge_plan.JOURNAL), raw_sl, cfg)
+        store.commit(store.stage_parts(RECON, full.withColumn(MONTH, posting_month()), MONTH))
     before = store.read(merge_plan.JOURNAL)
     mark = merge_plan._mark_of(store, merge_plan.JOURNAL)
     store.publish("touched_days", touched_days(before, delta, mark).select(F.col("posting_date").alias("_day")))
-    merged = merge_plan.run_incremental_merge(store, export, delta, cfg.broadcast_row_limit)
+    merge_plan.run_incremental_merge(store, export, delta, cfg.broadcast_row_limit)
     days = store.read("touched_days")
+    # Months of touched days: a calendar-sized set, the only thing brought to the driver.
+    months = [r.m for r in days.select(F.date_format(F.trunc("_day", "month"), "yyyy-MM-dd").alias("m"))
+              .distinct().collect()]
     days = F.broadcast(days) if fits_broadcast(days, cfg.broadcast_row_limit) else days
     day_match = F.col("posting_date") == F.col("_day")
-    journal_days = merged.join(days, day_match, "left_semi")
+    journal_days = store.read_parts(merge_plan.JOURNAL, months).join(days, day_match, "left_semi")
     sl_days = raw_sl.join(days, F.col("transaction_posting_date") == F.col("_day"), "left_semi")
     fresh = build_recon(journal_days, sl_days, cfg)
-    kept = store.read(RECON).join(days, day_match, "left_anti")
-    return store.publish(RECON, kept.unionByName(fresh), sort_within=["posting_date"])
+    kept = store.read_parts(RECON, months).join(days, day_match, "left_anti")
+    rows = kept.unionByName(fresh).withColumn(MONTH, posting_month())
+    store.commit(store.stage_parts(RECON, rows.sortWithinPartitions("posting_date"), MONTH, months))
+    return store.read(RECON)
