@@ -17,12 +17,15 @@ so a busy account-day with NULL references still spreads over many tasks.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import normalize_dates, normalize_reference, signed_net
 from ledgerloom.operators.joins import sized
-from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, ranked_groups
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, has_hot_groups, ranked_groups
+from ledgerloom.sources.store import work_root
 from ledgerloom.operators.reconcile import tolerance_literal
 from ledgerloom.schemas import AMOUNT
 
@@ -123,16 +126,21 @@ def _collapse(df: DataFrame, keys: list) -> DataFrame:
                  F.sum("_s").alias("_s"), F.sum("_g").alias("_g")))
 
 
-def _pairs(df: DataFrame, keys: list, order_by: list, occ: str, hot_rows: int,
+def _pairs(df: DataFrame, keys: list, order_by: list, occ: str, hot_rows: Optional[int],
            then=lambda d: d) -> DataFrame:
     """Number each side within ``keys`` and collapse equal numbers into pairs.
 
-    Cold groups are numbered and collapsed on one hash partitioning of
-    ``keys``; groups above ``hot_rows`` rows are numbered across many tasks
+    With ``hot_rows`` None every group is known to be small: one hash
+    partitioning of ``keys`` serves the numbering window and the grouping.
+    Otherwise groups above ``hot_rows`` rows are numbered across many tasks
     (see ``ranked_groups``) and collapsed separately.
     """
-    cold, hot = ranked_groups(df, [*keys, "_side"], order_by, occ, hot_by=keys, hot_rows=hot_rows)
     group = [*keys, "_gocc"]
+    if hot_rows is None:
+        numbered = df.repartition(*keys).withColumn(
+            occ, F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(*order_by)))
+        return _collapse(then(numbered), group)
+    cold, hot = ranked_groups(df, [*keys, "_side"], order_by, occ, hot_by=keys, hot_rows=hot_rows)
     return _collapse(then(cold), group).unionByName(_collapse(then(hot), group))
 
 
@@ -149,9 +157,15 @@ def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFA
     """
     lines = _stacked_lines(statements, ledger).withColumn(
         "_s", F.when(F.col("_side") == "S", 1).otherwise(0)).withColumn("_g", 1 - F.col("_s"))
+    # Every pass-1 and pass-2 group lies inside one (account, day, reference) key, so when no key
+    # exceeds hot_rows no group can, and both passes take the plain two-shuffle path.  The input is
+    # materialised once for the size check and the passes.
+    work_root(lines.sparkSession)
+    lines = lines.checkpoint(eager=True)
+    guard = hot_rows if has_hot_groups(lines, BANK_KEY, hot_rows) else None
     # Pass 1: equal key and amount pair by occurrence (statements by line id, ledger by document number).
     p1 = _pairs(lines, [*BANK_KEY, "_amt"], [F.col("stmt_line_id"), F.col("gl_document_number")], "_occ",
-                hot_rows, lambda d: d.withColumn("_gocc", F.col("_occ")))
+                guard, lambda d: d.withColumn("_gocc", F.col("_occ")))
     # Pass 2: leftovers of non-NULL references pair by rank of (amount, id) within the key.
     matched = (F.col("_s") > 0) & (F.col("_g") > 0)
     pending = ~matched & F.col("reference").isNotNull()
@@ -162,7 +176,7 @@ def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFA
         F.when(matched, F.lit("M")).when(pending, F.lit("P")).otherwise(side).alias("_kind"),
         F.when(pending, F.lit(None).cast(_D19)).otherwise(F.col("_amt")).alias("_gamt"))
     order2 = [F.col("stmt_amount"), F.col("stmt_line_id"), F.col("gl_amount"), F.col("gl_document_number")]
-    p2 = _pairs(staged, [*BANK_KEY, "_kind", "_gamt"], order2, "_occ2", hot_rows,
+    p2 = _pairs(staged, [*BANK_KEY, "_kind", "_gamt"], order2, "_occ2", guard,
                 lambda d: d.withColumn("_gocc", F.when(F.col("_kind") == "P", F.col("_occ2"))
                                        .otherwise(F.col("_occ"))))
     tol = tolerance_literal(cfg.tolerance)
@@ -214,7 +228,8 @@ def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3, hot_rows: i
         F.col("posting_date").alias("gl_posting_date"), "gl_document_number", F.lit("G").alias("_side"))
     keys = ["bank_account", "reference", "amount"]
     order = [F.col("stmt_posting_date"), F.col("stmt_line_id"), F.col("gl_posting_date"), F.col("gl_document_number")]
-    cold, hot = ranked_groups(stmt.unionByName(gl), [*keys, "_side"], order, "_occ", hot_by=keys, hot_rows=hot_rows)
+    work_root(recon.sparkSession)
+    stacked = stmt.unionByName(gl).checkpoint(eager=True)
 
     def collapse(d: DataFrame) -> DataFrame:
         return (d.groupBy(*keys, "_occ")
@@ -223,7 +238,12 @@ def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3, hot_rows: i
                      F.max("gl_posting_date").alias("gl_posting_date"),
                      F.max("gl_document_number").alias("gl_document_number")))
 
-    pairs = collapse(cold).unionByName(collapse(hot))
+    if has_hot_groups(stacked, keys, hot_rows):
+        cold, hot = ranked_groups(stacked, [*keys, "_side"], order, "_occ", hot_by=keys, hot_rows=hot_rows)
+        pairs = collapse(cold).unionByName(collapse(hot))
+    else:
+        pairs = collapse(stacked.repartition(*keys).withColumn(
+            "_occ", F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(*order))))
     lag = F.datediff(F.col("stmt_posting_date"), F.col("gl_posting_date"))
     return (pairs.select(*keys, "gl_posting_date", "stmt_posting_date", lag.alias("lag_days"), "stmt_line_id",
                          "gl_document_number")

@@ -52,6 +52,12 @@ def _null_safe_match(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+def has_hot_groups(df: DataFrame, cols: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
+    """Whether any group of ``cols`` holds more than ``hot_rows`` rows (one partially aggregated count)."""
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_group_rows"))
+    return sizes.filter(F.col("_group_rows") > hot_rows).limit(1).count() > 0
+
+
 def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], name: str,
                   hot_by: Optional[Sequence[str]] = None,
                   hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:

@@ -181,8 +181,10 @@ def test_timing_differences_pair_lagged_lines(spark):
                  {"document_number": "D9", "posting_date": dt.date(2025, 12, 1), "reference": "R9"},
                  {"document_number": "D5", "posting_date": dt.date(2025, 12, 20), "reference": "R5",
                   "amount": Decimal("11.00")})
-    out = bank.bank_timing_differences(bank.recon_bank(stmt, led), 3)
-    assert [(r.stmt_line_id, r.gl_document_number, r.lag_days) for r in out.collect()] == [(1, "D1", 1)]
+    recon = bank.recon_bank(stmt, led)
+    for hot_rows in (bank.DEFAULT_HOT_ROWS, 0):
+        out = bank.bank_timing_differences(recon, 3, hot_rows=hot_rows)
+        assert [(r.stmt_line_id, r.gl_document_number, r.lag_days) for r in out.collect()] == [(1, "D1", 1)]
 
 
 def test_hot_groups_pair_like_cold_groups(spark):
