@@ -98,3 +98,13 @@ def test_bank_pairing_with_all_groups_hot_matches(spark, small_dir):
     cold = Counter(map(tuple, bank.recon_bank(stmt, led).collect()))
     hot = Counter(map(tuple, bank.recon_bank(stmt, led, hot_rows=0).collect()))
     assert cold == hot
+
+
+def test_pattern_rows_come_from_matching_lines(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    raw = read_table(spark, source, "gl_journal_export")
+    matching = Counter((r.document_number, r.amount_in_local_currency) for r in
+                       raw.filter(F.col("amount_in_local_currency").contains('"')).collect())
+    shown = Counter(map(tuple, runs.dq_pattern(spark, source).collect()))
+    assert sum(shown.values()) == min(10, sum(matching.values()))
+    assert all(matching[k] >= n for k, n in shown.items())
