@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import normalize_dates, normalize_reference, signed_net

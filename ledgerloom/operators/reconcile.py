@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
-from ledgerloom.functions import base_code, normalize_code, zero_if_null
+from ledgerloom.functions import base_code, zero_if_null
 from ledgerloom.operators.keys import dense_row_number
 from ledgerloom.operators.model import side_code
 

@@ -14,7 +14,6 @@ from ledgerloom.schemas import GL_RAW
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import gl_delta, sl_rollup
-from tests import compare
 from tests.rows import gl
 
 

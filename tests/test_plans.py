@@ -1,7 +1,5 @@
 """Plan shapes: no Python evaluation, no Cartesian products, no shuffle in silver, pushdown reaches the scan."""
 
-import re
-
 import pytest
 
 from ledgerloom import runs
