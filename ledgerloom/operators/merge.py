@@ -80,21 +80,26 @@ def documents_in(delta: DataFrame) -> int:
     return valid.select(*DOC_KEY).distinct().count()
 
 
-def out_of_order_keys(journal: DataFrame, current: DataFrame,
-                      max_broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def batch_documents_in_journal(journal: DataFrame, current: DataFrame,
+                               max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The journal lines of a batch's documents: document key, posting date and extract time only."""
+    batch_keys = current.select(*DOC_KEY).distinct()
+    lines = journal.select("company_code", "document_number", "posting_date", TRACK)
+    return with_doc_key(lines).join(sized(batch_keys, max_broadcast_rows), DOC_KEY, "left_semi")
+
+
+def out_of_order_keys(stored_lines: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents to drop from the journal, documents whose batch lines to add).
 
-    ``journal`` carries ``_extracted_at`` (NULL for lines of the original
-    export); ``current`` is ``current_lines`` of a batch.  A batch document
-    replaces the stored one when its extract is newer, adds to it when
-    equally new, and is ignored when older -- so the latest extract wins
-    whatever the arrival order.  Only the journal's key and time columns are
-    read, restricted to the batch's documents.
+    ``stored_lines`` are ``batch_documents_in_journal``: the journal's lines
+    of the batch documents with ``_extracted_at`` (NULL for lines of the
+    original export); ``current`` is ``current_lines`` of the batch.  A batch
+    document replaces the stored one when its extract is newer, adds to it
+    when equally new, and is ignored when older -- so the latest extract wins
+    whatever the arrival order.
     """
     batch_ts = current.select(*DOC_KEY, F.col("_latest").alias("_bts")).distinct()
-    keyed = with_doc_key(journal.select("company_code", "document_number", TRACK))
-    stored_ts = (keyed.join(sized(batch_ts.select(*DOC_KEY), max_broadcast_rows), DOC_KEY, "left_semi")
-                 .groupBy(*DOC_KEY).agg(F.max(TRACK).alias("_jts")))
+    stored_ts = stored_lines.groupBy(*DOC_KEY).agg(F.max(TRACK).alias("_jts"))
     decision = batch_ts.join(stored_ts, DOC_KEY, "left")
     replace = F.col("_jts").isNull() | (F.col("_bts") > F.col("_jts"))
     drop_keys = decision.filter(replace).select(*DOC_KEY)
@@ -107,7 +112,8 @@ def apply_out_of_order(journal: DataFrame, batch: DataFrame,
     """(journal with one arriving batch merged, quarantined batch rows); see ``out_of_order_keys``."""
     valid, quarantine = split_delta(batch)
     current = current_lines(valid, max_broadcast_rows)
-    drop_keys, add_keys = out_of_order_keys(journal, current, max_broadcast_rows)
+    stored = batch_documents_in_journal(journal, current, max_broadcast_rows)
+    drop_keys, add_keys = out_of_order_keys(stored, current)
     kept = (with_doc_key(journal).join(sized(drop_keys, max_broadcast_rows), DOC_KEY, "left_anti")
             .select(*GL_RAW_COLUMNS, TRACK))
     added = (current.join(sized(add_keys, max_broadcast_rows), DOC_KEY, "left_semi")

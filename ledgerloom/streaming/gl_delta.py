@@ -37,15 +37,17 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, max_broadcas
     if store.properties(JOURNAL).get("batch_id", -1) >= batch_id:
         return
     batch = batch.persist()
+    stored = None
     try:
         valid, quarantine = merge.split_delta(batch)
         current = merge.current_lines(valid, max_broadcast_rows)
-        journal = store.read(JOURNAL)
-        drop_keys, add_keys = merge.out_of_order_keys(journal, current, max_broadcast_rows)
+        # One scan of the journal's key columns serves both the extract-time
+        # comparison and the months of the lines to drop.
+        stored = merge.batch_documents_in_journal(store.read(JOURNAL), current, max_broadcast_rows).persist()
+        drop_keys, add_keys = merge.out_of_order_keys(stored, current)
         drop_keys = sized(drop_keys, max_broadcast_rows)
         added = current.join(sized(add_keys, max_broadcast_rows), merge.DOC_KEY, "left_semi")
-        removed = merge.with_doc_key(journal.select("company_code", "document_number", "posting_date")) \
-            .join(drop_keys, merge.DOC_KEY, "left_semi")
+        removed = stored.join(drop_keys, merge.DOC_KEY, "left_semi")
         months = removed.select(posting_month().alias("m")).union(added.select(posting_month().alias("m")))
         # Calendar months only: the one small set brought to the driver.
         touched = [NO_MONTH if r.m is None else r.m for r in months.distinct().collect()]
@@ -57,6 +59,8 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, max_broadcas
                                  {"batch_id": batch_id})
         store.commit(st_q, st_j)
     finally:
+        if stored is not None:
+            stored.unpersist()
         batch.unpersist()
 
 
