@@ -159,3 +159,36 @@ def test_statement_csv_round_trip(spark, scratch, small_dir):
         assert same_rows(feed, csv_load_statements(spark, path, layout))
     lines = bank.layout_b_lines(csv_load_statements(spark, os.path.join(scratch, "bank_feed_b"), "B"))
     assert lines.filter(F.col("posting_date").isNull() | F.col("amount").isNull()).count() == 0
+
+
+def test_batch_replay_resumes_after_last_applied_batch(spark, scratch, small_dir):
+    export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
+    batches = sorted(r[0] for r in delta.select("batch_no").distinct().collect())
+    store = TableStore(spark, scratch)
+    first = merge_plan.run_batch_replay(spark, store, export, delta.filter(F.col("batch_no") <= batches[1]))
+    assert sorted(r.batch_no for r in first.collect()) == batches[:2]
+    version = store.version_path(merge_plan.JOURNAL)
+    log = merge_plan.run_batch_replay(spark, store, export, delta)
+    assert sorted(r.batch_no for r in log.collect()) == batches
+    assert store.properties(merge_plan.JOURNAL)["last_batch"] == batches[-1]
+    assert store.version_path(merge_plan.JOURNAL) != version
+    fresh_log = merge_plan.run_batch_replay(spark, TableStore(spark, f"{scratch}/fresh"), export, delta)
+    assert same_rows(fresh_log, log)
+
+
+def test_failed_silver_load_keeps_previous_tables(spark, scratch, small_dir, monkeypatch):
+    store = TableStore(spark, scratch)
+    layers.load_bronze(spark, runs.raw_gl(spark, small_dir), runs.raw_sl(spark, small_dir), store, DEFAULT_CONFIG)
+    layers.load_silver(spark, store, DEFAULT_CONFIG)
+    names = (layers.SILVER_GL, layers.SILVER_GL_REJECTS, layers.SILVER_SL, layers.SILVER_SL_REJECTS)
+    before = {n: store.version_path(n) for n in names}
+
+    def failing_silver_sl(raw, cfg=DEFAULT_CONFIG, load_time=None, source_name=None):
+        # A made-up failure while the SL table is written, after silver GL was already staged.
+        boom = F.when(F.col("transaction_posting_date").isNotNull(), F.raise_error(F.lit("made-up failure")))
+        return raw.select(boom.alias("transaction_posting_date"))
+
+    monkeypatch.setattr(layers.cleanse, "silver_sl", failing_silver_sl)
+    with pytest.raises(Exception):
+        layers.load_silver(spark, store, DEFAULT_CONFIG)
+    assert {n: store.version_path(n) for n in names} == before
