@@ -92,9 +92,12 @@ def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     cold = (tagged.filter(~is_hot).select(*cols).repartition(*hot_by)
             .withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_by))))
 
+    # Partition ids must be the same for the slice numbering and the slice counts: materialise the
+    # range-partitioned hot rows once instead of relying on both branches reusing one exchange.
     ranged = (tagged.filter(is_hot).select(*cols)
               .repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order_by)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group_cols, "_pid").orderBy(*order_by)))
     slices = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"))
