@@ -192,3 +192,25 @@ def test_failed_silver_load_keeps_previous_tables(spark, scratch, small_dir, mon
     with pytest.raises(Exception):
         layers.load_silver(spark, store, DEFAULT_CONFIG)
     assert {n: store.version_path(n) for n in names} == before
+
+
+def test_streams_chain_one_file_per_micro_batch(spark, scratch, small_dir):
+    """Many micro-batches in one run, extracts arriving newest first, equal the batch results."""
+    export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
+    landing = os.path.join(scratch, "extracts")
+    for b in sorted((r[0] for r in delta.select("batch_no").distinct().collect()), reverse=True):
+        delta.filter(F.col("batch_no") == b).coalesce(1).write.parquet(os.path.join(landing, f"b{b}"))
+    got = gl_delta.run_delta_stream(spark, TableStore(spark, f"{scratch}/j"), export, landing + "/*",
+                                    max_files_per_trigger=1)
+    expected = merge_plan.run_incremental_merge(TableStore(spark, f"{scratch}/ref"), export, delta)
+    assert same_rows(expected, got)
+
+    txns = read_table(spark, small_dir, "sl_transactions")
+    arrivals = os.path.join(scratch, "txns")
+    days = sorted(r[0] for r in txns.select(F.to_date("ingested_at").alias("d")).distinct().collect())
+    for i, chunk in enumerate([days[j:j + 10] for j in range(0, len(days), 10)]):
+        (txns.filter(F.to_date("ingested_at").isin(chunk)).coalesce(1)
+         .write.parquet(os.path.join(arrivals, f"p{i:03d}")))
+    rolled = sl_rollup.run_rollup_stream(spark, TableStore(spark, f"{scratch}/r"), arrivals + "/*",
+                                         max_files_per_trigger=1)
+    assert same_rows(runs.aggregate_subledger(spark, small_dir), rolled)
