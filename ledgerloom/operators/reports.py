@@ -11,6 +11,17 @@ from ledgerloom.operators.joins import lookup_join
 from ledgerloom.schemas import AMOUNT, GL_RAW_COLUMNS
 
 
+LABELLED_LINE_COLUMNS = ["company_code", "document_number", "account", "posting_date", "amount_dr", "amount_cr",
+                         "profit_center", "transaction_code"]
+
+
+def with_branch(lines: DataFrame, profit_centres: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Lines with the branch and region of their profit centre (left join on a unique key)."""
+    pc = profit_centres.select(F.col("profit_center").alias("_pc"), "branch_name", "region")
+    joined = lookup_join(lines, pc, F.col("profit_center") == F.col("_pc"), "left", max_broadcast_rows)
+    return joined.drop("_pc")
+
+
 def gl_lines_labelled(silver: DataFrame, gl_accounts: DataFrame, profit_centres: DataFrame,
                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Silver lines with account name/group and profit-centre branch/region (left joins).
@@ -19,12 +30,10 @@ def gl_lines_labelled(silver: DataFrame, gl_accounts: DataFrame, profit_centres:
     broadcast only when their measured size allows.
     """
     acct = gl_accounts.select(F.col("account").alias("_acct"), "account_name", "account_group")
-    pc = profit_centres.select(F.col("profit_center").alias("_pc"), "branch_name", "region")
-    lines = silver.select("company_code", "document_number", "account", "posting_date", "amount_dr",
-                          "amount_cr", "profit_center", "transaction_code")
+    lines = silver.select(*LABELLED_LINE_COLUMNS)
     with_acct = lookup_join(lines, acct, F.rtrim(F.col("account")) == F.col("_acct"), "left", max_broadcast_rows)
-    with_pc = lookup_join(with_acct, pc, F.col("profit_center") == F.col("_pc"), "left", max_broadcast_rows)
-    return with_pc.select(*lines.columns, "account_name", "account_group", "branch_name", "region")
+    return with_branch(with_acct, profit_centres, max_broadcast_rows).select(
+        *LABELLED_LINE_COLUMNS, "account_name", "account_group", "branch_name", "region")
 
 
 def gl_totals_by_branch(labelled: DataFrame) -> DataFrame:

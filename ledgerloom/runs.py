@@ -325,8 +325,14 @@ def gl_lines_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gl_totals_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Debits and credits per month, region and branch."""
-    return reports.gl_totals_by_branch(_labelled(spark, source_dir))
+    """Debits and credits per month, region and branch.
+
+    Only the profit-centre lookup is joined: the account lookup of the labelled
+    lines has unique keys, so it changes neither the rows nor these totals.
+    """
+    lines = silver_gl_of(spark, source_dir).select(*reports.LABELLED_LINE_COLUMNS)
+    return reports.gl_totals_by_branch(
+        reports.with_branch(lines, read_table(spark, source_dir, "profit_centres"), CFG.broadcast_row_limit))
 
 
 def open_items_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
