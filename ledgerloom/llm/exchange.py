@@ -32,25 +32,39 @@ def chunked(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's stretch of the sorted keys begins and ends: equal ranges of the key space."""
-    bounds = [np.uint64((i << 64) // buckets) for i in range(1, buckets)]
+    bounds = [-(-(i << 64) // buckets) for i in range(1, buckets)]
     return np.r_[0, np.searchsorted(keys, np.array(bounds, np.uint64)), len(keys)].astype(int)
 
 
+def within_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where keys lie in their buckets, as a 64-bit fraction: distinct, in the keys' order, and evenly spread."""
+    return keys * np.uint64(buckets)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on: small or sorted numbers compress far better so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, dtype) -> np.ndarray:
+    dtype = np.dtype(dtype)
+    return np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def requests(kind: str, chunk: int, sorted_keys: np.ndarray, buckets: int, **values: np.ndarray) -> list[dict]:
     """A row for each bucket with its stretch of the sorted keys' values; every bucket is asked, so every one answers."""
     edges = bucket_edges(sorted_keys, buckets)
-    return [{"kind": kind, "bucket": b, "chunk": chunk, **{k: v[lo:hi].tobytes() for k, v in values.items()}}
+    return [{"kind": kind, "bucket": b, "chunk": chunk, **{k: packed(v[lo:hi]) for k, v in values.items()}}
             for b, (lo, hi) in enumerate(zip(edges.tolist(), edges[1:].tolist()))]
 
 
 def answers(rows: pa.Table, kind: str, field: str, dtype) -> np.ndarray:
     """A chunk's answers of one kind, joined in the order of its keys."""
     found = sorted((b, v) for k, b, v in zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", field))) if k == kind)
-    return np.frombuffer(b"".join(v for _, v in found), dtype)
+    return np.concatenate([np.zeros(0, dtype), *(unpacked(v, dtype) for _, v in found)])
 
 
 def joined(rows: pa.Table, field: str, dtype) -> tuple[np.ndarray, np.ndarray]:
     """All chunks' values of a field in one array, and where each row's begin (and, last, where all end)."""
-    parts = rows.column(field).to_pylist()
-    sizes = [len(p) // np.dtype(dtype).itemsize for p in parts]
-    return np.frombuffer(b"".join(parts), dtype), np.r_[0, np.cumsum(sizes)].astype(int)
+    parts = [unpacked(p, dtype) for p in rows.column(field).to_pylist()]
+    return np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])].astype(int)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerloom.llm.exchange import answers, chunked, joined, requests
+from ledgerloom.llm.exchange import answers, chunked, joined, packed, requests, within_bucket
 from ledgerloom.llm.rows import fields_of
 from ledgerloom.llm.words import lowered_words, rolling, word_hashes
 
@@ -31,8 +31,6 @@ START, END = word_hashes([b"start of text", b"end of text"])
 MESSAGE = "kind string, bucket int, chunk int, keys binary, counts binary, more binary, totals array<double>"
 _MESSAGE = pa.schema([("kind", pa.string()), ("bucket", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()),
                       ("counts", pa.binary()), ("more", pa.binary()), ("totals", pa.list_(pa.float64()))])
-#: In answers about pairs: this chunk is the one to add the pair to its first word's sums.
-OWNER = np.uint32(1 << 31)
 
 
 class Chunk:
@@ -52,9 +50,10 @@ class Chunk:
 
     def count_requests(self, chunk: int, buckets: int) -> list[dict]:
         times = lambda inverse, n: np.bincount(inverse, self.training, n).astype("<u4")
-        return [*requests("word", chunk, self.words, buckets, keys=self.words, counts=times(self.word, len(self.words))),
-                *requests("pair", chunk, self.pairs, buckets, keys=self.pairs.astype("<u4"), counts=times(self.pair, len(self.pairs)),
-                          more=(self.pairs >> np.uint64(32)).astype("u1"))]
+        place = within_bucket(self.pairs, buckets) >> np.uint64(24)  # 40 bits tell the pairs of a bucket apart
+        return [*requests("word", chunk, self.words, buckets, keys=within_bucket(self.words, buckets), counts=times(self.word, len(self.words))),
+                *requests("pair", chunk, self.pairs, buckets, keys=(place >> np.uint64(8)).astype("<u4"), more=place.astype("u1"),
+                          counts=times(self.pair, len(self.pairs)))]
 
 
 class Model:
@@ -72,9 +71,9 @@ class Model:
         starts = np.r_[0, chunk.ends[:-1]]
         self.count_before = np.r_[0, self.count[:-1]]
         self.count_before[starts] = words[np.searchsorted(chunk.words, END)]
-        pairs = answers(found, "pair", "counts", "<u4")
-        self.owned = (pairs & OWNER) > 0
-        self.pairs = pairs & ~OWNER
+        self.pairs = answers(found, "pair", "counts", "<u4")
+        # Pairs that this chunk, of all that have them, is to add to their first word's sums.
+        self.owned = answers(found, "pair", "more", "u1").astype(bool)
         self.together = self.pairs[chunk.pair]
 
 
@@ -104,18 +103,18 @@ def _counted(rows: pa.Table) -> pa.Table:
         keys, edges = joined(rows, "keys", "<u8")
     else:
         keys, edges = joined(rows, "keys", "<u4")
-        keys = keys | joined(rows, "more", "u1")[0].astype(np.uint64) << np.uint64(32)
+        keys = keys.astype(np.uint64) << np.uint64(8) | joined(rows, "more", "u1")[0]
     counts, _ = joined(rows, "counts", "<u4")
     distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
     total = np.bincount(inverse, counts, len(distinct)).astype("<u4")
-    told = total[inverse]
+    told, owned = total[inverse], np.zeros(len(keys), "u1")
     if kind == "word":
         totals = [float(total.sum()), float((total > 0).sum())]
     else:
         totals = np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2].astype(float).tolist()
-        told[first[total > 0]] |= OWNER
+        owned[first[total > 0]] = 1
     return pa.Table.from_pylist(
-        [{"kind": kind, "bucket": b, "chunk": c, "counts": told[lo:hi].tobytes(), "totals": totals}
+        [{"kind": kind, "bucket": b, "chunk": c, "counts": packed(told[lo:hi]), "more": packed(owned[lo:hi]), "totals": totals}
          for c, b, lo, hi in zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), edges.tolist(), edges[1:].tolist())],
         _MESSAGE)
 
@@ -123,13 +122,12 @@ def _counted(rows: pa.Table) -> pa.Table:
 def _weighed(rows: pa.Table) -> pa.Table:
     """For each chunk's words, the sums over all pairs that they start: discounted counts, and what the second words have alone."""
     keys, edges = joined(rows, "keys", "<u8")
-    sums, _ = joined(rows, "counts", "<f4")
-    sums = sums.reshape(-1, 2)
+    sums = joined(rows, "counts", "<u8")[0].view("<f4").reshape(-1, 2)
     _, inverse = np.unique(keys, return_inverse=True)
     total = np.stack([np.bincount(inverse, sums[:, i]) for i in range(2)], 1).astype("<f8")[inverse]
     asks = [m == b"?" for m in rows.column("more").to_pylist()]
     return pa.Table.from_pylist(
-        [{"kind": "weight", "bucket": b, "chunk": c, "counts": total[lo:hi].tobytes()}
+        [{"kind": "weight", "bucket": b, "chunk": c, "counts": packed(total[lo:hi].view("<c16"))}
          for c, b, lo, hi, ask in zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), edges.tolist(),
                                       edges[1:].tolist(), asks) if ask], _MESSAGE)
 
@@ -165,8 +163,8 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
         words, inverse = np.unique(chunk.before[own], return_inverse=True)
         sums = np.stack([np.bincount(inverse, v, len(words)) for v in (model.star(model.pairs[model.owned]), model.alone[own])], 1)
         _, asked = _backing_off(chunk, model)
-        rows = [*requests("weight", number, words, chunks, keys=words, counts=sums.astype("<f4").view("<u8").ravel()),
-                *({**r, "more": b"?"} for r in requests("weight", number, asked, chunks, keys=asked, counts=np.zeros(len(asked), "<u8")))]
+        rows = [*requests("weight", number, words, chunks, keys=within_bucket(words, chunks), counts=sums.astype("<f4").view("<u8").ravel()),
+                *({**r, "more": b"?"} for r in requests("weight", number, asked, chunks, keys=within_bucket(asked, chunks), counts=np.zeros(len(asked), "<u8")))]
         return pa.Table.from_pylist(rows, _MESSAGE)
 
     def score(table, found):
@@ -176,7 +174,7 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
         model = Model(chunk, found)
         chance = np.where(model.together > 0, model.star(model.together) / np.maximum(model.count_before, 1), model.alone)
         at, asked = _backing_off(chunk, model)
-        sums = answers(found, "weight", "counts", "<f8").reshape(-1, 2)[np.searchsorted(asked, chunk.before[at])]
+        sums = answers(found, "weight", "counts", "<c16").view("<f8").reshape(-1, 2)[np.searchsorted(asked, chunk.before[at])]
         chance[at] *= (1 - sums[:, 0] / model.count_before[at]) / (1 - sums[:, 1])
         starts = np.r_[0, chunk.ends[:-1]]
         add = lambda values: np.add.reduceat(values, starts)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerloom.llm.exchange import answers, chunked, joined, requests
+from ledgerloom.llm.exchange import chunked, joined, requests, within_bucket
 from ledgerloom.llm.rows import fields_of
 from ledgerloom.llm.words import rolling, spaced_words, word_hashes
 
@@ -56,7 +56,7 @@ class Chunk:
         place = np.concatenate([np.arange(n) for n in self.sizes])[self.order]
         several = np.minimum.reduceat(doc, self.starts) != np.maximum.reduceat(doc, self.starts)
         begins = np.logical_or.reduceat(place % self.block == 0, self.starts)
-        short = self.keys.astype(np.uint32) & ~np.uint32(3) | begins * BLOCK | several * SEVERAL
+        short = (within_bucket(self.keys, buckets) >> np.uint64(32)).astype(np.uint32) & ~np.uint32(3) | begins * BLOCK | several * SEVERAL
         return requests("block", chunk, self.keys, buckets, keys=short.astype("<u4"))
 
     def extended(self, shared: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -143,7 +143,7 @@ def without_repeats(docs: DataFrame, width: int = 13, keep: tuple[str, ...] = ("
         chunk = Chunk(table, width)
         _, keys, _, first = chunk.passages(_bits(found, "block", len(chunk.keys)))
         return pa.Table.from_pylist(requests("passage", table.column("chunk")[0].as_py(), keys, chunks,
-                                             keys=keys.astype("<u8"), docs=first.astype("<i8")), _MESSAGE)
+                                             keys=within_bucket(keys, chunks), docs=first.astype("<i8")), _MESSAGE)
 
     def cut(table, found):
         if not table.num_rows:
