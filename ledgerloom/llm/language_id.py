@@ -53,28 +53,24 @@ def language_counts(docs: DataFrame, per_language: int) -> DataFrame:
         def rows():
             flat = [(lang, size, gram, n) for (lang, size), c in seen.items() for gram, n in c.items()]
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], t) for i, t in enumerate(
-                (pa.string(), pa.int32(), pa.string(), pa.int64()))], names=["lang", "size", "gram", "n"])
+            kinds = (pa.string(), pa.int32(), pa.string(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], k) for i, k in enumerate(kinds)],
+                                              names=["lang", "size", "gram", "n"])
 
         for part in slices(batches):
             for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                seen.setdefault((lang, 0), Counter()).update(words(text))
-            if sum(map(len, seen.values())) > 200_000:
-                yield rows()
+                tables = [seen.setdefault((lang, size), Counter()) for size in range(LONGEST + 1)]
+                for word, n in words(text).items():
+                    tables[0][word] += n
+                    for size in range(1, LONGEST + 1):
+                        for gram in grams(word, size):
+                            tables[size][gram] += n
+                if sum(map(len, seen.values())) > 300_000:
+                    yield rows()
         yield rows()
 
-    counted = (sample.select("lang", "text").mapInArrow(run, "lang string, size int, gram string, n bigint")
-               .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
-
-    def cut(batches):
-        for part in slices(batches):
-            flat = [(lang, size, gram, n) for lang, word, n in zip(*(part.column(c).to_pylist() for c in ("lang", "gram", "n")))
-                    for size in range(1, LONGEST + 1) for gram in grams(word, size)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], t) for i, t in enumerate(
-                (pa.string(), pa.int32(), pa.string(), pa.int64()))], names=["lang", "size", "gram", "n"])
-
-    pieces = counted.mapInArrow(cut, "lang string, size int, gram string, n bigint")
-    return counted.unionByName(pieces.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
+    return (sample.select("lang", "text").mapInArrow(run, "lang string, size int, gram string, n bigint")
+            .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
 
 
 class Model:
@@ -107,7 +103,7 @@ class Model:
         return found - found.max()
 
 
-def fit(docs: DataFrame, per_language: int = 20_000, least_share: float = 1 / 20_000) -> Model:
+def fit(docs: DataFrame, per_language: int = 2_000, least_share: float = 1 / 20_000) -> Model:
     """The model of documents with ``text`` and ``lang``; those without a ``lang`` are left out.
 
     It keeps the words and the n-grams of each length that make up at least

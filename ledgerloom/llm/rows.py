@@ -25,11 +25,12 @@ def fields_of(ddl: str) -> list[T.StructField]:
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], tuple]], fields: str,
-              keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+              keep: tuple[str, ...] = ("doc_id",), many: bool = False) -> DataFrame:
     """The columns ``keep`` and, from each text, the ``fields`` (a DDL list).
 
     ``start`` runs once in each task and returns the function that maps one
-    text (or None) to a tuple of field values.
+    text (or None) to a tuple of field values; with ``many``, a list of texts to
+    a list of tuples.
     """
     docs = docs.select(*keep, F.col("text").alias("_text"))
     made = fields_of(fields)
@@ -39,7 +40,8 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], tuple]
     def run(batches):
         read = start()
         for part in slices(batches):
-            values = zip(*map(read, part.column("_text").to_pylist()))
+            texts = part.column("_text").to_pylist()
+            values = zip(*(read(texts) if many else map(read, texts)))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:-1], *(pa.array(v, k) for v, k in zip(values, kinds))], names=schema.names)
 

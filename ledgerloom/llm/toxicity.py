@@ -1,11 +1,11 @@
 """Toxicity scores from a string-kernel support vector machine over words.
 
 Two words are alike in so far as they share letters in the same order, gaps
-allowed: every three letters of one that occur in the other count, less for
+allowed: every four letters of one that occur in the other count, less for
 each letter in between.  So "id-iot", "idxiot" and "i d i o t" stay close to
 "idiot".  The machine compares words with a few landmarks only (Nystroem's
 method), and a linear function of those comparisons is again one weight for
-each three letters, so scoring a word costs a few table look-ups.
+each four letters, so scoring a word costs a few table look-ups.
 
 It learns from labelled sentences: a document's label holds for its sentences,
 and a toxic sentence is as toxic as its worst word.  Those words are the ones
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
 from dataclasses import dataclass
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,9 @@ from ledgerloom.llm.rows import map_texts, slices
 
 #: Letters compared at once; longer words are read in overlapping stretches.
 STRETCH, OVERLAP = 20, 10
-#: Widest span of three letters, and what each letter in between leaves of their weight.
-SPAN, GAP = 6, 0.6
-CODES = 32
+#: Widest span of four letters, and what each letter in between leaves of their weight.
+SPAN, GAP = 7, 0.7
+CODES = 28
 #: Figures and signs written for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a", "!": "i"}
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -42,70 +42,109 @@ def _code(point: int) -> int:
     letter = unicodedata.normalize("NFD", LOOKALIKES.get(chr(point), chr(point)).lower())[0]
     if "a" <= letter <= "z":
         return ord(letter) - 96
-    return 27 + ord(letter) % 5 if letter.isalpha() else 0
+    return 27 if letter.isalpha() else 0
 
 
 _LATIN = np.array([_code(p) for p in range(0x250)], np.uint8)
 
 
-def codes(word: str) -> np.ndarray:
-    """The word's letters as numbers from 1 to 31; accents, signs and case don't count."""
-    points = np.frombuffer(word.encode("utf-32-le", "replace"), "<u4")
-    found = _LATIN[points] if points.max(initial=0) < 0x250 else np.array([_code(int(p)) for p in points], np.uint8)
-    return found[found > 0]
+def codes(text: str) -> np.ndarray:
+    """The characters as numbers from 1 to 27, 0 for what is no letter; accents and case don't count."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    found = _LATIN[np.minimum(points, 0x24F)]
+    far = points >= 0x250
+    if far.any():
+        distinct, inverse = np.unique(points[far], return_inverse=True)
+        found[far] = np.array([_code(int(p)) for p in distinct], np.uint8)[inverse]
+    return found
+
+
+def long_enough(word: str) -> bool:
+    return np.count_nonzero(codes(word)) > 3
 
 
 def stretches(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters (a column for each stretch), each stretch's length, and where each word's stretches begin."""
-    rows, first = [], []
-    for letters in map(codes, words):
-        first.append(len(rows))
-        rows += [letters[i:i + STRETCH] for i in range(0, max(1, len(letters) - OVERLAP), STRETCH - OVERLAP)]
-    table, sizes = np.zeros((STRETCH, len(rows)), np.int32), np.array([len(r) for r in rows], int)
-    table.T[np.arange(STRETCH) < sizes[:, None]] = np.concatenate(rows) if rows else 0
-    return table, sizes, np.array(first, int)
+    """Letters (a column for each stretch), each stretch's length, and the word that it is of; the words' first ones come first."""
+    letters = codes("".join(words))
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int, len(words)))[letters > 0]
+    letters = letters[letters > 0]
+    sizes = np.bincount(owner, minlength=len(words))
+    begins = np.r_[0, np.cumsum(sizes)[:-1]].astype(int)
+    more = [(w, at) for w in np.flatnonzero(sizes > STRETCH).tolist() for at in range(STRETCH - OVERLAP, sizes[w] - OVERLAP, STRETCH - OVERLAP)]
+    of = np.r_[np.arange(len(words)), [w for w, _ in more]].astype(int)
+    shift = np.r_[np.zeros(len(words), int), [at for _, at in more]].astype(int)
+    lengths = np.minimum(sizes[of] - shift, STRETCH)
+    places = (begins[of] + shift) + np.arange(STRETCH)[:, None]
+    inside = np.arange(STRETCH)[:, None] < lengths
+    table = np.zeros((STRETCH, len(of)), np.int32)
+    table[inside] = letters[places[inside]]
+    return table, lengths, of
+
+
+def spans(size: int) -> list[tuple[int, int, int, int, float]]:
+    """Places of four letters in a word of that size, and their weight."""
+    return [(i, j, k, m, GAP ** (m - i - 3)) for i in range(size) for m in range(i + 3, min(size, i + SPAN))
+            for j, k in combinations(range(i + 1, m), 2)]
+
+
+_SPANS = spans(STRETCH)
+#: By a stretch's length: what its weights come to, by which its sums are divided.
+_NORM = np.array([max(1.0, sum(w * w for *_, w in spans(n)) ** 0.5) for n in range(STRETCH + 1)], np.float32)
 
 
-def triples(size: int):
-    return [(i, j, k, GAP ** (k - i - 2)) for i in range(size) for k in range(i + 2, min(size, i + SPAN)) for j in range(i + 1, k)]
+def weigh(letters: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each stretch's sum of ``weights``, by four letters, over all that it has in order."""
+    order = np.argsort(-sizes, kind="stable")  # those with a k-th letter stand first
+    letters, having = letters[:, order], len(sizes) - np.searchsorted(np.sort(sizes), np.arange(STRETCH), side="right")
+    first, second, third = (letters * CODES ** p for p in (3, 2, 1))
+    total = np.zeros(len(sizes), np.float32)
+    for i, j, k, m, w in _SPANS:
+        if n := having[m]:
+            total[:n] += np.float32(w) * weights[first[i, :n] + second[j, :n] + third[k, :n] + letters[m, :n]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out / _NORM[sizes]
+
+
+def profile(word: str) -> np.ndarray:
+    """The word's own weights by four letters; of a long word, those of its first stretch."""
+    letters, sizes, _ = stretches([word])
+    out = np.zeros(CODES ** 4, np.float32)
+    for i, j, k, m, w in _SPANS:
+        if m < sizes[0]:
+            out[letters[[i, j, k, m], 0] @ [CODES ** 3, CODES ** 2, CODES, 1]] += w / _NORM[sizes[0]]
+    return out
 
 
-_TRIPLES = triples(STRETCH)
-#: Of a stretch's length: what its weights come to, by which its sums are divided.
-_NORM = np.array([max(1.0, sum(w * w for *_, w in triples(n)) ** 0.5) for n in range(STRETCH + 1)])
+def compare(words: list[str], mark: str) -> np.ndarray:
+    """How alike each word and the mark are."""
+    letters, sizes, _ = stretches(words)
+    return weigh(letters, sizes, profile(mark))[: len(words)]
 
 
-def weigh(letters: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each stretch's sum of ``weights`` (by three letters; more columns may follow) over all its triples."""
-    out = np.zeros((letters.shape[1], *weights.shape[1:]), np.float32)
-    for i, j, k, w in _TRIPLES:
-        some = np.flatnonzero(sizes > k)
-        if len(some):
-            out[some] += np.float32(w) * weights[(letters[i, some] * CODES + letters[j, some]) * CODES + letters[k, some]]
-    return out / _NORM[sizes].reshape(-1, *[1] * (weights.ndim - 1))
-
-
-def profile(words: list[str]) -> np.ndarray:
-    """A column for each word's first stretch: its weight for each three letters."""
-    letters, sizes, first = stretches(words)
-    out = np.zeros((CODES ** 3, len(words)), np.float32)
-    for column, at in enumerate(first):
-        for i, j, k, w in _TRIPLES:
-            if k < sizes[at]:
-                out[(letters[i, at] * CODES + letters[j, at]) * CODES + letters[k, at], column] += w / _NORM[sizes[at]]
-    return out
+def spread(words: list[str], most: int) -> list[str]:
+    """Up to ``most`` of the words: the first, then again and again the one least like those taken."""
+    taken, near = [words[0]], compare(words, words[0])
+    while len(taken) < min(most, len(words)):
+        taken.append(words[int(near.argmin())])
+        near = np.maximum(near, compare(words, taken[-1]))
+    return taken
 
 
 @dataclass(frozen=True)
 class Model:
-    weights: np.ndarray  # by three letters
+    weights: np.ndarray  # by four letters
     bias: float
     middle: float  # the worst word's value from which a document counts as toxic
     scale: float
 
     def values(self, words: list[str]) -> np.ndarray:
-        letters, sizes, first = stretches(words)
-        return np.maximum.reduceat(weigh(letters, sizes, self.weights), first) + self.bias if words else np.zeros(0)
+        if not words:
+            return np.zeros(0)
+        letters, sizes, of = stretches(words)
+        found, worst = weigh(letters, sizes, self.weights), np.full(len(words), -np.inf)
+        np.maximum.at(worst, of, found)
+        return worst + self.bias
 
     def probability(self, value: float) -> float:
         return float(1 / (1 + np.exp(-np.clip((value - self.middle) * self.scale, -30, 30))))
@@ -117,45 +156,42 @@ def units(text: str) -> set[str]:
     return {*text.split(), *(m.group() for m in SPACED_OUT.finditer(text))}
 
 
-def worst_word(model: Model):
-    """A function from a text to its worst word's value; that of a text without words is the model's bias."""
+def worst_words(model: Model):
+    """A function from texts to the value of each one's worst word; that of a text without words is the model's bias."""
     seen: dict[str, float] = {}
 
-    def read(text):
-        found = units(text or "")
-        new = list(found - seen.keys())
+    def read(texts: list[str | None]) -> list[float]:
+        found = [units(t or "") for t in texts]
         if len(seen) > 500_000:
             seen.clear()
-            new = list(found)
+        new = list(set().union(*found) - seen.keys())
         seen.update(zip(new, model.values(new).tolist()))
-        return max(map(seen.__getitem__, found), default=model.bias)
+        return [max(map(seen.__getitem__, f), default=model.bias) for f in found]
 
     return read
 
 
 def train_machine(toxic: list[str], clean: list[str], landmarks: int) -> tuple[np.ndarray, float]:
-    """Weights by three letters and the bias of a squared-hinge machine on landmark comparisons."""
-    marks = profile([*toxic[: landmarks // 2], *clean[: landmarks // 2]])
-    among = marks.T @ marks
-    values, vectors = np.linalg.eigh(among)
+    """Weights by four letters and the bias of a squared-hinge machine on landmark comparisons."""
+    words, marks = [*toxic, *clean], [*spread(toxic, 3 * landmarks // 4), *clean[: landmarks // 4]]
+    values, vectors = np.linalg.eigh(np.stack([compare(marks, m) for m in marks]))
     usable = values > 1e-4 * values.max()
     back = vectors[:, usable] / np.sqrt(values[usable])
-    letters, sizes, first = stretches([*toxic, *clean])
-    features = np.c_[weigh(letters, sizes, (marks @ back).astype(np.float32))[first], np.ones(len(first))]
+    features = np.c_[np.stack([compare(words, m) for m in marks], 1) @ back, np.ones(len(words))]
     label = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
-    cost = np.where(label > 0, len(clean) / len(toxic), 1.0) * 10 / len(clean)
+    cost = np.where(label > 0, 1 / len(toxic), 1 / len(clean))
     w = np.zeros(features.shape[1])
-    for _ in range(30):  # Newton steps: least squares over the examples inside the margin
+    for _ in range(50):  # Newton steps: least squares over the examples inside the margin
         inside = label * (features @ w) < 1
         a = features[inside] * cost[inside, None]
-        new = np.linalg.solve(a.T @ features[inside] + 1e-3 * np.eye(len(w)), a.T @ label[inside])
+        new = np.linalg.solve(a.T @ features[inside] + 1e-4 * np.eye(len(w)), a.T @ label[inside])
         if np.allclose(new, w, atol=1e-6):
             break
         w = w + 0.7 * (new - w)
-    return (marks @ (back @ w[:-1])).astype(np.float32), float(w[-1])
+    return sum(np.float32(share) * profile(m) for share, m in zip(back @ w[:-1], marks)), float(w[-1])
 
 
-def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_000, landmarks: int = 96) -> Model | None:
+def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_000, landmarks: int = 128) -> Model | None:
     """A model of documents with ``text`` and ``toxic`` (0 or 1); None if too few are toxic to tell their words.
 
     It is fitted on a sample of about ``most_documents``, chosen by a hash of id
@@ -165,31 +201,34 @@ def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_
     n = labelled.count()
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < 1_000_003 * most_documents / max(1, n)).checkpoint()
 
-    def count(batches):
+    def contexts(batches):
+        """Each word of a sentence with the word before it and the sentence's label."""
         for part in slices(batches):
-            seen = Counter()
-            for sentence, toxic in {(s, y) for t, y in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) for s in SENTENCE.split(t)}:
-                seen.update((u, toxic) for u in units(sentence))
-            yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in seen]), pa.array([int(y) for _, y in seen], pa.int32()),
-                                              pa.array(list(seen.values()), pa.int64())], names=["word", "toxic", "n"])
-
-    # Copies of a document would make all its words look toxic: each sentence counts once.
-    sentences = (sample.select(F.explode(F.split("text", r"[.!?\n]+")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-                 .where("trim(text) <> ''").distinct())
-    counts = (sentences.mapInArrow(count, "word string, toxic int, n bigint").groupBy("word")
-              .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("n"))).checkpoint()
-    share = sentences.agg(F.avg("toxic")).first()[0]
+            rows = set()
+            for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for sentence in SENTENCE.split(text.lower()):
+                    words = sentence.split()
+                    rows.update(zip(words, ["", *words], repeat(toxic)))
+                    rows.update((m.group(), "", toxic) for m in SPACED_OUT.finditer(sentence))
+            columns = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int32()))],
+                                             names=["word", "before", "toxic"])
+
+    # Near copies of one toxic document would make all its words look toxic: each word counts once after each other word.
+    counts = (sample.select("text", F.col("toxic").cast("int")).mapInArrow(contexts, "word string, before string, toxic int").distinct()
+              .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))).checkpoint()
+    share = counts.agg(F.sum("bad") / F.sum("n")).first()[0]
     if not share or share == 1:
         return None
-    # Twice the log-likelihood ratio of a word's share of toxic sentences against that of all.
+    # Twice the log-likelihood ratio of a word's share in toxic sentences against that of all.
     good = F.col("n") - F.col("bad")
     part = lambda x, expected: F.when(x > 0, x * F.log(x / (F.col("n") * expected))).otherwise(0.0)
     lift = 2 * (part(F.col("bad"), F.lit(share)) + part(good, F.lit(1 - share)))
     suspects = counts.where((F.col("bad") > 0.8 * F.col("n")) & (lift > 25)).orderBy(F.desc("bad"), "word").limit(most_words)
-    toxic = [r.word for r in suspects.collect() if len(codes(r.word)) > 2]
+    toxic = [r.word for r in suspects.collect() if long_enough(r.word)]
     if not toxic:
         return None
-    first = Model(profile(toxic[:landmarks]).max(axis=1), 0.0, 0.0, 1.0)
+    first = Model(np.maximum.reduce([profile(w) for w in spread(toxic, landmarks)]), 0.0, 0.0, 1.0)
     sent = sample.sparkSession.sparkContext.broadcast(first)
 
     def resemble(batches):
@@ -200,7 +239,7 @@ def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_
     clean = counts.where(F.col("bad") <= F.col("n") * F.greatest(F.lit(0.5), F.lit(share))).select("word")
     nearest = clean.mapInArrow(resemble, "word string, near double").orderBy(F.desc("near"), "word").limit(most_words // 2).collect()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(most_words // 2).collect()
-    clean_words = list(dict.fromkeys(r.word for pair in zip(others, nearest) for r in pair if len(codes(r.word)) > 2)) or ["the"]
+    clean_words = list(dict.fromkeys(r.word for pair in zip(others, nearest) for r in pair if long_enough(r.word))) or ["the"]
     weights, bias = train_machine(toxic, clean_words, landmarks)
     return calibrate(sample, Model(weights, bias, 0.0, 1.0))
 
@@ -210,10 +249,10 @@ def calibrate(sample: DataFrame, model: Model) -> Model:
     sent = sample.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        read = worst_word(sent.value)
-        return lambda text: (read(text),)
+        read = worst_words(sent.value)
+        return lambda texts: [(v,) for v in read(texts)]
 
-    rows = map_texts(sample, start, "value double", ("toxic",)).collect()  # numbers of a bounded sample
+    rows = map_texts(sample, start, "value double", ("toxic",), many=True).collect()  # numbers of a bounded sample
     value, toxic = (np.array(x, float) for x in zip(*((r.value, r.toxic) for r in rows)))
     order = np.argsort(value)
     value, toxic = value[order], toxic[order]
@@ -234,13 +273,8 @@ def toxicity(docs: DataFrame, model: Model | None, keep: tuple[str, ...] = ("doc
 
     def start():
         if sent.value is None:
-            return lambda text: (0.0, 0)
-        read = worst_word(sent.value)
-
-        def score(text):
-            p = sent.value.probability(read(text))
-            return p, int(p >= 0.5)
-
-        return score
+            return lambda texts: [(0.0, 0)] * len(texts)
+        read = worst_words(sent.value)
+        return lambda texts: [(p, int(p >= 0.5)) for p in map(sent.value.probability, read(texts))]
 
-    return map_texts(docs, start, "score double, predicted int", keep)
+    return map_texts(docs, start, "score double, predicted int", keep, many=True)
