@@ -9,11 +9,14 @@ character this Python's Unicode tables don't know -- go to the library whole.
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
+from array import array
 from functools import cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 OTHER, LETTER, NUMBER, SPACE, UNKNOWN = range(5)
@@ -66,13 +69,26 @@ class Pieces:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.ids = Cached(self._ids)
+        self.ids, self.ranked = Cached(self._ids), self._ranked()
 
     def written(self, piece: str) -> str:
         return piece.encode().decode("latin-1").translate(byte_letters())
 
     def _ids(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.library.model.tokenize(self.written(piece))], "<u4").tobytes()
+        if self.ranked:
+            return array("I", self.ranked.encode_ordinary(piece)).tobytes()
+        return array("I", [t.id for t in self.library.model.tokenize(self.written(piece))]).tobytes()
+
+    def _ranked(self) -> tiktoken.Encoding | None:
+        """The same merges in tiktoken, which encodes one piece several times faster; None if ids don't follow the merges' order."""
+        model = json.loads(self.library.to_str())["model"]
+        merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" "))) for m in model["merges"]]
+        if None in merged or merged != sorted(merged) or max(model["vocab"][c] for c in byte_letters().values()) > merged[0]:
+            return None
+        bytes_of = {ord(c): b for b, c in byte_letters().items()}
+        ranks = {token.translate(bytes_of).encode("latin-1"): i for token, i in model["vocab"].items()
+                 if i not in self.library.get_added_tokens_decoder()}
+        return tiktoken.Encoding("merges", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def starts(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Where the text's pieces start, and each character's class; None if the library must split it."""
@@ -109,4 +125,4 @@ class Pieces:
         pieces = self.split(text)
         if pieces is None:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), "<u4")
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), np.uint32)
