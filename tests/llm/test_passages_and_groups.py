@@ -103,7 +103,7 @@ def test_katz_scores(spark, chunk_bytes):
     known = [t for i, t in texts.items() if i % 4]
     counts = Counter(w for t in known for w in t[1:])
     pairs = Counter(p for t in known for p in zip(t, t[1:]))
-    n, before = sum(counts.values()), counts | {start: len(known)}
+    n, before = sum(counts.values()), counts + Counter({start: len(known)})
     star = discounted(np.array([sum(c == r for c in pairs.values()) for r in range(1, 7)], float))
     alone = lambda w: (counts[w] + 1) / (n + len(counts) + 1)
 
