@@ -14,9 +14,11 @@ from typing import Iterable
 
 from pyspark.sql import Column, functions as F
 
+from ledgerloom.functions.text import strip
+
 
 def normalize_code(c: Column) -> Column:
-    return F.upper(F.trim(c))
+    return F.upper(strip(c))
 
 
 def base_code(c: Column) -> Column:

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def strip(c: Column) -> Column:
+    """Without surrounding white space of any kind."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def rtrim_length(c: Column) -> Column:
     """Length ignoring trailing spaces, so 'ABC ' has length 3."""
     return F.length(F.rtrim(c))
@@ -20,5 +28,5 @@ def blank_to_null(c: Column) -> Column:
 
 
 def normalize_reference(c: Column) -> Column:
-    """Bank reference for matching: upper-cased, surrounding spaces removed, empty -> NULL."""
-    return blank_to_null(F.upper(F.trim(c)))
+    """Bank reference for matching: upper-cased, surrounding white space removed, empty -> NULL."""
+    return blank_to_null(F.upper(strip(c)))

@@ -16,7 +16,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def sized(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -98,6 +98,7 @@ def subledger_cutoff_check(txns: DataFrame, raw_sl: DataFrame, cutoff_hours: int
                 F.sum("late_n").cast("bigint").alias("late_count")))
     txn_rows = F.col("on_time_count") + F.col("late_count")
     status = (F.when(txn_rows == 0, F.lit("EXPORT ONLY"))
+              .when((F.col("export_rows") == 0) & (F.col("on_time_count") == 0), F.lit("LATE ARRIVALS"))
               .when(F.col("export_rows") == 0, F.lit("TXN ONLY"))
               .when(F.col("export_total") == F.col("on_time_total") + F.col("late_total"), F.lit("MATCHED"))
               .when((F.col("late_count") > 0) & (F.col("export_total") == F.col("on_time_total")),

@@ -1,4 +1,5 @@
 SELECT *, CASE WHEN on_time_count + late_count = 0 THEN 'EXPORT ONLY'
+               WHEN export_rows = 0 AND on_time_count = 0 THEN 'LATE ARRIVALS'
                WHEN export_rows = 0 THEN 'TXN ONLY'
                WHEN export_total = on_time_total + late_total THEN 'MATCHED'
                WHEN late_count > 0 AND export_total = on_time_total THEN 'LATE ARRIVALS'

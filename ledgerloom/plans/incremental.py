@@ -64,5 +64,5 @@ def refresh_after_merge(spark: SparkSession, store: TableStore, export: DataFram
     fresh = build_recon(journal_days, sl_days, cfg)
     kept = store.read_parts(RECON, months).join(days, day_match, "left_anti")
     rows = kept.unionByName(fresh).withColumn(MONTH, posting_month())
-    store.commit(store.stage_parts(RECON, rows.sortWithinPartitions("posting_date"), MONTH, months))
+    store.commit(store.stage_parts(RECON, rows, MONTH, months, sort_within=["posting_date"]))
     return store.read(RECON)

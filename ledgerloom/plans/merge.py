@@ -53,7 +53,16 @@ def merge_into_parts(store: TableStore, delta: DataFrame, high_water: Optional[_
     kept = (merge.with_doc_key(store.read_parts(JOURNAL, touched))
             .join(keys, merge.DOC_KEY, "left_anti").select(*merge.GL_RAW_COLUMNS))
     rows = kept.unionByName(current.select(*merge.GL_RAW_COLUMNS)).withColumn(MONTH, posting_month())
-    return store.stage_parts(JOURNAL, rows, MONTH, touched, properties), quarantine
+    kept_properties = {**store.properties(JOURNAL), **properties}
+    return store.stage_parts(JOURNAL, rows, MONTH, touched, kept_properties), quarantine
+
+
+def quarantine_rows(store: TableStore, rows: DataFrame) -> None:
+    """Add rows without a document key to those quarantined before; rows that a repeated run brings again stay single."""
+    if store.exists(QUARANTINE):
+        stored = store.read(QUARANTINE)
+        rows = stored.unionByName(rows.select(*stored.columns).exceptAll(stored))
+    store.publish(QUARANTINE, rows)
 
 
 def _mark_of(store: TableStore, name: str) -> Optional[_dt.datetime]:
@@ -74,11 +83,12 @@ def run_incremental_merge(store: TableStore, export: DataFrame, delta: DataFrame
     mark = _mark_of(store, JOURNAL)
     new_mark = merge.applied_high_water(delta, mark)
     if new_mark is None:
+        quarantine_rows(store, merge.split_delta(merge.after_mark(delta, mark))[1])
         return store.read(JOURNAL)
     st_j, quarantine = merge_into_parts(store, delta, mark, max_broadcast_rows,
                                         {"high_water": new_mark.isoformat(sep=" ")})
-    st_q = store.stage(QUARANTINE, quarantine)
-    store.commit(st_q, st_j)
+    quarantine_rows(store, quarantine)
+    store.commit(st_j)
     return store.read(JOURNAL)
 
 
@@ -100,11 +110,12 @@ def run_batch_replay(spark: SparkSession, store: TableStore, export: DataFrame,
         if last is not None and b <= last:
             continue
         batch = delta.filter(F.col("batch_no") == b)
-        staged, _ = merge_into_parts(store, batch, None, max_broadcast_rows, {"last_batch": b})
+        staged, quarantine = merge_into_parts(store, batch, None, max_broadcast_rows, {"last_batch": b})
         lines = store.read_staged(staged).count()
         docs = merge.documents_in(batch)
         store.append(REPLAY_LOG, spark.createDataFrame(
             [(b, docs, lines)], "batch_no int, documents_applied bigint, lines_in_target bigint"))
+        quarantine_rows(store, quarantine)
         store.commit(staged)
     schema = "batch_no int, documents_applied bigint, lines_in_target bigint"
     if not store.has_log(REPLAY_LOG):

@@ -25,6 +25,7 @@ from ledgerloom.schemas import GL_RAW, SL_RAW
 from ledgerloom.sources.store import fresh_store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import bank_feeds, gl_delta, sl_rollup
+from ledgerloom.streaming.sources import table_files
 
 
 # -- shared inputs ----------------------------------------------------------------
@@ -536,17 +537,17 @@ def recon_deposits_incremental(spark: SparkSession, source_dir: str) -> DataFram
 def gl_delta_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The journal after applying the extracts read as a stream."""
     return gl_delta.run_delta_stream(spark, fresh_store(spark, "gl_delta_stream_merge"), raw_gl(spark, source_dir),
-                                     source_dir, "gl_journal_delta.parquet")
+                                     table_files(source_dir, "gl_journal_delta"))
 
 
 def bank_feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statement table built from both bank feeds read as streams."""
-    return bank_feeds.run_bank_streams(spark, fresh_store(spark, "bank_feed_stream_ingest"), source_dir, source_dir,
-                                       read_table(spark, source_dir, "bank_accounts"),
-                                       "bank_feed_a.parquet", "bank_feed_b.parquet")
+    return bank_feeds.run_bank_streams(spark, fresh_store(spark, "bank_feed_stream_ingest"),
+                                       table_files(source_dir, "bank_feed_a"), table_files(source_dir, "bank_feed_b"),
+                                       read_table(spark, source_dir, "bank_accounts"))
 
 
 def sl_transactions_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """SL daily totals maintained from transactions read as a stream."""
-    return sl_rollup.run_rollup_stream(spark, fresh_store(spark, "sl_transactions_stream_rollup"), source_dir,
-                                       "sl_transactions.parquet")
+    return sl_rollup.run_rollup_stream(spark, fresh_store(spark, "sl_transactions_stream_rollup"),
+                                       table_files(source_dir, "sl_transactions"))

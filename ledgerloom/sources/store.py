@@ -2,9 +2,8 @@
 
 A table ``name`` under ``root`` is a set of immutable version folders plus a
 commit log of tiny marker files.  ``publish`` writes the DataFrame to a fresh
-version folder and, only when that write has fully succeeded, creates the
-next commit marker (a create-if-absent, which is atomic on HDFS, object stores
-and local disks).  Readers follow the newest marker.  A failed or interrupted
+version folder and, only when that write has fully succeeded, renames a
+finished commit marker into place.  Readers follow the newest marker.  A failed or interrupted
 load therefore never touches the table readers see: the previous version
 stays current, which is the refresh semantics the daily close needs.
 
@@ -116,6 +115,10 @@ class TableStore:
         """Only the listed parts of a part-versioned table (absent parts contribute nothing)."""
         return self._read_parts(name, self.current_commit(name) or {}, keys)
 
+    def parts(self, name: str) -> list[str]:
+        """Keys of a part-versioned table's parts."""
+        return sorted((self.current_commit(name) or {}).get("parts", {}))
+
     def read_staged(self, staged: "Staged") -> DataFrame:
         """A staged version as readers will see it once committed."""
         if "parts" in staged.properties:
@@ -143,7 +146,9 @@ class TableStore:
         version = f"v{seq:09d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.table_dir(name)}/{version}"
         sort_cols = list(sort_within)
-        out = df.sortWithinPartitions(*sort_cols) if sort_cols else df
+        # Rows of a folder are brought together first, else every task would write a file to each.
+        out = df.hint("rebalance", *partition_by) if partition_by else df
+        out = out.sortWithinPartitions(*partition_by, *sort_cols) if sort_cols else out
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -151,7 +156,7 @@ class TableStore:
         return Staged(name, seq, version, dict(properties or {}))
 
     def stage_parts(self, name: str, df: DataFrame, part_col: str, touched: Optional[Sequence[str]] = None,
-                    properties: Optional[dict] = None) -> "Staged":
+                    properties: Optional[dict] = None, sort_within: Iterable[str] = ()) -> "Staged":
         """Write ``df`` partitioned by ``part_col``; carry every untouched part forward unchanged.
 
         The new version's parts map is the current one with each ``touched``
@@ -164,7 +169,7 @@ class TableStore:
         parts = dict(current.get("parts", {})) if touched is not None else {}
         for key in touched or ():
             parts.pop(key, None)
-        staged = self.stage(name, df, partition_by=[part_col], properties=properties)
+        staged = self.stage(name, df, partition_by=[part_col], sort_within=sort_within, properties=properties)
         prefix = f"{part_col}="
         for status in self._fs.listStatus(self._Path(f"{self.table_dir(name)}/{staged.version}")):
             folder = status.getPath().getName()
@@ -197,11 +202,17 @@ class TableStore:
         return self.spark.read.parquet(f"{self.table_dir(name)}/log")
 
     def _create_marker(self, path: str, text: str) -> None:
-        out = self._fs.create(self._Path(path), False)  # fails if another writer got there first
+        """The marker appears whole or not at all: it is written under another name first."""
+        target = self._Path(path)
+        draft = self._Path(f"{target.getParent()}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{path} was committed by another writer")
 
     def properties(self, name: str) -> dict:
         commit = self.current_commit(name) or {}

@@ -55,8 +55,8 @@ def ingest_batch(store: TableStore, lines: DataFrame, accounts: DataFrame, batch
             fresh = fresh.join(stored, "line_id", "left_anti")
         part = str(batch_id)
         tag = [F.lit(batch_id).alias(PART), F.lit(batch_id).alias("_part")]
-        st = store.stage_parts(STATEMENTS, fresh.sortWithinPartitions("posting_date").select("*", *tag),
-                               "_part", [part])
+        st = store.stage_parts(STATEMENTS, fresh.select("*", *tag), "_part", [part],
+                               sort_within=["posting_date"])
         sq = store.stage_parts(QUARANTINE, unknown.select("*", *tag), "_part", [part])
         store.commit(sq, st)
     finally:
@@ -76,4 +76,7 @@ def run_bank_streams(spark: SparkSession, store: TableStore, folder_a: str, fold
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    if not store.exists(STATEMENTS):  # no file has arrived yet
+        nothing = bank.layout_a_lines(spark.createDataFrame([], BANK_FEED_A)).join(accounts, F.lit(False))
+        return nothing.select(*bank.STATEMENT_COLUMNS)
     return store.read(STATEMENTS).select(*bank.STATEMENT_COLUMNS)

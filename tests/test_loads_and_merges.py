@@ -214,3 +214,55 @@ def test_streams_chain_one_file_per_micro_batch(spark, scratch, small_dir):
     rolled = sl_rollup.run_rollup_stream(spark, TableStore(spark, f"{scratch}/r"), arrivals + "/*",
                                          max_files_per_trigger=1)
     assert same_rows(runs.aggregate_subledger(spark, small_dir), rolled)
+
+
+def test_rollup_takes_files_newest_first(spark, scratch, small_dir):
+    """Each file in its own micro-batch, the latest arrivals first, then one of them again."""
+    txns = read_table(spark, small_dir, "sl_transactions")
+    landing, store = os.path.join(scratch, "txns"), TableStore(spark, f"{scratch}/store")
+    days = sorted((r[0] for r in txns.select(F.to_date("ingested_at").alias("d")).distinct().collect()), reverse=True)
+    size = -(-len(days) // 4)
+    for i in range(4):
+        some = txns.filter(F.to_date("ingested_at").isin(days[i * size:(i + 1) * size]))
+        some.coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+    sl_rollup.run_rollup_stream(spark, store, landing + "/*", max_files_per_trigger=1)
+    txns.filter(F.to_date("ingested_at").isin(days[:size])).coalesce(1).write.parquet(os.path.join(landing, "p9"))
+    rolled = sl_rollup.run_rollup_stream(spark, store, landing + "/*", max_files_per_trigger=1)
+    assert same_rows(runs.aggregate_subledger(spark, small_dir), rolled)
+
+
+def test_streams_read_tables_of_several_files(spark, scratch, small_dir):
+    for name in ("gl_journal_export", "gl_journal_delta", "bank_feed_a", "bank_feed_b", "bank_accounts", "sl_transactions"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert same_rows(runs.gl_incremental_merge(spark, small_dir), runs.gl_delta_stream_merge(spark, scratch))
+    assert same_rows(runs.bank_statement_ingest(spark, small_dir), runs.bank_feed_stream_ingest(spark, scratch))
+    assert same_rows(runs.aggregate_subledger(spark, small_dir), runs.sl_transactions_stream_rollup(spark, scratch))
+
+
+def test_quarantine_and_mark_outlast_later_merges(spark, scratch, small_dir):
+    export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
+    keyless = delta.withColumn("document_number", F.when(~F.col("document_number").endswith("7"), F.col("document_number")))
+    store = TableStore(spark, f"{scratch}/q")
+    merge_plan.run_incremental_merge(store, export, keyless.filter("batch_no <= 2"))
+    merge_plan.run_incremental_merge(store, export, keyless)
+    mark = store.properties(merge_plan.JOURNAL)["high_water"]
+    merge_plan.run_batch_replay(spark, store, export, keyless)
+    assert store.properties(merge_plan.JOURNAL)["high_water"] == mark
+    without = merge_plan.merge.split_delta(keyless)[1]
+    assert store.read(merge_plan.QUARANTINE).count() == without.count() > 0
+
+
+def test_an_unfinished_marker_leaves_the_table_readable(spark, scratch):
+    store = TableStore(spark, f"{scratch}/m")
+    store.publish("t", spark.range(3))
+    open(f"{scratch}/m/t/_commits/draft-stopped", "w").close()
+    assert store.read("t").count() == 3
+    assert store.publish("t", spark.range(5)).count() == 5
+
+
+def test_white_space_in_amounts_and_codes(spark):
+    from ledgerloom.functions import amounts, codes
+
+    row = spark.createDataFrame([("5.00\n", "\tdpcashdr000011 ")], "a string, c string").select(
+        amounts.amount_text_is_valid(F.col("a")), codes.normalize_code(F.col("c"))).first()
+    assert tuple(row) == (False, "DPCASHDR000011")
