@@ -21,8 +21,6 @@ from ledgerloom.llm.rows import map_texts, slices
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest n-gram; words are marked at both ends, so "^th" is one of three.
 LONGEST = 5
-#: What a word costs for each step down to shorter n-grams, in natural-log units; the same for all languages.
-STEP = 1.0
 
 
 def words(text: str | None) -> Counter:
@@ -90,20 +88,19 @@ class Model:
                 table[gram] = np.log((seen + 0.5) / (n + 1)).astype(np.float32)
 
     def word(self, word: str) -> np.ndarray:
-        """The word's score for each language, less that of its best."""
+        """The word's log frequency in each language, or the mean of its longest known n-grams'."""
         found = self.tables[0].get(word)
-        if found is None:
-            for size in range(LONGEST, 0, -1):
-                known = [t for g in grams(word, size) if (t := self.tables[size].get(g)) is not None]
-                if known:
-                    found = np.mean(known, axis=0) - STEP * (LONGEST + 1 - size)
-                    break
-            else:
-                return np.zeros(len(self.languages), np.float32)
-        return found - found.max()
-
-
-def fit(docs: DataFrame, per_language: int = 2_000, least_share: float = 1 / 20_000) -> Model:
+        if found is not None:
+            return found
+        for size in range(LONGEST, 0, -1):
+            table = self.tables[size]
+            known = [table[g] for g in grams(word, size) if g in table]
+            if known:
+                return sum(known) / len(known)
+        return np.zeros(len(self.languages), np.float32)
+
+
+def fit(docs: DataFrame, per_language: int = 300, least_share: float = 1 / 20_000) -> Model:
     """The model of documents with ``text`` and ``lang``; those without a ``lang`` are left out.
 
     It keeps the words and the n-grams of each length that make up at least
