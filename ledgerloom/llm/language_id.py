@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.rows import map_texts, slices
+from ledgerloom.llm.words import rolling
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest n-gram; words are marked at both ends, so "^th" is one of three.
 LONGEST = 5
 
 
-def words(text: str | None) -> Counter:
-    return Counter(LETTERS.findall(text.lower())) if text else Counter()
+def words(text: str) -> list[str]:
+    return LETTERS.findall(text.lower())
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -32,6 +34,10 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+def points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+
+
 def language_counts(docs: DataFrame, per_language: int) -> DataFrame:
     """(lang, size, gram, n): counts of words (size 0) and n-grams over a sample of the labelled documents.
 
@@ -58,7 +64,7 @@ def language_counts(docs: DataFrame, per_language: int) -> DataFrame:
         for part in slices(batches):
             for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 tables = [seen.setdefault((lang, size), Counter()) for size in range(LONGEST + 1)]
-                for word, n in words(text).items():
+                for word, n in Counter(words(text)).items():
                     tables[0][word] += n
                     for size in range(1, LONGEST + 1):
                         for gram in grams(word, size):
@@ -77,27 +83,47 @@ class Model:
     def __init__(self, counts: list[tuple[str, int, str, int]], totals: dict[tuple[str, int], int]):
         self.languages = sorted({lang for lang, _ in totals})
         place = {lang: i for i, lang in enumerate(self.languages)}
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
         total = np.ones((LONGEST + 1, len(place)))
         for (lang, size), n in totals.items():
             total[size, place[lang]] = n
+        tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
         for lang, size, gram, n in counts:
-            self.tables[size].setdefault(gram, np.zeros(len(place)))[place[lang]] = n
-        for table, n in zip(self.tables, total):
-            for gram, seen in table.items():
-                table[gram] = np.log((seen + 0.5) / (n + 1)).astype(np.float32)
-
-    def word(self, word: str) -> np.ndarray:
-        """The word's log frequency in each language, or the mean of its longest known n-grams'."""
-        found = self.tables[0].get(word)
-        if found is not None:
-            return found
+            tables[size].setdefault(gram, np.zeros(len(place)))[place[lang]] = n
+        logs = [np.log((np.array([*t.values()]).reshape(len(t), len(place)) + 0.5) / (n + 1)).astype(np.float32)
+                for t, n in zip(tables, total)]
+        self.known = dict(zip(tables[0], logs[0]))
+        #: By n: the n-grams' hashes in order, and their log frequencies.
+        self.grams = {}
+        for size in range(1, LONGEST + 1):
+            hashes = rolling(points("".join(tables[size])), size)[::size]
+            order = np.argsort(hashes)
+            self.grams[size] = hashes[order], logs[size][order]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Each word's log frequency in each language, or the mean of its longest known n-grams'."""
+        out, unseen = np.zeros((len(words), len(self.languages)), np.float32), []
+        for i, word in enumerate(words):
+            if (found := self.known.get(word)) is None:
+                unseen.append(i)
+            else:
+                out[i] = found
+        letters = points("".join([f"^{words[i]}$" for i in unseen]))
+        owner = np.repeat(unseen, [len(words[i]) + 2 for i in unseen]).astype(int)
         for size in range(LONGEST, 0, -1):
-            table = self.tables[size]
-            known = [table[g] for g in grams(word, size) if g in table]
-            if known:
-                return sum(known) / len(known)
-        return np.zeros(len(self.languages), np.float32)
+            keys, logs = self.grams[size]
+            if len(letters) < size or not len(keys):
+                continue
+            begins = np.flatnonzero(owner[: len(owner) - size + 1] == owner[size - 1:])
+            hashes = rolling(letters, size)[begins]
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            hit = keys[at] == hashes
+            if not hit.any():
+                continue
+            found, first, times = np.unique(owner[begins[hit]], return_index=True, return_counts=True)
+            out[found] = np.add.reduceat(logs[at[hit]], first) / times[:, None]
+            left = ~np.isin(owner, found)
+            letters, owner = letters[left], owner[left]
+        return out
 
 
 def fit(docs: DataFrame, per_language: int = 300, least_share: float = 1 / 20_000) -> Model:
@@ -126,27 +152,37 @@ def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        model, places, table = sent.value, {}, np.zeros((1024, len(sent.value.languages)), np.float32)
+        model, places = sent.value, {}
+        width = len(model.languages)
+        table = np.zeros((0, width + 1), np.float32)  # by token: its words' scores, and how many words it has
+
+        def scored(tokens):
+            parts = [[t] if t.isalpha() else words(t) for t in tokens]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+            rows = np.zeros((len(parts), width + 1), np.float32)
+            np.add.at(rows[:, :width], np.repeat(np.arange(len(parts)), sizes), model.scores([*chain.from_iterable(parts)]))
+            rows[:, width] = sizes
+            return rows
+
+        def one(tokens):
+            total = table[np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))].sum(0, dtype=np.float64)
+            if not total[width] or not width:
+                return "und", 0.0
+            odds = np.exp(total[:width] - total[:width].max())
+            best = int(odds.argmax())
+            return model.languages[best], float(odds[best] / odds.sum())
 
-        def read(text):
+        def read(texts):
             nonlocal table
-            seen = words(text)
-            if not seen or not model.languages:
-                return "und", 0.0
-            if len(places) > 400_000:
+            found = [t.lower().split() if t else [] for t in texts]
+            if table.size > 4_000_000:
                 places.clear()
-            for word in seen.keys() - places.keys():
-                if len(places) == len(table):
-                    table = np.concatenate([table, np.zeros_like(table)])
-                table[len(places)] = model.word(word)
-                places[word] = len(places)
-            at = np.fromiter(map(places.__getitem__, seen), np.int64, len(seen))
-            times = np.fromiter(seen.values(), np.float64, len(seen))
-            total = times @ table[at]
-            odds = np.exp(total - total.max())
-            best = int(total.argmax())
-            return model.languages[best], float(odds[best] / odds.sum())
+                table = table[:0]
+            new = [*set().union(*found) - places.keys()]
+            places.update(zip(new, range(len(places), len(places) + len(new))))
+            table = np.concatenate([table, scored(new)])
+            return [one(f) for f in found]
 
         return read
 
-    return map_texts(docs, start, "lang_pred string, score double", keep)
+    return map_texts(docs, start, "lang_pred string, score double", keep, many=True)
