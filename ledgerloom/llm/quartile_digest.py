@@ -39,9 +39,10 @@ def digest(text: str | None) -> str:
     return bytes([size]).hex() + packed.astype(np.uint8).tobytes().hex()
 
 
-def digests(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Each document's ``fingerprint``.  ``keep`` lists the columns to pass on."""
-    return map_texts(docs, lambda: lambda text: (digest(text),), "fingerprint string", keep)
+def digests(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), texts: tuple[tuple[str, str], ...] = (("text", "fingerprint"),)) -> DataFrame:
+    """Digests of one or more text columns; ``texts`` pairs each with the name of its digest.  ``keep`` lists the columns to pass on."""
+    docs = docs.select(*keep, F.array(*(column for column, _ in texts)).alias("text"))
+    return map_texts(docs, lambda: lambda row: [*map(digest, row)], ", ".join(f"{name} string" for _, name in texts), keep)
 
 
 def _compare(a: pd.Series, b: pd.Series) -> pd.Series:
