@@ -193,6 +193,18 @@ def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFA
                      variance.alias("variance"), status.alias("status"))
 
 
+def recon_by_value_date(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The pairing of ``recon_bank`` with statement lines on their value date, beside their status by booking date."""
+    valued = recon_bank(statements.withColumn("posting_date", F.col("value_date")), ledger, cfg)
+    line = ["bank_account", "stmt_line_id"]
+    booked = recon_bank(statements, ledger, cfg).where(F.col("stmt_line_id").isNotNull()).select(
+        *line, F.col("posting_date").alias("booking_date"), F.col("status").alias("booking_status"))
+    lag = F.when(F.col("stmt_line_id").isNotNull(), F.datediff("posting_date", "booking_date"))
+    return valued.join(booked, line, "left").select(
+        "bank_account", F.col("posting_date").alias("value_date"), "reference", "stmt_line_id", "booking_date",
+        "gl_document_number", "stmt_amount", "gl_amount", "variance", "status", lag.alias("value_lag_days"), "booking_status")
+
+
 def summary_bank_daily(recon: DataFrame) -> DataFrame:
     """Per bank account and day: statement and ledger totals, variance, line counts, day status."""
     agg = (recon.groupBy("bank_account", "posting_date")

@@ -22,6 +22,9 @@ SUMMARY_DAILY = "summary_deposits_daily"
 STATEMENTS, STATEMENT_QUARANTINE = "bank_statement", "bank_statement_quarantine"
 RECON_BANK = "recon_bank"
 EXCEPTIONS = "report_exceptions"
+#: What the close publishes after the raw load, which audits its own tables.
+AUDITED = [layers.SILVER_GL, layers.SILVER_SL, layers.SILVER_GL_REJECTS, layers.SILVER_SL_REJECTS, layers.FACT, layers.DIM,
+           RECON_DEPOSITS, SUMMARY_DAILY, STATEMENTS, STATEMENT_QUARANTINE, RECON_BANK, EXCEPTIONS]
 
 
 def publish_statements(spark: SparkSession, store: TableStore, source_dir: str,
@@ -51,5 +54,5 @@ def daily_close(spark: SparkSession, source_dir: str, store: TableStore,
                                     cfg.broadcast_row_limit)
     recon_bank = store.publish(RECON_BANK, bank.recon_bank(statements, ledger, cfg))
     store.publish(EXCEPTIONS, exceptions.report_exceptions(recon, recon_bank))
-    layers.record_audit(spark, store, [layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM], cfg.as_of, cfg)
+    layers.record_audit(spark, store, AUDITED, cfg.as_of, cfg)
     return store.read(RECON_DEPOSITS)

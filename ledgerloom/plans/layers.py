@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import replace
+from functools import reduce
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
@@ -25,7 +26,7 @@ BRONZE_GL, BRONZE_SL = "bronze_gl_journal", "bronze_sl_aggregates"
 SILVER_GL, SILVER_SL = "silver_gl_journal", "silver_sl_aggregates"
 SILVER_GL_REJECTS, SILVER_SL_REJECTS = "silver_gl_rejects", "silver_sl_rejects"
 FACT, DIM = "fact_deposits_movement", "dim_transaction_codes"
-AUDIT = "load_audit"
+AUDIT, NULL_AUDIT = "load_audit", "load_null_audit"
 
 
 def guard_widths(df: DataFrame, widths: Sequence[tuple[str, int]]) -> DataFrame:
@@ -164,3 +165,23 @@ def record_audit(spark: SparkSession, store: TableStore, tables: Sequence[str],
     rows = load_audit(store, tables, cfg).withColumn("run_time", F.lit(run_time).cast("timestamp"))
     store.append(AUDIT, rows)
     return rows
+
+
+def null_counts(store: TableStore, tables: Sequence[str]) -> DataFrame:
+    """Rows and NULLs of every column of the published tables, load stamps (``dwh_``) left out; one scan a table."""
+    parts = []
+    for name in tables:
+        df = store.read(name)
+        columns = [c for c in df.columns if not c.startswith("dwh_")]
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled")) for c in columns]).alias("columns"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.inline("columns"))
+                     .select("table_name", "column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def record_null_counts(store: TableStore, tables: Sequence[str], run_time: _dt.datetime) -> DataFrame:
+    """Append the tables' NULL counts, stamped with the run time, to their audit log; returns this run's."""
+    stamp = F.lit(run_time).cast("timestamp")
+    store.append(NULL_AUDIT, null_counts(store, tables).withColumn("run_time", stamp))
+    return store.read_log(NULL_AUDIT).where(F.col("run_time") == stamp).drop("run_time")

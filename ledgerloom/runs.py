@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerloom.config import DEFAULT_CONFIG as CFG
 from ledgerloom.functions import rtrim_length
 from ledgerloom.operators import (
-    bank, cleanse, exceptions, model, profile, quality, reconcile, reports, subledger,
+    bank, cleanse, controls, exceptions, model, profile, quality, reconcile, reports, subledger,
 )
 from ledgerloom.plans import close, incremental, layers
 from ledgerloom.plans import merge as merge_plan
@@ -504,11 +504,48 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         .dropDuplicates(["table_name"])
 
 
+def load_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in every column of every layer table after a full load."""
+    store = _bronze_store(spark, source_dir, "load_null_audit")
+    layers.load_silver(spark, store, CFG)
+    layers.load_gold(spark, store, CFG)
+    tables = [layers.BRONZE_GL, layers.BRONZE_SL, layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM]
+    return layers.record_null_counts(store, tables, CFG.as_of)
+
+
 def daily_close_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole daily close; returns the deposits reconciliation it published."""
     return close.daily_close(spark, source_dir, fresh_store(spark, "daily_close"), CFG)
 
 
+# -- accounting controls ----------------------------------------------------------
+
+def trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly balances of every ledger account per company."""
+    return controls.trial_balance(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "gl_accounts"), CFG.broadcast_row_limit)
+
+
+def unbalanced_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger documents whose debits and credits differ."""
+    return controls.unbalanced_documents(silver_gl_of(spark, source_dir), silver_gl_rejects(spark, source_dir))
+
+
+def bank_statement_proof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each day's statement lines add up to the balances that the bank states."""
+    return controls.statement_proof(_statements(spark, source_dir), read_table(spark, source_dir, "bank_balances"),
+                                    read_table(spark, source_dir, "bank_accounts"), CFG.broadcast_row_limit)
+
+
+def bank_value_date_recon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines paired with ledger lines on value date, beside their status by booking date."""
+    return bank.recon_by_value_date(_statements(spark, source_dir), _ledger_bank_lines(spark, source_dir), CFG)
+
+
+def sl_replay_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replayed SL transactions per business date and channel."""
+    return controls.replay_report(read_table(spark, source_dir, "sl_transactions"))
+
+
 # -- journal maintenance --------------------------------------------------------------
 
 def _delta(spark: SparkSession, source_dir: str) -> DataFrame:

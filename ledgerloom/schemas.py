@@ -159,6 +159,11 @@ BANK_ACCOUNTS = T.StructType([
     T.StructField("opened_on", D, True),
 ])
 
+BANK_BALANCES = _struct(
+    ("statement_id", T.LongType()), ("account_number", S), ("series", S), ("statement_date", D),
+    ("opening_balance", AMOUNT), ("closing_balance", AMOUNT),
+)
+
 GL_ACCOUNTS = _struct(
     ("account", S), ("account_name", S), ("account_group", S), ("normal_balance", S),
 )
@@ -185,6 +190,7 @@ TABLE_SCHEMAS = {
     "bank_feed_a": BANK_FEED_A,
     "bank_feed_b": BANK_FEED_B,
     "bank_accounts": BANK_ACCOUNTS,
+    "bank_balances": BANK_BALANCES,
     "gl_accounts": GL_ACCOUNTS,
     "profit_centres": PROFIT_CENTRES,
 }

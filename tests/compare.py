@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("gl_journal_export", "gl_journal_delta", "sl_aggregates_export", "sl_transactions", "bank_feed_a",
-          "bank_feed_b", "bank_accounts", "gl_accounts", "profit_centres")
+          "bank_feed_b", "bank_accounts", "bank_balances", "gl_accounts", "profit_centres")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
