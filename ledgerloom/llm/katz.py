@@ -26,6 +26,10 @@ from ledgerloom.llm.words import lowered_words, rolling, word_hashes
 
 #: Counts up to this one are discounted by Good-Turing's estimate.
 RELIABLE = 5
+#: Discounted counts are multiples of 1 / STEPS.  Sums of them are whole numbers of steps, so they are exact however large.
+STEPS = 1 << 16
+#: Over all words seen after one: what the discounts left, in steps, and those words' own counts, each plus one.
+SUMS = np.dtype([("left", "<u8"), ("seen", "<u8")])
 #: Stand for the start mark and the end token; no word has a space.
 START, END = word_hashes([b"start of text", b"end of text"])
 MESSAGE = "kind string, bucket int, chunk int, keys binary, counts binary, more binary, totals array<double>"
@@ -63,10 +67,11 @@ class Model:
         totals = {(k, b): t for k, b, t in zip(*(found.column(c).to_pylist() for c in ("kind", "bucket", "totals"))) if t}
         add = lambda kind: np.sum([t for (k, _), t in totals.items() if k == kind], axis=0)
         self.n, vocabulary = add("word")
+        self.whole = self.n + vocabulary + 1
         self.star = discounted(add("pair"))
         words = answers(found, "word", "counts", "<u4")
         self.count = words[chunk.word]
-        self.alone = (self.count + 1) / (self.n + vocabulary + 1)
+        self.alone = (self.count + 1) / self.whole
         # The word before a token is the token before it; the start mark was there once for each end.
         starts = np.r_[0, chunk.ends[:-1]]
         self.count_before = np.r_[0, self.count[:-1]]
@@ -77,6 +82,10 @@ class Model:
         self.together = self.pairs[chunk.pair]
 
 
+def _stepped(values):
+    return np.round(values * STEPS) / STEPS
+
+
 def discounted(times: np.ndarray):
     """The discounted count of a pair seen r times, from how many pairs were seen 1, 2, ... times.
 
@@ -87,15 +96,26 @@ def discounted(times: np.ndarray):
     r = np.arange(1, RELIABLE + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         beyond = (RELIABLE + 1) * times[RELIABLE] / times[0]
-        kept = ((r + 1) * times[1:] / (r * times[:-1]) - beyond) / (1 - beyond)
-    if np.isfinite(kept).all() and (kept > 0).all() and (kept < 1).all():
-        stars = r * kept
-    else:
-        stars = r - (times[0] / (times[0] + 2 * times[1]) if times[0] and times[1] else 0.5)
+        stars = _stepped(r * ((r + 1) * times[1:] / (r * times[:-1]) - beyond) / (1 - beyond))
+    if not (np.isfinite(stars).all() and (stars > 0).all() and (stars < r).all()):
+        share = times[0] / (times[0] + 2 * times[1]) if times[0] and times[1] else 0.5
+        stars = r - np.clip(_stepped(share), 1 / STEPS, 1 - 1 / STEPS)
     loss = RELIABLE - stars[-1]
     return lambda counts: np.where(counts <= RELIABLE, np.r_[0, stars][np.minimum(counts, RELIABLE)], counts - loss)
 
 
+def summed(group: np.ndarray, groups: int, left: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """``SUMS`` of each group."""
+    out = np.zeros(groups, SUMS)
+    out["left"], out["seen"] = (np.bincount(group, v, groups) for v in (left, seen))
+    return out
+
+
+def backoff_weight(sums: np.ndarray, count: np.ndarray, whole: float) -> np.ndarray:
+    """The share of a word's ``count`` that the discounts left, over the share of ``whole`` that words not seen after it have alone."""
+    return sums["left"] / (STEPS * count.astype(float)) * (whole / (whole - sums["seen"]))
+
+
 def _counted(rows: pa.Table) -> pa.Table:
     """Each chunk's keys with their counts over all chunks, and the bucket's totals."""
     kind = rows.column("kind")[0].as_py()
@@ -120,14 +140,14 @@ def _counted(rows: pa.Table) -> pa.Table:
 
 
 def _weighed(rows: pa.Table) -> pa.Table:
-    """For each chunk's words, the sums over all pairs that they start: discounted counts, and what the second words have alone."""
+    """For each chunk's words, the sums over all pairs that they start."""
     keys, edges = joined(rows, "keys", "<u8")
-    sums = joined(rows, "counts", "<u8")[0].view("<f4").reshape(-1, 2)
-    _, inverse = np.unique(keys, return_inverse=True)
-    total = np.stack([np.bincount(inverse, sums[:, i]) for i in range(2)], 1).astype("<f8")[inverse]
+    sums, _ = joined(rows, "counts", SUMS)
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    total = summed(inverse, len(distinct), sums["left"], sums["seen"])[inverse]
     asks = [m == b"?" for m in rows.column("more").to_pylist()]
     return pa.Table.from_pylist(
-        [{"kind": "weight", "bucket": b, "chunk": c, "counts": packed(total[lo:hi].view("<c16"))}
+        [{"kind": "weight", "bucket": b, "chunk": c, "counts": packed(total[lo:hi])}
          for c, b, lo, hi, ask in zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), edges.tolist(),
                                       edges[1:].tolist(), asks) if ask], _MESSAGE)
 
@@ -161,10 +181,11 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
         model = Model(chunk, found)
         own = chunk.first[model.owned]
         words, inverse = np.unique(chunk.before[own], return_inverse=True)
-        sums = np.stack([np.bincount(inverse, v, len(words)) for v in (model.star(model.pairs[model.owned]), model.alone[own])], 1)
+        counts = model.pairs[model.owned]
+        sums = summed(inverse, len(words), (counts - model.star(counts)) * STEPS, model.count[own] + 1.0)
         _, asked = _backing_off(chunk, model)
-        rows = [*requests("weight", number, words, chunks, keys=within_bucket(words, chunks), counts=sums.astype("<f4").view("<u8").ravel()),
-                *({**r, "more": b"?"} for r in requests("weight", number, asked, chunks, keys=within_bucket(asked, chunks), counts=np.zeros(len(asked), "<u8")))]
+        rows = [*requests("weight", number, words, chunks, keys=within_bucket(words, chunks), counts=sums),
+                *({**r, "more": b"?"} for r in requests("weight", number, asked, chunks, keys=within_bucket(asked, chunks), counts=np.zeros(len(asked), SUMS)))]
         return pa.Table.from_pylist(rows, _MESSAGE)
 
     def score(table, found):
@@ -174,8 +195,8 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
         model = Model(chunk, found)
         chance = np.where(model.together > 0, model.star(model.together) / np.maximum(model.count_before, 1), model.alone)
         at, asked = _backing_off(chunk, model)
-        sums = answers(found, "weight", "counts", "<c16").view("<f8").reshape(-1, 2)[np.searchsorted(asked, chunk.before[at])]
-        chance[at] *= (1 - sums[:, 0] / model.count_before[at]) / (1 - sums[:, 1])
+        sums = answers(found, "weight", "counts", SUMS)[np.searchsorted(asked, chunk.before[at])]
+        chance[at] *= backoff_weight(sums, model.count_before[at], model.whole)
         starts = np.r_[0, chunk.ends[:-1]]
         add = lambda values: np.add.reduceat(values, starts)
         n = len(chunk.ends)

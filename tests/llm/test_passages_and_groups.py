@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exchange
+from ledgerloom.llm import exchange, katz
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.katz import discounted, katz_scores
 from ledgerloom.llm.repeated_passages import without_repeats
@@ -121,6 +122,21 @@ def test_katz_scores(spark, chunk_bytes):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
 
 
+def test_backoff_weight_of_a_very_frequent_word():
+    # 30 million times the same word comes next, so the discount is a tiny part of the sums.
+    count, whole = np.array([30_000_000]), 60_000_003.0
+    star = discounted(np.array([900, 300, 150, 90, 60, 45], float))
+    sums = katz.summed(np.zeros(1, int), 1, (count - star(count)) * katz.STEPS, count + 1.0)
+    key = np.array([5], np.uint64)
+    told, = exchange.requests("weight", 0, key, 1, keys=key, counts=sums)
+    asked, = exchange.requests("weight", 1, key, 1, keys=key, counts=np.zeros(1, katz.SUMS))
+    rows = pa.Table.from_pylist([told, {**asked, "more": b"?"}], katz._MESSAGE)
+    found = exchange.answers(katz._weighed(rows), "weight", "counts", katz.SUMS)
+    lost = 5 - float(star(np.array(5)))
+    assert 0 < lost < 1
+    assert katz.backoff_weight(found, count, whole) == pytest.approx([lost / 30_000_000 / (1 - 30_000_001 / whole)])
+
+
 def test_empty_tables(spark):
     none, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id bigint, text string")
     assert without_repeats(none).count() == 0
