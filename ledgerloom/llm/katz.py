@@ -1,15 +1,17 @@
-"""Scoring texts with a Katz backoff bigram model learnt from the corpus itself.
+"""Scoring texts with a Katz backoff n-gram model learnt from the corpus itself.
 
-Counts of all words and word pairs of the training documents are kept in
-tables that are partitioned by key range (see ``exchange``).  The probability of a
-word after another is looked up recursively: a pair that training has seen
-gets its Good-Turing discounted count over the first word's count; any other
-falls back to the word's own probability, times the backoff weight of the first
-word, which spreads exactly the mass that the discounts left.  A word alone has
-(count + 1) / (N + V + 1), where one word of all that training lacks is reckoned with.
+Counts of all runs of up to ``order`` words of the training documents are kept
+in tables that are partitioned by key range (see ``exchange``).  The probability
+of a word after others is looked up recursively: a run that training has seen
+gets its Good-Turing discounted count over the count of the words before its
+last; any other falls back to the probability after one word less, times the
+backoff weight of the words before, which spreads exactly the mass that the
+discounts left.  A word alone has (count + 1) / (N + V + 1), where one word of
+all that training lacks is reckoned with.
 
 Words: ASCII letters lower-cased, anything but ASCII white space.  Every
-text ends in one end token and starts after a start mark that isn't a token.
+text ends in one end token and starts after a start mark that isn't a token;
+no run reaches back beyond that mark.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from ledgerloom.llm.words import lowered_words, rolling, word_hashes
 RELIABLE = 5
 #: Discounted counts are multiples of 1 / STEPS.  Sums of them are whole numbers of steps, so they are exact however large.
 STEPS = 1 << 16
-#: Over all words seen after one: what the discounts left, in steps, and those words' own counts, each plus one.
+#: Over all words seen after some: what the discounts left, in steps, and what these words have after one word less,
+#: in steps of a discounted count; alone, their counts, each plus one.
 SUMS = np.dtype([("left", "<u8"), ("seen", "<u8")])
 #: Stand for the start mark and the end token; no word has a space.
 START, END = word_hashes([b"start of text", b"end of text"])
@@ -37,49 +40,103 @@ _MESSAGE = pa.schema([("kind", pa.string()), ("bucket", pa.int32()), ("chunk", p
                       ("counts", pa.binary()), ("more", pa.binary()), ("totals", pa.list_(pa.float64()))])
 
 
+class Grams:
+    """The runs of one length in a chunk, each at its last token."""
+
+    def __init__(self, marked: np.ndarray, place: np.ndarray, behind: np.ndarray, length: int):
+        self.at = np.flatnonzero(behind >= length - 1)
+        begins = place[self.at] - length + 1
+        self.keys, self.first, self.inverse = np.unique(_runs(marked, length)[begins], return_index=True, return_inverse=True)
+        self.context = _runs(marked, length - 1)[begins] if length > 1 else None
+
+    def spread(self, values: np.ndarray, tokens: int) -> np.ndarray:
+        """The runs' values at all tokens, 0 where none of this length ends."""
+        out = np.zeros(tokens, values.dtype)
+        out[self.at] = values[self.inverse]
+        return out
+
+
+def _runs(marked: np.ndarray, length: int) -> np.ndarray:
+    return rolling(marked, length) if length > 1 else marked
+
+
+def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """56 bits tell the keys of a bucket apart."""
+    return within_bucket(keys, buckets) >> np.uint64(8)
+
+
 class Chunk:
     """The tokens of some documents, laid end to end."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, order: int):
         texts = [word_hashes(lowered_words(t)) for t in table.column("text").to_pylist()]
-        self.ends = np.cumsum([len(t) + 1 for t in texts])
-        self.tokens = np.concatenate([np.append(t, END) for t in texts])
-        self.before = np.r_[START, self.tokens[:-1]]
-        self.before[self.ends[:-1]] = START
-        training = np.array(table.column("training").to_pylist(), bool)
-        self.training = np.repeat(training, np.diff(np.r_[0, self.ends]))
-        self.words, self.word = np.unique(self.tokens, return_inverse=True)
-        pairs = rolling(np.stack([self.before, self.tokens], 1).ravel(), 2)[::2]
-        self.pairs, self.first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        sizes = np.array([len(t) + 1 for t in texts])
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        self.size = int(self.ends[-1])
+        self.training = np.repeat(np.array(table.column("training").to_pylist(), bool), sizes)
+        marked = np.concatenate([np.r_[START, t, END] for t in texts])
+        behind = np.arange(self.size) - np.repeat(self.starts, sizes) + 1  # words before each token, with the start mark
+        place = np.arange(self.size) + np.repeat(np.arange(len(texts)), sizes) + 1
+        self.grams = [Grams(marked, place, behind, n) for n in range(1, order + 1)]
 
     def count_requests(self, chunk: int, buckets: int) -> list[dict]:
-        times = lambda inverse, n: np.bincount(inverse, self.training, n).astype("<u4")
-        place = within_bucket(self.pairs, buckets) >> np.uint64(24)  # 40 bits tell the pairs of a bucket apart
-        return [*requests("word", chunk, self.words, buckets, keys=within_bucket(self.words, buckets), counts=times(self.word, len(self.words))),
-                *requests("pair", chunk, self.pairs, buckets, keys=(place >> np.uint64(8)).astype("<u4"), more=place.astype("u1"),
-                          counts=times(self.pair, len(self.pairs)))]
-
-
-class Model:
-    """What a chunk needs of the counts of all chunks."""
-
-    def __init__(self, chunk: Chunk, found: pa.Table):
-        totals = {(k, b): t for k, b, t in zip(*(found.column(c).to_pylist() for c in ("kind", "bucket", "totals"))) if t}
-        add = lambda kind: np.sum([t for (k, _), t in totals.items() if k == kind], axis=0)
-        self.n, vocabulary = add("word")
-        self.whole = self.n + vocabulary + 1
-        self.star = discounted(add("pair"))
-        words = answers(found, "word", "counts", "<u4")
-        self.count = words[chunk.word]
-        self.alone = (self.count + 1) / self.whole
-        # The word before a token is the token before it; the start mark was there once for each end.
-        starts = np.r_[0, chunk.ends[:-1]]
-        self.count_before = np.r_[0, self.count[:-1]]
-        self.count_before[starts] = words[np.searchsorted(chunk.words, END)]
-        self.pairs = answers(found, "pair", "counts", "<u4")
-        # Pairs that this chunk, of all that have them, is to add to their first word's sums.
-        self.owned = answers(found, "pair", "more", "u1").astype(bool)
-        self.together = self.pairs[chunk.pair]
+        return [r for n, g in enumerate(self.grams, 1) for r in requests(
+            f"count {n}", chunk, g.keys, buckets, keys=_short(g.keys, buckets),
+            counts=np.bincount(g.inverse, self.training[g.at], len(g.keys)).astype("<u4"))]
+
+
+class Level:
+    """What a chunk needs of the counts of all chunks, for runs of one length."""
+
+    def __init__(self, chunk: Chunk, found: pa.Table, length: int, below: Level | None):
+        kind, self.grams, self.kind = f"count {length}", chunk.grams[length - 1], f"weight {length}"
+        totals = {b: t for k, b, t in zip(*(found.column(c).to_pylist() for c in ("kind", "bucket", "totals"))) if k == kind}
+        times = np.sum(list(totals.values()), axis=0)
+        self.counts = answers(found, kind, "counts", "<u4")
+        self.count = self.grams.spread(self.counts, chunk.size)
+        if below is None:
+            self.n, vocabulary = times[-2:]
+            # What all words have together, and what each has of it.
+            self.whole, self.part = np.full(chunk.size, self.n + vocabulary + 1), self.count + 1.0
+            self.chance = self.part / self.whole
+            return
+        # The words before a token are the run that ends one token earlier; the start mark was there once for each end.
+        self.before = np.r_[np.uint32(0), below.count[:-1]]
+        self.before[chunk.starts] = below.count[chunk.ends - 1] if length == 2 else 0
+        self.below, self.star = below, discounted(times[:-2])
+        self.whole, self.part = self.before * float(STEPS), self.star(self.count) * STEPS
+        # Runs that this chunk, of all that have them, is to add to the sums of the words before their last.
+        self.owned = answers(found, kind, "more", "u1").astype(bool)
+        context = np.zeros(chunk.size, np.uint64)
+        context[self.grams.at] = self.grams.context
+        self.context = context
+        #: Tokens that fall back to the chance after one word less, and the distinct words before them.
+        self.back = np.flatnonzero((self.count == 0) & (self.before > 0))
+        self.asked = np.unique(context[self.back])
+
+    def weight_requests(self, chunk: int, buckets: int) -> list[dict]:
+        own = self.grams.at[self.grams.first[self.owned]]
+        counts = self.counts[self.owned]
+        contexts, inverse = np.unique(self.context[own], return_inverse=True)
+        sums = summed(inverse, len(contexts), (counts - self.star(counts)) * STEPS, self.below.part[own])
+        return [*requests(self.kind, chunk, contexts, buckets, keys=_short(contexts, buckets), counts=sums),
+                *({**r, "more": b"?"} for r in requests(self.kind, chunk, self.asked, buckets, keys=_short(self.asked, buckets),
+                                                        counts=np.zeros(len(self.asked), SUMS)))]
+
+    def chances(self, found: pa.Table, shorter: np.ndarray) -> np.ndarray:
+        """Each token's probability, from that after one word less."""
+        chance = np.where(self.count > 0, self.part / np.maximum(self.whole, 1), shorter)
+        sums = answers(found, self.kind, "counts", SUMS)[np.searchsorted(self.asked, self.context[self.back])]
+        chance[self.back] *= backoff_weight(sums, self.before[self.back], self.below.whole[self.back])
+        return chance
+
+
+def _levels(chunk: Chunk, found: pa.Table) -> list[Level]:
+    levels = [Level(chunk, found, 1, None)]
+    for length in range(2, len(chunk.grams) + 1):
+        levels.append(Level(chunk, found, length, levels[-1]))
+    return levels
 
 
 def _stepped(values):
@@ -87,10 +144,10 @@ def _stepped(values):
 
 
 def discounted(times: np.ndarray):
-    """The discounted count of a pair seen r times, from how many pairs were seen 1, 2, ... times.
+    """The discounted count of a run seen r times, from how many of its length were seen 1, 2, ... times.
 
-    Counts above ``RELIABLE`` lose as much as that one does, so that every word
-    leaves some mass to pairs not seen.  Where too few pairs were seen for
+    Counts above ``RELIABLE`` lose as much as that one does, so that some
+    mass is always left to runs not seen.  Where too few were seen for
     Good-Turing's estimate, all counts lose the same share of one.
     """
     r = np.arange(1, RELIABLE + 1)
@@ -111,28 +168,23 @@ def summed(group: np.ndarray, groups: int, left: np.ndarray, seen: np.ndarray) -
     return out
 
 
-def backoff_weight(sums: np.ndarray, count: np.ndarray, whole: float) -> np.ndarray:
-    """The share of a word's ``count`` that the discounts left, over the share of ``whole`` that words not seen after it have alone."""
+def backoff_weight(sums: np.ndarray, count: np.ndarray, whole: np.ndarray | float) -> np.ndarray:
+    """The share of the ``count`` that the discounts left, over the share of ``whole`` that words not seen there have after one word less."""
     return sums["left"] / (STEPS * count.astype(float)) * (whole / (whole - sums["seen"]))
 
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Each chunk's keys with their counts over all chunks, and the bucket's totals."""
     kind = rows.column("kind")[0].as_py()
-    if kind == "word":
-        keys, edges = joined(rows, "keys", "<u8")
-    else:
-        keys, edges = joined(rows, "keys", "<u4")
-        keys = keys.astype(np.uint64) << np.uint64(8) | joined(rows, "more", "u1")[0]
+    keys, edges = joined(rows, "keys", "<u8")
     counts, _ = joined(rows, "counts", "<u4")
     distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
     total = np.bincount(inverse, counts, len(distinct)).astype("<u4")
     told, owned = total[inverse], np.zeros(len(keys), "u1")
-    if kind == "word":
-        totals = [float(total.sum()), float((total > 0).sum())]
-    else:
-        totals = np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2].astype(float).tolist()
-        owned[first[total > 0]] = 1
+    owned[first[total > 0]] = 1
+    # How many were seen 1, 2, ... times; then the sum of all counts, and how many were seen at all.
+    times = np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2]
+    totals = [*times.astype(float).tolist(), float(total.sum()), float((total > 0).sum())]
     return pa.Table.from_pylist(
         [{"kind": kind, "bucket": b, "chunk": c, "counts": packed(told[lo:hi]), "more": packed(owned[lo:hi]), "totals": totals}
          for c, b, lo, hi in zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), edges.tolist(), edges[1:].tolist())],
@@ -140,71 +192,59 @@ def _counted(rows: pa.Table) -> pa.Table:
 
 
 def _weighed(rows: pa.Table) -> pa.Table:
-    """For each chunk's words, the sums over all pairs that they start."""
+    """For each run that chunks ask for, the sums over all words seen after it."""
     keys, edges = joined(rows, "keys", "<u8")
     sums, _ = joined(rows, "counts", SUMS)
     distinct, inverse = np.unique(keys, return_inverse=True)
     total = summed(inverse, len(distinct), sums["left"], sums["seen"])[inverse]
     asks = [m == b"?" for m in rows.column("more").to_pylist()]
     return pa.Table.from_pylist(
-        [{"kind": "weight", "bucket": b, "chunk": c, "counts": packed(total[lo:hi])}
+        [{"kind": rows.column("kind")[0].as_py(), "bucket": b, "chunk": c, "counts": packed(total[lo:hi])}
          for c, b, lo, hi, ask in zip(rows.column("chunk").to_pylist(), rows.column("bucket").to_pylist(), edges.tolist(),
                                       edges[1:].tolist(), asks) if ask], _MESSAGE)
 
 
-def _backing_off(chunk: Chunk, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that fall back to their own probability, and the distinct words before them."""
-    at = np.flatnonzero((model.together == 0) & (model.count_before > 0))
-    return at, np.unique(chunk.before[at])
-
-
-def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
+def katz_scores(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
     """Per document the log10 probability of its text (``score``), learnt from those where ``training`` is true.
 
+    A word's probability depends on the ``order`` - 1 words before it.
     Also ``n_tokens`` (with the end), ``n_known`` (tokens that training has),
     ``train_tokens`` and ``base_score``, the log10 probability by words alone.  A null
     text is empty: its end token is scored.  A null ``training`` is false.
     Repeated rows count, and are scored, each.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     docs, chunks = chunked(docs.select("doc_id", "text", training.alias("training")), "doc_id", "text", "training")
     schema = T.StructType([docs.schema["doc_id"], *fields_of(
         "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")])
     made = to_arrow_schema(schema)
 
     def ask_counts(table):
-        return pa.Table.from_pylist(Chunk(table).count_requests(table.column("chunk")[0].as_py(), chunks), _MESSAGE)
+        return pa.Table.from_pylist(Chunk(table, order).count_requests(table.column("chunk")[0].as_py(), chunks), _MESSAGE)
 
     def ask_weights(table, found):
         if not table.num_rows:
             return _MESSAGE.empty_table()
-        chunk, number = Chunk(table), table.column("chunk")[0].as_py()
-        model = Model(chunk, found)
-        own = chunk.first[model.owned]
-        words, inverse = np.unique(chunk.before[own], return_inverse=True)
-        counts = model.pairs[model.owned]
-        sums = summed(inverse, len(words), (counts - model.star(counts)) * STEPS, model.count[own] + 1.0)
-        _, asked = _backing_off(chunk, model)
-        rows = [*requests("weight", number, words, chunks, keys=within_bucket(words, chunks), counts=sums),
-                *({**r, "more": b"?"} for r in requests("weight", number, asked, chunks, keys=within_bucket(asked, chunks), counts=np.zeros(len(asked), SUMS)))]
-        return pa.Table.from_pylist(rows, _MESSAGE)
+        number = table.column("chunk")[0].as_py()
+        levels = _levels(Chunk(table, order), found)
+        return pa.Table.from_pylist([r for level in levels[1:] for r in level.weight_requests(number, chunks)], _MESSAGE)
 
     def score(table, found):
         if not table.num_rows:
             return made.empty_table()
-        chunk = Chunk(table)
-        model = Model(chunk, found)
-        chance = np.where(model.together > 0, model.star(model.together) / np.maximum(model.count_before, 1), model.alone)
-        at, asked = _backing_off(chunk, model)
-        sums = answers(found, "weight", "counts", SUMS)[np.searchsorted(asked, chunk.before[at])]
-        chance[at] *= backoff_weight(sums, model.count_before[at], model.whole)
-        starts = np.r_[0, chunk.ends[:-1]]
-        add = lambda values: np.add.reduceat(values, starts)
+        chunk = Chunk(table, order)
+        words, *longer = _levels(chunk, found)
+        chance = words.chance
+        for level in longer:
+            chance = level.chances(found, chance)
+        add = lambda values: np.add.reduceat(values, chunk.starts)
         n = len(chunk.ends)
         return pa.Table.from_arrays(
-            [table.column("doc_id"), pa.array(np.diff(np.r_[0, chunk.ends])), pa.array(add((model.count > 0).astype(np.int64))),
-             pa.array(np.full(n, int(model.n))), pa.array(add(np.log10(model.alone))), pa.array(add(np.log10(chance)))], schema=made)
+            [table.column("doc_id"), pa.array(np.diff(np.r_[0, chunk.ends])), pa.array(add((words.count > 0).astype(np.int64))),
+             pa.array(np.full(n, int(words.n))), pa.array(add(np.log10(words.chance))), pa.array(add(np.log10(chance)))], schema=made)
 
     texts = docs.groupBy("chunk")
     counts = texts.applyInArrow(ask_counts, MESSAGE).groupBy("kind", "bucket").applyInArrow(_counted, MESSAGE)
-    weights = texts.cogroup(counts.groupBy("chunk")).applyInArrow(ask_weights, MESSAGE).groupBy("bucket").applyInArrow(_weighed, MESSAGE)
+    weights = texts.cogroup(counts.groupBy("chunk")).applyInArrow(ask_weights, MESSAGE).groupBy("kind", "bucket").applyInArrow(_weighed, MESSAGE)
     return texts.cogroup(counts.unionByName(weights).groupBy("chunk")).applyInArrow(score, schema)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,28 +98,39 @@ def test_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
     assert read() == whole
 
 
-def test_katz_scores(spark, chunk_bytes):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_katz_scores(spark, chunk_bytes, order):
     rows = [(i, t) for i, (_, t, _) in enumerate(made_rows())]
     start, end = "<", ">"
-    texts = {i: [start, *(w.lower() for w in (t or "").split()), end] for i, t in rows}
+    texts = {i: (start, *(w.lower() for w in (t or "").split()), end) for i, t in rows}
     known = [t for i, t in texts.items() if i % 4]
-    counts = Counter(w for t in known for w in t[1:])
-    pairs = Counter(p for t in known for p in zip(t, t[1:]))
-    n, before = sum(counts.values()), counts + Counter({start: len(known)})
-    star = discounted(np.array([sum(c == r for c in pairs.values()) for r in range(1, 7)], float))
-    alone = lambda w: (counts[w] + 1) / (n + len(counts) + 1)
-
-    def chance(w, v):
-        if pairs[v, w] or not before[v]:
-            return float(star(np.array(pairs[v, w]))) / before[v] if before[v] else alone(w)
-        seen = [x for x in counts if pairs[v, x]]
-        return (1 - sum(float(star(np.array(pairs[v, x]))) for x in seen) / before[v]) / (1 - sum(map(alone, seen))) * alone(w)
-
-    assert all(sum(chance(w, v) for w in [*counts, "unknown"]) == pytest.approx(1) for v in (start, "w1", "the", "unknown"))
-    got = {r.doc_id: r for r in katz_scores(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") % 4 != 0).collect()}
-    for i, (_, *words) in texts.items():
-        assert got[i].base_score == pytest.approx(sum(math.log10(alone(w)) for w in words))
-        assert got[i].score == pytest.approx(sum(math.log10(chance(w, v)) for v, w in zip(texts[i], words)), rel=1e-4)
+    runs = {k: Counter(t[i:i + k] for t in known for i in range(len(t) - k + 1)) for k in range(1, order + 1)}
+    counts = Counter({w: c for (w,), c in runs[1].items() if w != start})
+    n = sum(counts.values())
+    star = {k: discounted(np.array([sum(c == r for c in runs[k].values()) for r in range(1, 7)], float)) for k in range(2, order + 1)}
+
+    @cache
+    def chance(w, before):
+        if not before:
+            return (counts[w] + 1) / (n + len(counts) + 1)
+        k, whole = len(before) + 1, runs[len(before)][before]
+        kept = lambda x: float(star[k](np.array(runs[k][*before, x]))) / whole
+        if not whole:
+            return chance(w, before[1:])
+        if runs[k][*before, w]:
+            return kept(w)
+        seen = [x for x in counts if runs[k][*before, x]]
+        return (1 - sum(map(kept, seen))) / (1 - sum(chance(x, before[1:]) for x in seen)) * chance(w, before[1:])
+
+    for before in ((start,), ("w1",), ("the",), ("unknown",), known[0][:order - 1], known[1][1:order]):
+        assert sum(chance(w, before) for w in [*counts, "unknown"]) == pytest.approx(1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r for r in katz_scores(docs, F.col("doc_id") % 4 != 0, order).collect()}
+    for i, text in texts.items():
+        words = text[1:]
+        assert got[i].base_score == pytest.approx(sum(math.log10(chance(w, ())) for w in words))
+        want = sum(math.log10(chance(w, text[max(0, at - order + 1):at])) for at, w in enumerate(text) if at)
+        assert got[i].score == pytest.approx(want, rel=1e-6)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
 
 
