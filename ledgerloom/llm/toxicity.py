@@ -3,7 +3,7 @@
 Two words are alike in so far as they share letters in the same order, gaps
 allowed: every four letters of one that occur in the other count, less for
 each letter in between.  So "id-iot", "idxiot" and "i d i o t" stay close to
-"idiot".  The machine compares words with a few landmarks only (Nystroem's
+"idiot".  A word of fewer than four letters is like itself only.  The machine compares words with a few landmarks only (Nystroem's
 method), and a linear function of those comparisons is again one weight for
 each four letters, so scoring a word costs a few table look-ups.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -32,6 +33,9 @@ STRETCH, OVERLAP = 20, 10
 #: Widest span of four letters, and what each letter in between leaves of their weight.
 SPAN, GAP = 7, 0.7
 CODES = 28
+#: Letters of other scripts share this many further codes; fours with them share places in the table of weights.
+OTHERS = 64
+PLACES = (CODES - 1 + OTHERS) * (CODES ** 3 + CODES ** 2 + CODES + 1)
 #: Figures and signs written for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a", "!": "i"}
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -39,17 +43,23 @@ SPACED_OUT = re.compile(r"(?<!\w)\w(?:[\W_]{1,2}\w){3,}(?!\w)")
 
 
 def _code(point: int) -> int:
-    letter = unicodedata.normalize("NFD", LOOKALIKES.get(chr(point), chr(point)).lower())[0]
-    if "a" <= letter <= "z":
-        return ord(letter) - 96
-    return 27 if letter.isalpha() else 0
+    parts = unicodedata.normalize("NFD", LOOKALIKES.get(chr(point), chr(point)).lower())
+    if "a" <= parts[0] <= "z":
+        return ord(parts[0]) - 96
+    if not parts[0].isalpha():
+        return 0
+    number = 0
+    for part in parts:  # a Korean syllable has several letters
+        if not unicodedata.combining(part):
+            number = number * 31 + ord(part)
+    return CODES - 1 + number % OTHERS
 
 
 _LATIN = np.array([_code(p) for p in range(0x250)], np.uint8)
 
 
 def codes(text: str) -> np.ndarray:
-    """The characters as numbers from 1 to 27, 0 for what is no letter; accents and case don't count."""
+    """The characters as numbers, from 1 to 26 for a to z and higher ones for other letters, 0 for what is no letter; accents and case don't count."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
     found = _LATIN[np.minimum(points, 0x24F)]
     far = points >= 0x250
@@ -59,12 +69,15 @@ def codes(text: str) -> np.ndarray:
     return found
 
 
-def long_enough(word: str) -> bool:
-    return np.count_nonzero(codes(word)) > 3
+def has_letters(word: str) -> bool:
+    return bool(codes(word).any())
 
 
 def stretches(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters (a column for each stretch), each stretch's length, and the word that it is of; the words' first ones come first."""
+    """Letters (a column for each stretch), each stretch's length, and the word that it is of; the words' first ones come first.
+
+    Words of one to three letters are filled up to four with 0.
+    """
     letters = codes("".join(words))
     owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int, len(words)))[letters > 0]
     letters = letters[letters > 0]
@@ -78,7 +91,7 @@ def stretches(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.arange(STRETCH)[:, None] < lengths
     table = np.zeros((STRETCH, len(of)), np.int32)
     table[inside] = letters[places[inside]]
-    return table, lengths, of
+    return table, np.where(lengths > 0, np.maximum(lengths, 4), 0), of
 
 
 def spans(size: int) -> list[tuple[int, int, int, int, float]]:
@@ -109,7 +122,7 @@ def weigh(letters: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.nda
 def profile(word: str) -> np.ndarray:
     """The word's own weights by four letters; of a long word, those of its first stretch."""
     letters, sizes, _ = stretches([word])
-    out = np.zeros(CODES ** 4, np.float32)
+    out = np.zeros(PLACES, np.float32)
     for i, j, k, m, w in _SPANS:
         if m < sizes[0]:
             out[letters[[i, j, k, m], 0] @ [CODES ** 3, CODES ** 2, CODES, 1]] += w / _NORM[sizes[0]]
@@ -225,10 +238,10 @@ def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_
     part = lambda x, expected: F.when(x > 0, x * F.log(x / (F.col("n") * expected))).otherwise(0.0)
     lift = 2 * (part(F.col("bad"), F.lit(share)) + part(good, F.lit(1 - share)))
     suspects = counts.where((F.col("bad") > 0.8 * F.col("n")) & (lift > 25)).orderBy(F.desc("bad"), "word").limit(most_words)
-    toxic = [r.word for r in suspects.collect() if long_enough(r.word)]
+    toxic = [r.word for r in suspects.collect() if has_letters(r.word)]
     if not toxic:
         return None
-    first = Model(np.maximum.reduce([profile(w) for w in spread(toxic, landmarks)]), 0.0, 0.0, 1.0)
+    first = Model(reduce(np.maximum, map(profile, spread(toxic, landmarks))), 0.0, 0.0, 1.0)
     sent = sample.sparkSession.sparkContext.broadcast(first)
 
     def resemble(batches):
@@ -239,7 +252,7 @@ def fit(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 20_
     clean = counts.where(F.col("bad") <= F.col("n") * F.greatest(F.lit(0.5), F.lit(share))).select("word")
     nearest = clean.mapInArrow(resemble, "word string, near double").orderBy(F.desc("near"), "word").limit(most_words // 2).collect()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(most_words // 2).collect()
-    clean_words = list(dict.fromkeys(r.word for pair in zip(others, nearest) for r in pair if long_enough(r.word))) or ["the"]
+    clean_words = list(dict.fromkeys(r.word for pair in zip(others, nearest) for r in pair if has_letters(r.word))) or ["the"]
     weights, bias = train_machine(toxic, clean_words, landmarks)
     return calibrate(sample, Model(weights, bias, 0.0, 1.0))
 

@@ -40,6 +40,18 @@ def test_toxicity_tolerates_gaps(spark):
     assert toxicity.toxicity(spark.createDataFrame(tests, "doc_id bigint, text string"), None).where("score <> 0").count() == 0
 
 
+@pytest.mark.parametrize("insult, letters", [("дурак", "абвгдежзиклмнопрстуф"), ("바보멍청이", "가나다라마바사아자차카타파하강산물꽃"), ("git", "abcdefgilmnoprstu")])
+def test_toxicity_of_other_scripts_and_short_words(spark, insult, letters):
+    # Made-up sentences: random words as long as the insult that stands in every fifth.
+    pick = random.Random(4)
+    words = ["".join(pick.choices(letters, k=len(insult))) for _ in range(40)]
+    line = lambda: " ".join(pick.choices(words, k=6))
+    rows = [(i, f"{line()} {insult if i % 5 == 0 else ''} {line()}. {line()}.", int(i % 5 == 0)) for i in range(500)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    tests = spark.createDataFrame([(1, f"{line()} {insult}"), (2, line()), (3, " ".join(words))], "doc_id bigint, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.toxicity(tests, model).collect()} == {1: 1, 2: 0, 3: 0}
+
+
 def test_chat_roles_are_recovered(spark):
     # Made-up chats with two ways to mark speakers; the last has a turn that runs over several lines.
     turns = lambda a, b: [("user", f"{a}hello?"), ("assistant", f"{b}good day\nand more"), ("user", f"{a}thanks"), ("assistant", f"{b}bye")]
