@@ -6,8 +6,8 @@ dynamic program over the pool's lengths -- one bit for each reachable fill --
 finds the multiset that comes closest to the capacity, and steps back through
 its stages to count how many pieces of each length it takes.  A few positions
 that may stay free are filled by cutting one waiting piece.  The last pieces of
-a task, too few to choose from, are cut so that they fill windows whose lengths
-are powers of two, which need no padding.
+a task, too few for a whole window, are cut so that they fill windows whose
+lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -94,12 +94,11 @@ class Packer:
         return placed
 
     def finish(self) -> list[tuple]:
-        """The rest in order, cut at window ends: full windows, then one for each binary digit of what remains."""
+        """Full windows as long as the rest can fill one; then what remains in order, cut into a window for each binary digit of its length."""
+        full, tail = divmod(sum(n * len(p) for n, p in self.pool.items()), self.capacity)
+        placed = [p for _ in range(full) for p in self._window()]
         rest = [p for n in sorted(self.pool, reverse=True) for p in self.pool[n]]
-        total = sum(len(p[2]) for p in rest)
-        tail = total % self.capacity
-        rooms = [self.capacity] * (total // self.capacity) + [1 << b for b in reversed(range(tail.bit_length())) if tail >> b & 1]
-        placed, windows = [], iter(rooms)
+        windows = iter([1 << b for b in reversed(range(tail.bit_length())) if tail >> b & 1])
         room = offset = sequence = 0
         for key, start, ids, whole in rest:
             while len(ids):

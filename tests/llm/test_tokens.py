@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.packing import pack
+from ledgerloom.llm.packing import Packer, pack
 from ledgerloom.llm.token_counts import PrefixCounts, prefix_tables, token_counts
 
 PARTS = [" ", "  ", "\n", "\t", "a", "th", "e", "'s", "'re", "'", "'l", "é", "ß", "漢", "字", "😀", "1", "23", ".", "...", " \n ",
@@ -60,3 +60,14 @@ def test_packing_keeps_every_id_once(spark, path):
             assert offset == end
             end += length
         assert end <= 256 and end & (end - 1) == 0  # no window needs padding
+
+
+def test_few_documents_are_packed_whole():
+    packer = Packer(16)
+    for length in (12, 11, 10, 9, 7, 6, 5, 4, 3):
+        assert not packer.place((length, 0, np.zeros(length, "<u4"), length), length)
+    placed, fills = packer.finish(), {}
+    for (key, start, ids, whole), sequence, _ in placed:
+        fills[sequence] = fills.get(sequence, 0) + len(ids)
+    assert sorted(fills.values()) == [1, 2, 16, 16, 16, 16]
+    assert sum(len(ids) < whole for (_, _, ids, whole), _, _ in placed) == 2  # one document, in the two last windows
