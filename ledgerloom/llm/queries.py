@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import language_id, toxicity
 from ledgerloom.llm.decontaminate import benchmark_hits
+from ledgerloom.llm.filter_audit import copies_of_earlier, filter_audit
 from ledgerloom.llm.katz import katz_scores
 from ledgerloom.llm.packing import pack
 from ledgerloom.llm.repeated_passages import without_repeats
@@ -89,3 +90,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.encode(items, "UTF-8"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common quality filters remove in each language, in every order that they can run in."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    capitals = F.char_length("text") - F.char_length(F.regexp_replace("text", "[A-Z]", ""))
+    measured = read(spark, folder, "documents").select("doc_id", "lang", text.alias("text")).select(
+        "doc_id", "lang", "text", F.size(words).alias("n_words"), F.size(F.array_distinct(words)).alias("n_distinct"),
+        (100 * capitals > 3 * F.char_length("text")).alias("shouting"), F.col("text").rlike("[#$%&*|]").alias("marked"))
+    docs = copies_of_earlier(measured, ["doc_id", "lang", "n_words", "n_distinct", "shouting", "marked"], "copied")
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+                "C": F.col("shouting"), "D": F.col("marked"), "E": F.col("copied")}
+    return filter_audit(docs.join(labels, "doc_id", "left"), failures, F.coalesce("lang", F.lit("")),
+                        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
