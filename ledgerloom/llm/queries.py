@@ -12,6 +12,7 @@ from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.filter_audit import copies_of_earlier, filter_audit
 from ledgerloom.llm.katz import katz_scores
 from ledgerloom.llm.packing import pack
+from ledgerloom.llm.repeated_bytes import without_repeated_bytes
 from ledgerloom.llm.repeated_passages import without_repeats
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.token_counts import token_counts
@@ -107,3 +108,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
                 "C": F.col("shouting"), "D": F.col("marked"), "E": F.col("copied")}
     return filter_audit(docs.join(labels, "doc_id", "left"), failures, F.coalesce("lang", F.lit("")),
                         {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without strings of 400 or more bytes that occur twice in the corpus."""
+    found = without_repeated_bytes(read(spark, folder, "documents"), width=400)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
