@@ -2,7 +2,8 @@
 
 Equal strings of ``width`` bytes hold the same short grams, so also the same least
 gram by hash.  Each place of a text is dealt to a shard by that gram; places next
-to each other mostly share it and travel as one piece of text.  A shard's pieces go
+to each other mostly share it and travel as one piece of text.  Where a piece lies
+is known first; its bytes are only sent if its gram is found twice.  A shard's pieces go
 through one suffix sort, where repeated strings are neighbours with a common prefix
 of ``width`` bytes or more (``suffix_sorting``).
 
@@ -14,6 +15,8 @@ share doesn't bring all their surroundings to one shard.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,78 +106,97 @@ def _loops(piece: bytes, width: int) -> bool:
     return places > 1 and (places > width or piece.find(piece[places - 1:width], places) >= 0)
 
 
-def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
-    """``owner`` (a document's id and text hash) and the byte ranges (``start``, ``stop``) of repeated strings in it; they may overlap."""
+def placed_pieces(docs: DataFrame, width: int) -> DataFrame:
+    """``owner``, ``first`` and ``last`` place and ``shard`` of every piece whose gram is found twice; the text isn't sent."""
     common = common_grams(docs)
-    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("owner"), "text")
-    schema = T.StructType([T.StructField("owner", docs.schema["owner"].dataType), *fields_of("start bigint, stop bigint, shard bigint, piece binary")])
-    made, spans = to_arrow_schema(schema), T.StructType(schema[:3])
-    told = to_arrow_schema(spans)
+    schema = T.StructType([docs.schema["owner"], *fields_of("first bigint, last bigint, shard bigint, times int")])
+
+    def place(batches):
+        for part in slices(batches):
+            texts = _bytes_of(part.column(1).to_pylist())
+            text, first, end, shard = pieces(texts, width, common)
+            times = [1 + _loops(texts[t][lo:hi + width - 1], width) for t, lo, hi in zip(text.tolist(), first.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *map(pa.array, (first, end, shard)), pa.array(times, pa.int32())],
+                                             names=schema.names)
 
-    def deal(batches):
-        """Pieces with their places; owners of those met twice are told at once, as ranges without a piece."""
+    placed = docs.select("owner", "text").mapInArrow(place, schema).checkpoint()
+    twice = placed.groupBy("shard").agg(F.sum("times").alias("times")).where("times > 1").select("shard")
+    return placed.drop("times").join(twice, "shard")
+
+
+def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
+    """``owner`` and the byte ranges (``start``, ``stop``) of repeated strings in it; they may overlap.
+
+    ``docs`` has ``row``, ``owner`` (an id and a hash of the text, so rows that share
+    both are alike) and ``text``.
+    """
+    places = placed_pieces(docs, width).groupBy(F.col("owner").alias("_owner")).agg(F.collect_set(F.struct("first", "last", "shard")).alias("pieces"))
+    owner = T.StructField("owner", docs.schema["owner"].dataType)
+    sent = T.StructType([owner, *fields_of("start bigint, stop bigint, shard bigint, piece binary")])
+    spans = T.StructType(sent[:3])
+    batch_of = lambda rows, schema: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), to_arrow_schema(schema))], names=schema.names)
+
+    def send(batches):
+        """Pieces with their places.  Owners of those met twice are told at once, as ranges without a piece."""
         folded, held = {}, 0
 
         def rows():
-            out = []
             for (shard, piece), owners in folded.items():
                 if len(owners) > 1:
-                    out += [(owner, at, at + len(piece), at, None) for owner, at in owners]
+                    yield from ((owner, at, at + len(piece), at, None) for owner, at in owners)
                 owner, at = owners[0] if len(owners) == 1 else (None, None)
-                out.append((owner, at, None, shard, piece))
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), made)], schema=made)
+                yield owner, at, None, shard, piece
 
         for part in slices(batches):
-            owners, texts = part.column(0).to_pylist(), _bytes_of(part.column(1).to_pylist())
-            for text, first, end, shard in zip(*(c.tolist() for c in pieces(texts, width, common))):
-                piece = texts[text][first:end + width - 1]
-                folded.setdefault((shard, piece), []).append((owners[text], first))
-                held += len(piece)
+            for owner, text, found in zip(*(part.column(c).to_pylist() for c in ("owner", "text", "pieces"))):
+                data = text.encode()
+                for p in found:
+                    piece = data[p["first"]:p["last"] + width - 1]
+                    folded.setdefault((p["shard"], piece), []).append((owner, p["first"]))
+                    held += len(piece)
             if held > FOLDED_BYTES:
-                yield rows()
+                yield batch_of(rows(), sent)
                 folded, held = {}, 0
         if folded:
-            yield rows()
+            yield batch_of(rows(), sent)
+
+    def told(waiting):
+        """Ranges of repeated strings in whole shards, given as {(shard, piece): [(owner, place)]}."""
+        several = Counter(shard for shard, _ in waiting)
+        sorted_ = [key for key in waiting if several[key[0]] > 1 or _loops(key[1], width)]
+        for key, repeated in zip(sorted_, repeated_starts([piece for _, piece in sorted_], width)):
+            if len(waiting[key]) == 1 and waiting[key][0][0] is not None:
+                owner, at = waiting[key][0]
+                for lo, hi in np.flatnonzero(np.diff(np.r_[False, repeated, False])).reshape(-1, 2).tolist():
+                    yield owner, at + lo, at + hi - 1 + width
+        for (_, piece), owners in waiting.items():
+            if len(owners) > 1:
+                yield from ((owner, at, at + len(piece)) for owner, at in owners if owner is not None)
 
     def find(batches):
-        """Ranges of repeated strings, from pieces in the order of their shards."""
+        """The same from pieces in the order of their shards."""
         waiting, held, last, out = {}, 0, None, []
-
-        def finish():
-            shards, found = {}, []
-            for key in waiting:
-                shards.setdefault(key[0], []).append(key)
-            sorted_ = [key for keys in shards.values() for key in keys if len(keys) > 1 or _loops(key[1], width)]
-            for key, repeated in zip(sorted_, repeated_starts([piece for _, piece in sorted_], width)):
-                edges = np.flatnonzero(np.diff(np.r_[False, repeated, False])).reshape(-1, 2).tolist()
-                if len(waiting[key]) == 1 and waiting[key][0][0] is not None:
-                    owner, at = waiting[key][0]
-                    found += [(owner, at + lo, at + hi - 1 + width) for lo, hi in edges]
-            for (_, piece), owners in waiting.items():
-                if len(owners) > 1:
-                    found += [(owner, at, at + len(piece)) for owner, at in owners if owner is not None]
-            return found
-
         for part in slices(batches):
             for owner, start, stop, shard, piece in zip(*(c.to_pylist() for c in part.columns)):
                 if piece is None:
                     out.append((owner, start, stop))
                     continue
                 if shard != last and held > SORTED_BYTES:
-                    out += finish()
+                    out += told(waiting)
                     waiting, held = {}, 0
                 last = shard
                 if (shard, piece) not in waiting:
                     held += len(piece)
                 waiting.setdefault((shard, piece), []).append((owner, start))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), told)], schema=told)
+                yield batch_of(out, spans)
                 out = []
-        out += finish()
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), told)], schema=told)
+        if out := [*told(waiting)]:
+            yield batch_of(out, spans)
 
-    return docs.mapInArrow(deal, schema).repartition("shard").sortWithinPartitions("shard").mapInArrow(find, spans)
+    # All columns go along, so that this shuffle of the texts serves the caller's next join too.
+    return (docs.join(places, F.col("owner") == F.col("_owner")).mapInArrow(send, sent)
+            .repartition("shard").sortWithinPartitions("shard").mapInArrow(find, spans))
 
 
 def _cut(row: dict) -> tuple:
@@ -201,10 +223,8 @@ def without_repeated_bytes(docs: DataFrame, width: int = 400, keep: tuple[str, .
     are copies of each other, so all that is long enough in them goes.  ``width``
     is at least 64.  ``keep`` lists the columns to pass on.
     """
-    owner = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    spans = (repeated_spans(docs.select("doc_id", "text"), width).groupBy("owner")
-             .agg(F.collect_set(F.struct("start", "stop")).alias("spans")).withColumnRenamed("owner", "_owner"))
-    rows = docs.select(F.struct(*keep).alias("row"), owner.alias("owner"), "text")
+    rows = docs.select(F.struct(*keep).alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text")).alias("owner"), "text")
+    spans = repeated_spans(rows, width).groupBy(F.col("owner").alias("_owner")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     joined = rows.join(spans, F.col("owner") == F.col("_owner"), "left").select("row", F.struct("text", "spans").alias("text"))
     return map_texts(joined, lambda: _cut, "n_bytes bigint, n_removed bigint, removed array<array<bigint>>, kept binary",
                      ("row",)).select("row.*", "n_bytes", "n_removed", "removed", "kept")

@@ -61,26 +61,31 @@ class ByteQueue:
         return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _words(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as one number that sorts like them."""
-    return np.lib.stride_tricks.sliding_window_view(text, 8)[at].view(">u8").ravel().astype(np.uint64)
+def _words(text: np.ndarray) -> np.ndarray:
+    """For each place, the eight bytes from there on as one number that sorts like them; a view, which takes no memory."""
+    return np.ndarray((len(text) - 7,), ">u8", text, 0, (1,))
 
 
 def _agreed(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     """Common prefixes of pairs of suffixes, up to ``most`` bytes."""
-    found, left = np.full(len(a), most, np.int32), np.arange(len(a))
+    words, found, left = _words(text), np.full(len(a), most, np.int32), np.arange(len(a))
     for at in range(0, most, 8):
-        differ = _words(text, a[left] + at) ^ _words(text, b[left] + at)
+        differ = words[a + at] ^ words[b + at]
         done = differ != 0
-        same = sum((differ[done] < np.uint64(1 << bits)).astype(np.int32) for bits in range(8, 64, 8))
-        found[left[done]] = np.minimum(at + same, most)
-        left = left[~done]
+        if done.any():
+            # Without the bit below the highest, the conversion can't round up to the next power of two.
+            high = differ[done] & ~(differ[done] >> np.uint64(1))
+            found[left[done]] = np.minimum(at + (64 - np.frexp(high.astype(np.float64))[1]) // 8, most)
+            a, b, left = a[~done], b[~done], left[~done]
     return found
 
 
 def _refined(rank: np.ndarray, tied: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Ranks groups of equals anew by a further key and returns what is still tied; a rank is its group's first place."""
-    order = np.lexsort((key, rank[tied]))
+    if key.dtype == np.uint64:
+        order = np.lexsort((key, rank[tied])) if rank[tied].any() else np.argsort(key)
+    else:  # two ranks fit one number
+        order = np.argsort(rank[tied] << 32 | key)
     tied, key = tied[order], key[order]
     group, at = rank[tied], np.arange(len(tied))
     begins = np.r_[True, group[1:] != group[:-1]][:len(tied)]
@@ -93,11 +98,11 @@ def _sample_order(text: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarra
     """The sampled suffixes in order, as far as their first ``depth`` bytes tell."""
     size = np.diff(sample, append=sample[-1]) + 1
     rank, tied, at = np.zeros(len(sample), np.int64), np.arange(len(sample)), 0
-    settled = [np.zeros(0, np.int64)]
+    words, settled = _words(text), [np.zeros(0, np.int64)]
     while len(tied):
         # A part that ends here is above one that goes on: its last byte begins a small suffix, the other's a large one.
         rest = np.clip(size[tied] - 8 * at, 0, 8)
-        key = _words(text, np.minimum(sample[tied] + 8 * at, len(text) - 8))
+        key = words[np.minimum(sample[tied] + 8 * at, len(words) - 1)].astype(np.uint64)
         key = np.where(rest == 8, key, key | np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.minimum(rest, 7) * 8).astype(np.uint64))
         tied = _refined(rank, tied, key)
         at += 1
