@@ -11,9 +11,10 @@ from pyspark.sql import Column, functions as F, types as T
 AMOUNT = T.DecimalType(18, 2)
 
 # An export amount, once commas and surrounding spaces are gone: optional sign,
-# 1-16 integer digits, optional fraction.  Anything else (a stray quote, a
-# trailing minus, parentheses) is unreadable and the line is rejected.
-AMOUNT_TEXT_PATTERN = r"^[+-]?[0-9]{1,16}(\.[0-9]+)?\z"
+# then digits with at most one point, wherever it stands, and at most 16 digits
+# before it.  Anything else (a stray quote, a trailing minus, parentheses, a
+# lone point) is unreadable and the line is rejected.
+AMOUNT_TEXT_PATTERN = r"^[+-]?([0-9]{1,16}(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def clean_amount_text(c: Column) -> Column:

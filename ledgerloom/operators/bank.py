@@ -25,6 +25,7 @@ from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import normalize_dates, normalize_reference, signed_net
 from ledgerloom.operators.joins import sized
 from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, has_hot_groups, ranked_groups
+from ledgerloom.operators.matching import matched_by_date
 from ledgerloom.sources.store import work_root
 from ledgerloom.operators.reconcile import tolerance_literal
 from ledgerloom.schemas import AMOUNT
@@ -222,42 +223,16 @@ def bank_timing_differences(recon: DataFrame, max_lag_days: int = 3, hot_rows: i
     """Unpaired statement and ledger lines that differ only by booking date.
 
     Among STMT ONLY and GL ONLY rows with a reference, lines of the same bank
-    account, reference and amount pair by occurrence in date order (statement
-    lines by date and line id, ledger lines by date and document number).  A
-    pair whose dates lie 1 to ``max_lag_days`` days apart, either way, is a
-    timing difference rather than a break.  Numbering and pairing share one
-    partitioning on (account, reference, amount); very large groups are
-    numbered across tasks.
+    account, reference and amount pair one to one if their dates lie up to
+    ``max_lag_days`` days apart, either way.  Statement lines choose in the order
+    of date and line id, each the earliest ledger line still free.
     """
-    stmt = recon.filter((F.col("status") == "STMT ONLY") & F.col("reference").isNotNull()).select(
-        "bank_account", "reference", F.col("stmt_amount").cast(_D19).alias("amount"),
-        F.col("posting_date").alias("stmt_posting_date"), "stmt_line_id",
-        F.lit(None).cast("date").alias("gl_posting_date"), F.lit(None).cast("string").alias("gl_document_number"),
-        F.lit("S").alias("_side"))
-    gl = recon.filter((F.col("status") == "GL ONLY") & F.col("reference").isNotNull()).select(
-        "bank_account", "reference", F.col("gl_amount").alias("amount"),
-        F.lit(None).cast("date").alias("stmt_posting_date"), F.lit(None).cast("bigint").alias("stmt_line_id"),
-        F.col("posting_date").alias("gl_posting_date"), "gl_document_number", F.lit("G").alias("_side"))
     keys = ["bank_account", "reference", "amount"]
-    order = [F.col("stmt_posting_date"), F.col("stmt_line_id"), F.col("gl_posting_date"), F.col("gl_document_number")]
-    work_root(recon.sparkSession)
-    stacked = stmt.unionByName(gl).checkpoint(eager=True)
-
-    def collapse(d: DataFrame) -> DataFrame:
-        return (d.groupBy(*keys, "_occ")
-                .agg(F.max("stmt_posting_date").alias("stmt_posting_date"),
-                     F.max("stmt_line_id").alias("stmt_line_id"),
-                     F.max("gl_posting_date").alias("gl_posting_date"),
-                     F.max("gl_document_number").alias("gl_document_number")))
-
-    if has_hot_groups(stacked, keys, hot_rows):
-        cold, hot = ranked_groups(stacked, [*keys, "_side"], order, "_occ", hot_by=keys, hot_rows=hot_rows)
-        pairs = collapse(cold).unionByName(collapse(hot))
-    else:
-        pairs = collapse(stacked.repartition(*keys).withColumn(
-            "_occ", F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(*order))))
-    lag = F.datediff(F.col("stmt_posting_date"), F.col("gl_posting_date"))
-    return (pairs.select(*keys, "gl_posting_date", "stmt_posting_date", lag.alias("lag_days"), "stmt_line_id",
-                         "gl_document_number")
-            .filter(F.col("lag_days").isNotNull() & (F.abs(F.col("lag_days")) >= 1)
-                    & (F.abs(F.col("lag_days")) <= max_lag_days)))
+    stmt = recon.where("status = 'STMT ONLY'").select(
+        "bank_account", "reference", F.col("stmt_amount").cast(_D19).alias("amount"), "posting_date", "stmt_line_id")
+    gl = recon.where("status = 'GL ONLY'").select(
+        "bank_account", "reference", F.col("gl_amount").alias("amount"), "posting_date", "gl_document_number")
+    pairs = matched_by_date(stmt, gl, keys, "posting_date", -max_lag_days, max_lag_days, hot_rows=hot_rows)
+    return pairs.where("left IS NOT NULL AND right IS NOT NULL").select(
+        *keys, F.col("right.posting_date").alias("gl_posting_date"), F.col("left.posting_date").alias("stmt_posting_date"),
+        F.datediff("left.posting_date", "right.posting_date").alias("lag_days"), "left.stmt_line_id", "right.gl_document_number")

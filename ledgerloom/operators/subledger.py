@@ -1,10 +1,13 @@
-"""Subledger transactions: daily roll-up and the check of the SL export against it."""
+"""Subledger transactions: daily roll-up, the check of the SL export against it, and their match with ledger lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ledgerloom.functions import normalize_code
+from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
+from ledgerloom.functions import has_prefix, normalize_code
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS
+from ledgerloom.operators.matching import matched_by_date
 
 SL_KEY = ["transaction_posting_date", "transaction_type_code", "transaction_category", "transaction_reversal_flag"]
 
@@ -105,3 +108,33 @@ def subledger_cutoff_check(txns: DataFrame, raw_sl: DataFrame, cutoff_hours: int
                     F.lit("LATE ARRIVALS"))
               .otherwise(F.lit("DIFFERENT")))
     return agg.withColumn("status", status)
+
+
+def match_transactions(txns: DataFrame, silver_gl: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
+                       account_prefix: str = "21001", max_days_late: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Single deposit transactions against the ledger lines that should stand for them.
+
+    Both sides count only with codes in the deposits scope; ledger lines only on
+    customer-deposit accounts.  Equal code, side and amount pair one to one, first on
+    the same day, then with a line posted up to ``max_days_late`` days later.  Every
+    transaction and every line comes out exactly once.
+    """
+    keys = ["transaction_code", "side", "amount"]
+    code = normalize_code(F.concat("transaction_type_code", "transaction_reversal_flag"))
+    category = F.col("transaction_category")
+    left = distinct_transactions(txns).select(
+        code.alias("transaction_code"), F.when(category == "0", "D").when(category == "1", "C").alias("side"), "amount",
+        F.col("business_date").alias("day"), "txn_id")
+    debit = F.col("amount_dr").isNotNull()
+    right = silver_gl.where(F.col("account").startswith(account_prefix)).select(
+        normalize_code(F.col("transaction_code")).alias("transaction_code"),
+        F.when(debit, "D").when(F.col("amount_cr").isNotNull(), "C").alias("side"),
+        F.coalesce("amount_dr", "amount_cr").alias("amount"), F.col("posting_date").alias("day"), "document_number")
+    scoped = lambda df: df.where(has_prefix(F.col("transaction_code"), cfg.deposit_prefixes))
+    found = matched_by_date(scoped(left), scoped(right), keys, "day", 1, max_days_late, same_day=True, hot_rows=hot_rows)
+    days_late = F.datediff("right.day", "left.day")
+    status = (F.when(F.col("right").isNull(), "TXN ONLY").when(F.col("left").isNull(), "GL ONLY")
+              .when(days_late == 0, "MATCHED").otherwise("POSTED LATE"))
+    return found.select(*keys, "left.txn_id", F.col("left.day").alias("business_date"),
+                        F.col("right.document_number").alias("gl_document_number"), F.col("right.day").alias("gl_posting_date"),
+                        days_late.alias("days_late"), status.alias("status"))

@@ -25,7 +25,7 @@ silver_gl AS (
     'gl_journal_export' AS dwh_source_file
   FROM (
     SELECT *,
-      CASE WHEN regexp_full_match(trim(replace(amount_in_local_currency, ',', '')), '[+-]?[0-9]{1,16}(\.[0-9]+)?')
+      CASE WHEN regexp_full_match(trim(replace(amount_in_local_currency, ',', '')), '[+-]?([0-9]{1,16}(\.[0-9]*)?|\.[0-9]+)')
            THEN TRY_CAST(trim(replace(amount_in_local_currency, ',', '')) AS DECIMAL(18,2)) END AS amt,
       coalesce(regexp_matches(upper(transaction_code),
         '^(DPCASHDR|DPCASHCR|DPXFERDR|DPXFERCR|DPCHEQDR|DPCHEQCR|DPWIREDR|DPWIRECR|DPFEESDR|DPINTRCR|DPATMWDR|DPPOSTCR)'),

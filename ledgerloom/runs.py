@@ -395,6 +395,11 @@ def subledger_cutoff_check(spark: SparkSession, source_dir: str) -> DataFrame:
                                             raw_sl(spark, source_dir), 30)
 
 
+def deposit_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Single SL transactions paired with ledger lines: matched, posted late, or on one side only."""
+    return subledger.match_transactions(read_table(spark, source_dir, "sl_transactions"), silver_gl_of(spark, source_dir), CFG)
+
+
 # -- bank ---------------------------------------------------------------------------
 
 def _statements(spark: SparkSession, source_dir: str) -> DataFrame:

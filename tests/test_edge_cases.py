@@ -19,14 +19,15 @@ def silver_of(spark, *rows):
 
 def test_amount_text_rules(spark):
     rows = [{"amount_in_local_currency": a, "je_text": str(i)} for i, a in enumerate(
-        ["1,234.50", "-1,234.50", "1.005", "0.004", None, " 3.47 ", "+5", "1614.795", "261,78"])]
+        ["1,234.50", "-1,234.50", "1.005", "0.004", None, " 3.47 ", "+5", "1614.795", "261,78", "5.", ".5", "-.005", "+1,234."])]
     out = {r.je_text: (r.amount_dr, r.amount_cr) for r in silver_of(spark, *rows).collect()}
     assert out == {"0": (D("1234.50"), None), "1": (None, D("1234.50")), "2": (D("1.01"), None),
                    "3": (None, None), "4": (None, None), "5": (D("3.47"), None), "6": (D("5.00"), None),
-                   "7": (D("1614.80"), None), "8": (D("26178.00"), None)}
+                   "7": (D("1614.80"), None), "8": (D("26178.00"), None), "9": (D("5.00"), None), "10": (D("0.50"), None),
+                   "11": (None, D("0.01")), "12": (D("1234.00"), None)}
 
 
-@pytest.mark.parametrize("text", ['"267.84', "12.50-", "(12.50)", "12345678901234567", "1.2.3", "", "abc"])
+@pytest.mark.parametrize("text", ['"267.84', "12.50-", "(12.50)", "12345678901234567", "1.2.3", "", "abc", ".", "-.", "5.."])
 def test_unreadable_amount_is_rejected(spark, text):
     raw = gl(spark, {"amount_in_local_currency": text})
     assert cleanse.silver_gl(raw).count() == 0
