@@ -10,16 +10,15 @@ table it would have replaced at its previous version.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import replace
-from functools import reduce
+from decimal import Decimal
 from typing import Optional, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.operators import cleanse, model
-from ledgerloom.schemas import GL_RAW, SL_RAW
-from ledgerloom.sources.store import TableStore
+from ledgerloom.schemas import GL_RAW, SILVER_GL as SILVER_GL_SCHEMA, SILVER_SL as SILVER_SL_SCHEMA, SL_RAW
+from ledgerloom.sources.store import Staged, TableStore
 from ledgerloom.sources.tables import conform
 
 BRONZE_GL, BRONZE_SL = "bronze_gl_journal", "bronze_sl_aggregates"
@@ -43,14 +42,60 @@ def guard_widths(df: DataFrame, widths: Sequence[tuple[str, int]]) -> DataFrame:
     return df.select(*[guarded(c) for c in df.columns])
 
 
-def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
-    """Count rows while they are written (no extra pass over the input)."""
-    obs = Observation(label)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+# -- control totals -------------------------------------------------------------------
 
+_D38 = T.DecimalType(38, 2)
 
-def _written_rows(store: TableStore, staged) -> int:
-    return store.spark.read.parquet(f"{store.table_dir(staged.name)}/{staged.version}").count()
+
+def _amount_columns(name: str) -> Optional[tuple[Column, Column]]:
+    """A table's debit and credit amount; None for tables without."""
+    def stacked(side: str) -> Column:
+        return F.coalesce(F.col(f"gl_amount_{side}"), F.col(f"sl_amount_{side}"))
+
+    amount, category = F.col("transaction_total_amount"), F.col("transaction_category")
+    return {BRONZE_SL: (F.when(category == "0", amount), F.when(category == "1", amount)),
+            SILVER_GL: (F.col("amount_dr"), F.col("amount_cr")),
+            SILVER_SL: (F.col("sl_amount_dr"), F.col("sl_amount_cr")),
+            FACT: (stacked("dr"), stacked("cr"))}.get(name)
+
+
+def controls(name: str, columns: Sequence[str], counted: Optional[Column] = None) -> dict[str, Column]:
+    """Aggregates to take while a table is written: its rows, its debits and credits, and the values in each column.
+
+    Rows that are not ``counted`` belong to another table of the same write; load stamps (``dwh_``) are left out.
+    """
+    counted = F.lit(True) if counted is None else counted
+    totals = {f"{name}.rows": F.count_if(counted)}
+    for side, amount in zip(("debit", "credit"), _amount_columns(name) or ()):
+        totals[f"{name}.{side}"] = F.coalesce(F.sum(F.when(counted, amount)), F.lit(0)).cast(_D38)
+    return totals | {f"{name}.filled.{c}": F.count_if(counted & F.col(c).isNotNull()) for c in columns if not c.startswith("dwh_")}
+
+
+def stage_controlled(store: TableStore, name: str, df: DataFrame, more: Optional[dict[str, Column]] = None, **how) -> Staged:
+    """Stage a table together with its control totals."""
+    return store.stage(name, df, totals={**controls(name, df.columns), **(more or {})}, **how)
+
+
+def _stage_split(store: TableStore, df: DataFrame, kept: tuple[str, T.StructType], rejected: tuple[str, T.StructType],
+                 sort_within: Sequence[str] = ()) -> list[Staged]:
+    ok = F.col("reason").isNull()
+    totals = {**controls(kept[0], kept[1].fieldNames(), ok), **controls(rejected[0], rejected[1].fieldNames(), ~ok)}
+    return store.stage_split(df, cleanse.OUTCOME, {cleanse.KEPT: kept, cleanse.REJECTED: rejected}, sort_within, totals)
+
+
+def stage_silver_gl(store: TableStore, raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
+                    source_name: Optional[str] = None) -> list[Staged]:
+    """Silver GL and its rejects, from one pass over the raw lines."""
+    rejects = T.StructType([*GL_RAW.fields, T.StructField("reason", T.StringType())])
+    return _stage_split(store, cleanse.split_gl(raw, cfg, load_time, source_name), (SILVER_GL, SILVER_GL_SCHEMA), (SILVER_GL_REJECTS, rejects))
+
+
+def stage_silver_sl(store: TableStore, raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
+                    source_name: Optional[str] = None) -> list[Staged]:
+    """Silver SL, ordered by date within files, and its rejects, from one pass over the raw rows."""
+    rejects = T.StructType([*SL_RAW.fields, T.StructField("reason", T.StringType())])
+    return _stage_split(store, cleanse.split_sl(raw, cfg, load_time, source_name), (SILVER_SL, SILVER_SL_SCHEMA), (SILVER_SL_REJECTS, rejects),
+                        ["transaction_posting_date"])
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -60,47 +105,45 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 # -- bronze -----------------------------------------------------------------------
 
 def stage_bronze(store: TableStore, name: str, source: DataFrame, schema: T.StructType,
-                 widths: Sequence[tuple[str, int]]):
-    guarded, obs = _counted(guard_widths(conform(source, schema), widths), name)
-    staged = store.stage(name, guarded)
-    rows_read = int(obs.get["rows"])
-    rows_written = _written_rows(store, staged)
-    counts = {"rows_read": rows_read, "rows_written": rows_written}
-    return replace(staged, properties={**staged.properties, **counts}), rows_read, rows_written
+                 widths: Sequence[tuple[str, int]]) -> Staged:
+    """A raw table under its fixed schema; a value wider than declared fails the load."""
+    return stage_controlled(store, name, guard_widths(conform(source, schema), widths))
+
+
+def _rows(staged: Staged) -> int:
+    return staged.properties["totals"][f"{staged.name}.rows"]
 
 
 def load_bronze(spark: SparkSession, gl_source: DataFrame, sl_source: DataFrame, store: TableStore,
-                cfg: ReconConfig = DEFAULT_CONFIG, run_time: Optional[_dt.datetime] = None) -> DataFrame:
-    """Raw GL then raw SL, both replaced only if both loads succeed.
+                cfg: ReconConfig = DEFAULT_CONFIG, run_time: Optional[_dt.datetime] = None,
+                others: Optional[dict[str, DataFrame]] = None) -> DataFrame:
+    """Raw GL, raw SL and then ``others`` as they are, all replaced only if every load succeeds.
 
     An over-wide value (or, for CSV sources, an unreadable date or amount)
     fails the load; the SL load does not start when the GL load failed.
     """
-    gl, gl_read, gl_written = stage_bronze(store, BRONZE_GL, gl_source, GL_RAW, cfg.gl_widths)
-    sl, sl_read, sl_written = stage_bronze(store, BRONZE_SL, sl_source, SL_RAW, cfg.sl_widths)
-    store.commit(gl, sl)
-    rows = [(BRONZE_GL, gl_read, gl_written, "OK"), (BRONZE_SL, sl_read, sl_written, "OK")]
+    gl = stage_bronze(store, BRONZE_GL, gl_source, GL_RAW, cfg.gl_widths)
+    sl = stage_bronze(store, BRONZE_SL, sl_source, SL_RAW, cfg.sl_widths)
+    store.commit(gl, sl, *[store.stage(name, df) for name, df in (others or {}).items()])
     record_audit(spark, store, [BRONZE_GL, BRONZE_SL], run_time or cfg.as_of)
-    return _report(spark, rows, "table_name string, rows_read bigint, rows_written bigint, status string")
+    # What was read is counted on the way in, what was written from the files themselves.
+    return _report(spark, [(st.name, _rows(st), store.read_staged(st).count(), "OK") for st in (gl, sl)],
+                   "table_name string, rows_read bigint, rows_written bigint, status string")
 
 
 # -- silver -----------------------------------------------------------------------
 
 def load_silver(spark: SparkSession, store: TableStore, cfg: ReconConfig = DEFAULT_CONFIG,
                 load_time: Optional[_dt.datetime] = None) -> DataFrame:
-    """Both silver tables and their reject tables from the published raw layer."""
-    raw_gl, raw_sl = store.read(BRONZE_GL), store.read(BRONZE_SL)
-    s_gl = store.stage(SILVER_GL, cleanse.silver_gl(raw_gl, cfg, load_time))
-    r_gl = store.stage(SILVER_GL_REJECTS, cleanse.silver_gl_rejects(raw_gl))
-    s_sl = store.stage(SILVER_SL, cleanse.silver_sl(raw_sl, cfg, load_time),
-                       sort_within=["transaction_posting_date"])
-    r_sl = store.stage(SILVER_SL_REJECTS, cleanse.silver_sl_rejects(raw_sl, cfg))
-    rows = [(SILVER_GL, raw_gl.count(), _written_rows(store, s_gl), _written_rows(store, r_gl)),
-            (SILVER_SL, raw_sl.count(), _written_rows(store, s_sl), _written_rows(store, r_sl))]
-    for name, rows_in, rows_out, rejected in rows:
-        if rows_in != rows_out + rejected:
-            raise RuntimeError(f"{name}: {rows_in} raw rows but {rows_out} kept + {rejected} rejected")
-    store.commit(s_gl, r_gl, s_sl, r_sl)
+    """Both silver tables and their reject tables from the published raw layer, each raw table read once."""
+    gl = stage_silver_gl(store, store.read(BRONZE_GL), cfg, load_time)
+    sl = stage_silver_sl(store, store.read(BRONZE_SL), cfg, load_time)
+    rows = []
+    for raw, (kept, rejected) in ((BRONZE_GL, gl), (BRONZE_SL, sl)):
+        rows.append((kept.name, store.properties(raw)["totals"][f"{raw}.rows"], _rows(kept), _rows(rejected)))
+        if rows[-1][1] != rows[-1][2] + rows[-1][3]:
+            raise RuntimeError("{}: {} raw rows but {} kept + {} rejected".format(*rows[-1]))
+    store.commit(*gl, *sl)
     return _report(spark, rows, "table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
@@ -110,78 +153,38 @@ def load_gold(spark: SparkSession, store: TableStore, cfg: ReconConfig = DEFAULT
               load_time: Optional[_dt.datetime] = None) -> DataFrame:
     """The deposits fact (rows ordered by posting date within files) and the code dimension."""
     s_gl, s_sl = store.read(SILVER_GL), store.read(SILVER_SL)
-    fact = store.stage(FACT, model.fact_deposits_movement(s_gl, s_sl, cfg), sort_within=["posting_date"])
-    dim = store.stage(DIM, model.dim_transaction_codes(s_gl, s_sl, cfg, load_time))
-    gl_label, sl_label = cfg.side_labels
-    rows = []
-    for st in (fact, dim):
-        written = spark.read.parquet(f"{store.table_dir(st.name)}/{st.version}")
-        r = written.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("source_system") == gl_label).alias("gl_rows"),
-                        F.count_if(F.col("source_system") == sl_label).alias("sl_rows")).first()
-        rows.append((st.name, r["rows"], r["gl_rows"], r["sl_rows"]))
+    sides = {f"{label}.rows": F.count_if(F.col("source_system") == label) for label in cfg.side_labels}
+    fact = stage_controlled(store, FACT, model.fact_deposits_movement(s_gl, s_sl, cfg), sides, cluster_by=["posting_date"])
+    dim = stage_controlled(store, DIM, model.dim_transaction_codes(s_gl, s_sl, cfg, load_time), sides)
     store.commit(fact, dim)
+    rows = [(st.name, _rows(st), *[st.properties["totals"][label] for label in sides]) for st in (fact, dim)]
     return _report(spark, rows, "table_name string, rows bigint, gl_rows bigint, sl_rows bigint")
 
 
 # -- audit ------------------------------------------------------------------------
 
-def _audit_of(name: str, df: DataFrame, cfg: ReconConfig) -> DataFrame:
-    d38 = T.DecimalType(38, 2)
-
-    def total(c):
-        return F.coalesce(F.sum(F.coalesce(c, F.lit(0))), F.lit(0)).cast(d38)
-
-    none = F.lit(None).cast(d38)
-    if name == BRONZE_SL:
-        amt, cat = F.col("transaction_total_amount"), F.col("transaction_category")
-        dr, cr = total(F.when(cat == "0", amt)), total(F.when(cat == "1", amt))
-    elif name == SILVER_GL:
-        dr, cr = total(F.col("amount_dr")), total(F.col("amount_cr"))
-    elif name == SILVER_SL:
-        dr, cr = total(F.col("sl_amount_dr")), total(F.col("sl_amount_cr"))
-    elif name == FACT:
-        dr = total(F.coalesce(F.col("gl_amount_dr"), F.lit(0)) + F.coalesce(F.col("sl_amount_dr"), F.lit(0)))
-        cr = total(F.coalesce(F.col("gl_amount_cr"), F.lit(0)) + F.coalesce(F.col("sl_amount_cr"), F.lit(0)))
-    else:
-        dr, cr = none, none
-    return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                  dr.alias("debit_total"), cr.alias("credit_total"))
-
-
-def load_audit(store: TableStore, tables: Sequence[str] = (BRONZE_GL, BRONZE_SL, SILVER_GL, SILVER_SL, FACT, DIM),
-               cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Row counts and debit/credit control totals of the published layer tables."""
-    parts = [_audit_of(name, store.read(name), cfg) for name in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def record_audit(spark: SparkSession, store: TableStore, tables: Sequence[str], run_time: _dt.datetime,
-                 cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Append one audit row per table, stamped with the run time, to the audit log."""
-    rows = load_audit(store, tables, cfg).withColumn("run_time", F.lit(run_time).cast("timestamp"))
-    store.append(AUDIT, rows)
+def _totals(store: TableStore, name: str) -> dict:
+    """A published table's own control totals, without its name."""
+    return {k.removeprefix(f"{name}."): v for k, v in store.properties(name)["totals"].items() if k.startswith(f"{name}.")}
+
+
+def record_audit(spark: SparkSession, store: TableStore, tables: Sequence[str], run_time: _dt.datetime) -> DataFrame:
+    """Rows and debit and credit totals of published tables, as taken while they were written; no table is read.
+
+    They are also appended to the audit log, stamped with the run time.
+    """
+    found = [(name, _totals(store, name)) for name in tables]
+    money = lambda value: None if value is None else Decimal(value)
+    rows = spark.createDataFrame([(name, t["rows"], money(t.get("debit")), money(t.get("credit"))) for name, t in found],
+                                 "table_name string, row_count bigint, debit_total decimal(38,2), credit_total decimal(38,2)")
+    store.append(AUDIT, rows.withColumn("run_time", F.lit(run_time).cast("timestamp")))
     return rows
 
 
-def null_counts(store: TableStore, tables: Sequence[str]) -> DataFrame:
-    """Rows and NULLs of every column of the published tables, load stamps (``dwh_``) left out; one scan a table."""
-    parts = []
-    for name in tables:
-        df = store.read(name)
-        columns = [c for c in df.columns if not c.startswith("dwh_")]
-        counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled")) for c in columns]).alias("columns"))
-        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.inline("columns"))
-                     .select("table_name", "column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def record_null_counts(store: TableStore, tables: Sequence[str], run_time: _dt.datetime) -> DataFrame:
-    """Append the tables' NULL counts, stamped with the run time, to their audit log; returns this run's."""
-    stamp = F.lit(run_time).cast("timestamp")
-    store.append(NULL_AUDIT, null_counts(store, tables).withColumn("run_time", stamp))
-    return store.read_log(NULL_AUDIT).where(F.col("run_time") == stamp).drop("run_time")
+def record_null_counts(spark: SparkSession, store: TableStore, tables: Sequence[str], run_time: _dt.datetime) -> DataFrame:
+    """NULLs in every column of published tables, as counted while they were written; also appended to their log."""
+    rows = [(name, key.removeprefix("filled."), t["rows"], t["rows"] - filled) for name in tables
+            for t in [_totals(store, name)] for key, filled in t.items() if key.startswith("filled.")]
+    counts = spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, null_count bigint")
+    store.append(NULL_AUDIT, counts.withColumn("run_time", F.lit(run_time).cast("timestamp")))
+    return counts

@@ -67,10 +67,9 @@ def _publish(spark: SparkSession, label: str, result: str, tables: dict) -> Data
 
 def silver_gl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver GL journal from the raw export, published with its rejects."""
-    raw = raw_gl(spark, source_dir)
-    return _publish(spark, "silver_gl", layers.SILVER_GL, {
-        layers.SILVER_GL: (cleanse.silver_gl(raw, CFG), ()),
-        layers.SILVER_GL_REJECTS: (cleanse.silver_gl_rejects(raw), ())})
+    store = fresh_store(spark, "silver_gl")
+    store.commit(*layers.stage_silver_gl(store, raw_gl(spark, source_dir), CFG))
+    return store.read(layers.SILVER_GL)
 
 
 def silver_gl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,10 +79,9 @@ def silver_gl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_sl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver SL totals from the raw export, published (date-ordered within files) with its rejects."""
-    raw = raw_sl(spark, source_dir)
-    return _publish(spark, "silver_sl", layers.SILVER_SL, {
-        layers.SILVER_SL: (cleanse.silver_sl(raw, CFG), ["transaction_posting_date"]),
-        layers.SILVER_SL_REJECTS: (cleanse.silver_sl_rejects(raw, CFG), ())})
+    store = fresh_store(spark, "silver_sl")
+    store.commit(*layers.stage_silver_sl(store, raw_sl(spark, source_dir), CFG))
+    return store.read(layers.SILVER_SL)
 
 
 def silver_sl_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +414,8 @@ def _ledger_bank_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bank_statement_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both bank layouts in one statement table; unknown accounts quarantined."""
-    return close.publish_statements(spark, fresh_store(spark, "bank_statement_ingest"), source_dir, CFG)
+    feeds = [read_table(spark, source_dir, name) for name in ("bank_feed_a", "bank_feed_b", "bank_accounts")]
+    return close.publish_statements(fresh_store(spark, "bank_statement_ingest"), *feeds, CFG)
 
 
 def bank_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,16 +459,14 @@ def report_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_gl_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw GL table, width-checked and published as a full refresh."""
     store = fresh_store(spark, "bronze_gl_load")
-    staged, _, _ = layers.stage_bronze(store, layers.BRONZE_GL, raw_gl(spark, source_dir), GL_RAW, CFG.gl_widths)
-    store.commit(staged)
+    store.commit(layers.stage_bronze(store, layers.BRONZE_GL, raw_gl(spark, source_dir), GL_RAW, CFG.gl_widths))
     return store.read(layers.BRONZE_GL)
 
 
 def bronze_sl_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw SL table, width-checked and published as a full refresh."""
     store = fresh_store(spark, "bronze_sl_load")
-    staged, _, _ = layers.stage_bronze(store, layers.BRONZE_SL, raw_sl(spark, source_dir), SL_RAW, CFG.sl_widths)
-    store.commit(staged)
+    store.commit(layers.stage_bronze(store, layers.BRONZE_SL, raw_sl(spark, source_dir), SL_RAW, CFG.sl_widths))
     return store.read(layers.BRONZE_SL)
 
 
@@ -503,10 +500,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     layers.load_silver(spark, store, CFG)
     layers.load_gold(spark, store, CFG)
     tables = [layers.BRONZE_GL, layers.BRONZE_SL, layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM]
-    layers.record_audit(spark, store, tables, CFG.as_of, CFG)
-    return store.read_log(layers.AUDIT).filter(F.col("run_time") == F.lit(CFG.as_of).cast("timestamp")) \
-        .select("table_name", "row_count", "debit_total", "credit_total") \
-        .dropDuplicates(["table_name"])
+    return layers.record_audit(spark, store, tables, CFG.as_of)
 
 
 def load_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,7 +509,7 @@ def load_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     layers.load_silver(spark, store, CFG)
     layers.load_gold(spark, store, CFG)
     tables = [layers.BRONZE_GL, layers.BRONZE_SL, layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM]
-    return layers.record_null_counts(store, tables, CFG.as_of)
+    return layers.record_null_counts(spark, store, tables, CFG.as_of)
 
 
 def daily_close_run(spark: SparkSession, source_dir: str) -> DataFrame:

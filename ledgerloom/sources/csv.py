@@ -1,43 +1,33 @@
 """CSV exports as they arrive from the source systems.
 
-Columns bind by position against an explicit schema; nothing is inferred.
-Quoted fields keep embedded commas (``"-1,234.50"``); ``escape='"'`` reads
-doubled quotes and backslashes before a closing quote correctly.  FAILFAST
-makes a malformed record fail the load instead of silently becoming NULLs.
+Columns bind by position against an explicit schema, whatever the header line
+says; nothing is inferred.  Values come back as they were written: quoted fields keep
+commas, doubled quotes, backslashes, line breaks and surrounding spaces, and an
+empty field (NULL) stays apart from a quoted empty one (empty text).  A record with a
+wrong number of fields, or with an unreadable date or number, fails the read instead of
+turning into NULLs.
+
+Since a quoted field may hold line breaks, a file can't be split: each is
+read by one task, record by record.  Large exports should arrive in several files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
-from ledgerloom.schemas import BANK_FEED_A, BANK_FEED_B, GL_RAW, SL_RAW
+#: What the parser gives for an empty unquoted field; no export holds it as text.
+_NO_VALUE = "\x00NULL\x00"
 
 
-def _reader(spark: SparkSession, schema, date_format: str, multi_line: bool):
-    return (spark.read.schema(schema)
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("mode", "FAILFAST").option("dateFormat", date_format)
-            .option("multiLine", multi_line).option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd", line_end: str = "\n") -> DataFrame:
+    """A file or folder of CSV files with a header line each.  Select all columns: those left out aren't checked."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("mode", "FAILFAST")
+            .option("quote", '"').option("escape", '"').option("multiLine", True).option("lineSep", line_end)
+            .option("nullValue", _NO_VALUE).option("emptyValue", "").option("dateFormat", date_format)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def csv_load_gl(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd",
-                multi_line: bool = False) -> DataFrame:
-    """The GL journal export: 16 columns, dates typed, everything else text."""
-    return _reader(spark, GL_RAW, date_format, multi_line).csv(path)
-
-
-def csv_load_sl(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """The SL daily-aggregate export: date and DECIMAL(18,2) typed on load."""
-    return _reader(spark, SL_RAW, date_format, False).option("lineSep", "\n").csv(path)
-
-
-def csv_load_statements(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """A bank's statement export in its own layout ('A' or 'B'), columns bound by position.
-
-    Layout A carries ISO dates and a signed amount, so both are typed on load;
-    layout B's DD/MM/YYYY dates, decimal-comma amounts and D/C indicator stay
-    text here and are read by ``operators.bank.layout_b_lines``.
-    """
-    schema = {"A": BANK_FEED_A, "B": BANK_FEED_B}[layout.upper()]
-    return _reader(spark, schema, "yyyy-MM-dd", False).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV files that ``read_csv`` reads back unchanged."""
+    (df.write.option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

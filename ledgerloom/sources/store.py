@@ -1,11 +1,11 @@
 """Layer tables as versioned Parquet folders with an atomic publish step.
 
-A table ``name`` under ``root`` is a set of immutable version folders plus a
-commit log of tiny marker files.  ``publish`` writes the DataFrame to a fresh
-version folder and, only when that write has fully succeeded, renames a
-finished commit marker into place.  Readers follow the newest marker.  A failed or interrupted
-load therefore never touches the table readers see: the previous version
-stays current, which is the refresh semantics the daily close needs.
+A table ``name`` under ``root`` is a set of immutable version folders.  A step
+stages all of its tables, each in a fresh folder, and then commits them: one tiny
+marker file lists the current version of every table in the store, and a finished
+marker is renamed into place.  Readers follow the newest marker, so they see
+either all tables of a step or none, and a failed or interrupted load never touches
+what they read.
 
 The work root comes from the session's ``spark.checkpoint.dir``: on a
 cluster that is shared storage every executor can reach.  Only when the
@@ -19,9 +19,11 @@ import json
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from typing import Iterable, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -29,12 +31,12 @@ _COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Staged:
-    """A fully written table version waiting to be made current."""
+    """A fully written table version waiting to be made current in place of ``before``."""
 
     name: str
-    seq: int
     version: str
     properties: dict
+    before: Optional[str]
 
 
 def work_root(spark: SparkSession) -> str:
@@ -66,20 +68,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # -- paths -----------------------------------------------------------------
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _commit_dir(self, name: str) -> str:
-        return f"{self.table_dir(name)}/{_COMMITS}"
-
-    def _commits(self, name: str) -> list[int]:
-        path = self._Path(self._commit_dir(name))
-        if not self._fs.exists(path):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(path)
-                      if s.getPath().getName().isdigit())
-
+    # -- markers ---------------------------------------------------------------
     def _read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:
@@ -89,74 +78,131 @@ class TableStore:
         finally:
             stream.close()
 
+    def _newest(self) -> tuple[int, dict]:
+        """Number of the newest marker, and every table's current version there."""
+        path = self._Path(f"{self.root}/{_COMMITS}")
+        names = [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+        last = max((int(n) for n in names if n.isdigit()), default=0)
+        return last, json.loads(self._read_text(f"{self.root}/{_COMMITS}/{last:09d}")) if last else {}
+
+    def _create_marker(self, path: str, text: str) -> bool:
+        """The marker appears whole or not at all: it is written under another name first."""
+        target = self._Path(path)
+        draft = self._Path(f"{target.getParent()}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            return False
+        return True
+
+    def commit(self, *staged: Staged) -> None:
+        """Make staged versions current, all at once.  Call only after every write of a step succeeded.
+
+        Another writer may commit other tables meanwhile; one that changed a staged
+        table since it was staged makes the commit fail.
+        """
+        for _ in range(100):
+            last, tables = self._newest()
+            for st in staged:
+                if tables.get(st.name, {}).get("version") != st.before:
+                    raise FileExistsError(f"{st.name} was committed by another writer")
+                tables[st.name] = {"version": st.version, **st.properties}
+            if self._create_marker(f"{self.root}/{_COMMITS}/{last + 1:09d}", json.dumps(tables)):
+                return
+        raise FileExistsError(f"other writers keep committing under {self.root}")
+
+    # -- what is current -------------------------------------------------------
     def current_commit(self, name: str) -> Optional[dict]:
-        commits = self._commits(name)
-        if not commits:
-            return None
-        return json.loads(self._read_text(f"{self._commit_dir(name)}/{commits[-1]:09d}"))
+        return self._newest()[1].get(name)
 
     def exists(self, name: str) -> bool:
         return self.current_commit(name) is not None
 
     def version_path(self, name: str) -> Optional[str]:
         commit = self.current_commit(name)
-        return None if commit is None else f"{self.table_dir(name)}/{commit['version']}"
+        return None if commit is None else f"{self.root}/{name}/{commit['version']}"
+
+    def properties(self, name: str) -> dict:
+        commit = self.current_commit(name) or {}
+        return {k: v for k, v in commit.items() if k not in ("version", "parts", "schema")}
 
-    # -- read / write ----------------------------------------------------------
+    def parts(self, name: str) -> list[str]:
+        """Keys of a part-versioned table's parts."""
+        return sorted((self.current_commit(name) or {}).get("parts", {}))
+
+    # -- read ------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         commit = self.current_commit(name)
         if commit is None:
             raise FileNotFoundError(f"table {name!r} has no published version under {self.root}")
-        if "parts" in commit:
-            return self._read_parts(name, commit, None)
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{commit['version']}")
+        return self._read(name, commit)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """A staged version as readers will see it once committed."""
+        return self._read(staged.name, {"version": staged.version, **staged.properties})
 
     def read_parts(self, name: str, keys: Sequence[str]) -> DataFrame:
         """Only the listed parts of a part-versioned table (absent parts contribute nothing)."""
-        return self._read_parts(name, self.current_commit(name) or {}, keys)
+        return self._read_parts(self.current_commit(name) or {}, keys)
 
-    def parts(self, name: str) -> list[str]:
-        """Keys of a part-versioned table's parts."""
-        return sorted((self.current_commit(name) or {}).get("parts", {}))
-
-    def read_staged(self, staged: "Staged") -> DataFrame:
-        """A staged version as readers will see it once committed."""
-        if "parts" in staged.properties:
-            return self._read_parts(staged.name, staged.properties, None)
-        return self.spark.read.parquet(f"{self.table_dir(staged.name)}/{staged.version}")
+    def _read(self, name: str, commit: dict) -> DataFrame:
+        if "parts" in commit:
+            return self._read_parts(commit, commit["parts"])
+        return self.spark.read.parquet(f"{self.root}/{name}/{commit['version']}")
 
-    def _read_parts(self, name: str, commit: dict, keys: Optional[Sequence[str]]) -> DataFrame:
+    def _read_parts(self, commit: dict, keys: Iterable[str]) -> DataFrame:
         parts = commit.get("parts", {})
-        chosen = sorted(parts[k] for k in (parts if keys is None else keys) if k in parts)
+        chosen = sorted(parts[k] for k in keys if k in parts)
         schema = T.StructType.fromJson(json.loads(commit["schema"]))
         if not chosen:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.table_dir(name)}/{p}" for p in chosen])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in chosen])
 
-    def stage(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
-              sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> "Staged":
+    # -- write -----------------------------------------------------------------
+    def stage(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (), sort_within: Iterable[str] = (),
+              cluster_by: Sequence[str] = (), totals: Optional[dict[str, Column]] = None,
+              properties: Optional[dict] = None) -> Staged:
         """Write ``df`` as a new, not yet visible version of ``name``.
 
         ``sort_within`` orders rows inside each output file (no global sort, so
         no range shuffle) to keep Parquet min/max statistics tight for later
-        date filters.  Nothing changes for readers until ``commit``.
+        filters.  ``cluster_by`` does shuffle: each file covers a range of its own, and a
+        value with very many rows spans several files.  ``totals`` are aggregates
+        taken while the rows are written and kept as the property ``totals``.
+        Nothing changes for readers until ``commit``.
         """
-        commits = self._commits(name)
-        seq = (commits[-1] + 1) if commits else 1
-        version = f"v{seq:09d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.table_dir(name)}/{version}"
-        sort_cols = list(sort_within)
+        before = (self.current_commit(name) or {}).get("version")
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        order = [*partition_by, *cluster_by, *sort_within]
         # Rows of a folder are brought together first, else every task would write a file to each.
         out = df.hint("rebalance", *partition_by) if partition_by else df
-        out = out.sortWithinPartitions(*partition_by, *sort_cols) if sort_cols else out
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return Staged(name, seq, version, dict(properties or {}))
+        if cluster_by:
+            out = df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns))
+        out = out.sortWithinPartitions(*order) if len(order) > len(partition_by) else out
+        found = self._write(f"{name}/{version}", out, partition_by, totals)
+        return Staged(name, version, {**(properties or {}), **({"totals": found} if totals else {})}, before)
+
+    def _write(self, path: str, rows: DataFrame, partition_by: Sequence[str], totals: Optional[dict[str, Column]]) -> dict:
+        """Writes rows below the root and returns what their totals came to."""
+        seen = Observation()
+        if totals:
+            rows = rows.observe(seen, *[c.alias(k) for k, c in totals.items()])
+        writer = rows.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.root}/{path}")
+        return {k: str(v) if isinstance(v, Decimal) else v for k, v in seen.get.items()} if totals else {}
+
+    def _folders(self, name: str, version: str, part_col: str) -> dict[str, str]:
+        """The parts that a partitioned write produced, by the column's value; paths below the root."""
+        prefix = f"{part_col}="
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/{name}/{version}"))]
+        return {n[len(prefix):]: f"{name}/{version}/{n}" for n in names if n.startswith(prefix)}
 
     def stage_parts(self, name: str, df: DataFrame, part_col: str, touched: Optional[Sequence[str]] = None,
-                    properties: Optional[dict] = None, sort_within: Iterable[str] = ()) -> "Staged":
+                    properties: Optional[dict] = None, sort_within: Iterable[str] = ()) -> Staged:
         """Write ``df`` partitioned by ``part_col``; carry every untouched part forward unchanged.
 
         The new version's parts map is the current one with each ``touched``
@@ -170,50 +216,41 @@ class TableStore:
         for key in touched or ():
             parts.pop(key, None)
         staged = self.stage(name, df, partition_by=[part_col], sort_within=sort_within, properties=properties)
-        prefix = f"{part_col}="
-        for status in self._fs.listStatus(self._Path(f"{self.table_dir(name)}/{staged.version}")):
-            folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith(prefix):
-                parts[folder[len(prefix):]] = f"{staged.version}/{folder}"
+        parts |= self._folders(name, staged.version, part_col)
         schema = df.drop(part_col).schema.json()
         return replace(staged, properties={**staged.properties, "parts": parts, "schema": schema})
 
-    def commit(self, *staged: "Staged") -> None:
-        """Make staged versions current.  Call only after every write of a step succeeded."""
-        for st in staged:
-            marker = {"version": st.version, **st.properties}
-            self._create_marker(f"{self._commit_dir(st.name)}/{st.seq:09d}", json.dumps(marker))
+    def stage_split(self, df: DataFrame, by: str, tables: dict[str, tuple[str, T.StructType]],
+                    sort_within: Sequence[str] = (), totals: Optional[dict[str, Column]] = None) -> list[Staged]:
+        """Write ``df`` once and make a table of each listed value of ``by``: (name, its columns).
+
+        The tables share the write's totals.
+        """
+        first = next(iter(tables.values()))[0]
+        # No shuffle: every task writes a file to each of the few folders.
+        rows = df.sortWithinPartitions(by, *sort_within) if sort_within else df
+        before = {name: (self.current_commit(name) or {}).get("version") for name, _ in tables.values()}
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        found = self._write(f"{first}/{version}", rows, [by], totals)
+        folders = self._folders(first, version, by)
+        return [Staged(name, version, {"totals": found, "schema": schema.json(), "parts": {k: v for k, v in folders.items() if k == value}}, before[name])
+                for value, (name, schema) in tables.items()]
 
     def publish(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
-                sort_within: Iterable[str] = (), properties: Optional[dict] = None) -> DataFrame:
+                sort_within: Iterable[str] = (), totals: Optional[dict[str, Column]] = None,
+                properties: Optional[dict] = None) -> DataFrame:
         """Stage and commit one table; returns the published table as a DataFrame."""
-        self.commit(self.stage(name, df, partition_by=partition_by, sort_within=sort_within,
+        self.commit(self.stage(name, df, partition_by=partition_by, sort_within=sort_within, totals=totals,
                                properties=properties))
         return self.read(name)
 
+    # -- logs ------------------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (each append is one committed write job)."""
-        df.write.mode("append").parquet(f"{self.table_dir(name)}/log")
+        df.write.mode("append").parquet(f"{self.root}/{name}/log")
 
     def has_log(self, name: str) -> bool:
-        return self._fs.exists(self._Path(f"{self.table_dir(name)}/log"))
+        return self._fs.exists(self._Path(f"{self.root}/{name}/log"))
 
     def read_log(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_dir(name)}/log")
-
-    def _create_marker(self, path: str, text: str) -> None:
-        """The marker appears whole or not at all: it is written under another name first."""
-        target = self._Path(path)
-        draft = self._Path(f"{target.getParent()}/draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{path} was committed by another writer")
-
-    def properties(self, name: str) -> dict:
-        commit = self.current_commit(name) or {}
-        return {k: v for k, v in commit.items() if k not in ("version", "parts", "schema")}
+        return self.spark.read.parquet(f"{self.root}/{name}/log")

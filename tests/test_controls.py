@@ -61,7 +61,7 @@ def test_close_audits_every_table_and_counts_nulls(spark, data_root, tmp_path):
     close.daily_close(spark, os.path.join(data_root, "sf0.001"), store)
     audited = {r.table_name for r in store.read_log(layers.AUDIT).collect()}
     assert audited == {layers.BRONZE_GL, layers.BRONZE_SL, *close.AUDITED}
-    found = {r.column_name: r for r in layers.record_null_counts(store, [layers.SILVER_GL], datetime(2026, 1, 1)).collect()}
+    found = {r.column_name: r for r in layers.record_null_counts(spark, store, [layers.SILVER_GL], datetime(2026, 1, 1)).collect()}
     silver = store.read(layers.SILVER_GL)
     assert found["tax_code"].null_count == silver.where("tax_code is null").count() and found["tax_code"].row_count == silver.count()
     assert not any(name.startswith("dwh_") for name in found)

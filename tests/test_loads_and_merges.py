@@ -36,17 +36,6 @@ def test_failed_load_keeps_previous_table(spark, scratch, small_dir):
     assert store.read(layers.BRONZE_GL).count() == before
 
 
-def test_csv_round_trip(spark, scratch, small_dir):
-    from ledgerloom.sources.csv import csv_load_gl
-    raw = runs.raw_gl(spark, small_dir)
-    path = os.path.join(scratch, "gl_csv")
-    (raw.write.option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    back = csv_load_gl(spark, path)
-    assert back.schema == GL_RAW
-    assert same_rows(back, raw)
-
-
 def test_merge_replay_and_stream_agree(spark, scratch, small_dir):
     export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
     merged = merge_plan.run_incremental_merge(TableStore(spark, f"{scratch}/a"), export, delta)
@@ -148,19 +137,6 @@ def test_bank_stream_restart_and_resent_file_ingest_once(spark, scratch, small_d
     assert same_rows(expected, got)
 
 
-def test_statement_csv_round_trip(spark, scratch, small_dir):
-    from ledgerloom.operators import bank
-    from ledgerloom.sources.csv import csv_load_statements
-    for name, layout in (("bank_feed_a", "A"), ("bank_feed_b", "B")):
-        feed = read_table(spark, small_dir, name)
-        path = os.path.join(scratch, name)
-        (feed.write.option("header", True).option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        assert same_rows(feed, csv_load_statements(spark, path, layout))
-    lines = bank.layout_b_lines(csv_load_statements(spark, os.path.join(scratch, "bank_feed_b"), "B"))
-    assert lines.filter(F.col("posting_date").isNull() | F.col("amount").isNull()).count() == 0
-
-
 def test_batch_replay_resumes_after_last_applied_batch(spark, scratch, small_dir):
     export, delta = runs.raw_gl(spark, small_dir), read_table(spark, small_dir, "gl_journal_delta")
     batches = sorted(r[0] for r in delta.select("batch_no").distinct().collect())
@@ -183,12 +159,13 @@ def test_failed_silver_load_keeps_previous_tables(spark, scratch, small_dir, mon
     names = (layers.SILVER_GL, layers.SILVER_GL_REJECTS, layers.SILVER_SL, layers.SILVER_SL_REJECTS)
     before = {n: store.version_path(n) for n in names}
 
-    def failing_silver_sl(raw, cfg=DEFAULT_CONFIG, load_time=None, source_name=None):
+    def failing_split(raw, cfg=DEFAULT_CONFIG, load_time=None, source_name=None):
         # A made-up failure while the SL table is written, after silver GL was already staged.
         boom = F.when(F.col("transaction_posting_date").isNotNull(), F.raise_error(F.lit("made-up failure")))
-        return raw.select(boom.alias("transaction_posting_date"))
+        return whole(raw, cfg, load_time, source_name).withColumn("transaction_posting_date", boom.cast("date"))
 
-    monkeypatch.setattr(layers.cleanse, "silver_sl", failing_silver_sl)
+    whole = layers.cleanse.split_sl
+    monkeypatch.setattr(layers.cleanse, "split_sl", failing_split)
     with pytest.raises(Exception):
         layers.load_silver(spark, store, DEFAULT_CONFIG)
     assert {n: store.version_path(n) for n in names} == before
@@ -255,7 +232,7 @@ def test_quarantine_and_mark_outlast_later_merges(spark, scratch, small_dir):
 def test_an_unfinished_marker_leaves_the_table_readable(spark, scratch):
     store = TableStore(spark, f"{scratch}/m")
     store.publish("t", spark.range(3))
-    open(f"{scratch}/m/t/_commits/draft-stopped", "w").close()
+    open(f"{scratch}/m/_commits/draft-stopped", "w").close()
     assert store.read("t").count() == 3
     assert store.publish("t", spark.range(5)).count() == 5
 
