@@ -25,44 +25,59 @@ def posting_month() -> Column:
     return F.date_format(F.trunc(F.col("posting_date"), "month"), "yyyy-MM-dd")
 
 
-def ensure_journal(store: TableStore, export: DataFrame, name: str = JOURNAL) -> None:
-    """Publish the full export as the journal's first version when none exists."""
-    if not store.exists(name):
-        rows = export.select(*merge.GL_RAW_COLUMNS).withColumn(MONTH, posting_month())
-        store.commit(store.stage_parts(name, rows, MONTH))
+def stage_journal(store: TableStore, export: DataFrame) -> Staged:
+    """The full export as the journal's first version."""
+    return store.stage_parts(JOURNAL, export.select(*merge.GL_RAW_COLUMNS).withColumn(MONTH, posting_month()), MONTH)
+
+
+def ensure_journal(store: TableStore, export: DataFrame) -> None:
+    """Publish the export as the journal when the store has none yet."""
+    if not store.exists(JOURNAL):
+        store.commit(stage_journal(store, export))
+
+
+def month_of(day: _dt.date) -> str:
+    """The journal part that holds a posting date."""
+    return NO_MONTH if day is None else day.replace(day=1).isoformat()
 
 
 def merge_into_parts(store: TableStore, delta: DataFrame, high_water: Optional[_dt.datetime],
-                     max_broadcast_rows: int, properties: dict) -> tuple[Staged, DataFrame]:
-    """Stage the journal with the delta's documents replaced, rewriting only touched months.
+                     max_broadcast_rows: int, properties: dict) -> list[Staged]:
+    """Stage the journal with the delta's documents replaced, and the quarantine if it grows.
 
-    Touched months are those of the batch documents' current journal lines
+    Touched days are the posting dates of the batch documents' current journal lines
     (found with a key-only semi-join over the journal) and of their new
     lines; that set is bounded by the calendar, so it is the one thing
-    brought to the driver.  Returns the staged journal and the quarantine.
+    brought to the driver.  Only their months are rewritten.  The days join the journal's
+    ``stale_days``, which wait there until whatever is derived from them has been refreshed.
     """
     valid, quarantine = merge.split_delta(merge.after_mark(delta, high_water))
-    current = merge.current_lines(valid)
+    # Read for the keys, the days and the new lines.
+    current = merge.current_lines(valid, max_broadcast_rows).checkpoint()
     keys = current.select(*merge.DOC_KEY).distinct()
     keys = F.broadcast(keys) if fits_broadcast(keys, max_broadcast_rows) else keys
-    journal = store.read(JOURNAL)
-    removed = merge.with_doc_key(journal.select("company_code", "document_number", "posting_date")) \
-        .join(keys, merge.DOC_KEY, "left_semi").select(posting_month().alias("m"))
-    added = current.select(posting_month().alias("m"))
-    touched = [NO_MONTH if r.m is None else r.m for r in removed.union(added).distinct().collect()]
-    kept = (merge.with_doc_key(store.read_parts(JOURNAL, touched))
+    removed = merge.with_doc_key(store.read(JOURNAL).select("company_code", "document_number", "posting_date")) \
+        .join(keys, merge.DOC_KEY, "left_semi").select("posting_date")
+    days = [r[0] for r in removed.union(current.select("posting_date")).distinct().collect()]
+    months = sorted({month_of(day) for day in days})
+    kept = (merge.with_doc_key(store.read_parts(JOURNAL, months))
             .join(keys, merge.DOC_KEY, "left_anti").select(*merge.GL_RAW_COLUMNS))
     rows = kept.unionByName(current.select(*merge.GL_RAW_COLUMNS)).withColumn(MONTH, posting_month())
-    kept_properties = {**store.properties(JOURNAL), **properties}
-    return store.stage_parts(JOURNAL, rows, MONTH, touched, kept_properties), quarantine
+    before = store.properties(JOURNAL)
+    stale = {*before.get("stale_days", ()), *(day.isoformat() for day in days if day)}
+    return [store.stage_parts(JOURNAL, rows, MONTH, months, {**before, **properties, "stale_days": sorted(stale)}),
+            *stage_quarantine(store, quarantine)]
 
 
-def quarantine_rows(store: TableStore, rows: DataFrame) -> None:
-    """Add rows without a document key to those quarantined before; rows that a repeated run brings again stay single."""
+def stage_quarantine(store: TableStore, rows: DataFrame) -> list[Staged]:
+    """Rows without a document key beside those quarantined before; rows that a repeated run brings again stay single."""
     if store.exists(QUARANTINE):
         stored = store.read(QUARANTINE)
-        rows = stored.unionByName(rows.select(*stored.columns).exceptAll(stored))
-    store.publish(QUARANTINE, rows)
+        rows = rows.select(*stored.columns).exceptAll(stored)
+        if rows.isEmpty():
+            return []
+        rows = stored.unionByName(rows)
+    return [store.stage(QUARANTINE, rows)]
 
 
 def _mark_of(store: TableStore, name: str) -> Optional[_dt.datetime]:
@@ -83,15 +98,19 @@ def run_incremental_merge(store: TableStore, export: DataFrame, delta: DataFrame
     mark = _mark_of(store, JOURNAL)
     new_mark = merge.applied_high_water(delta, mark)
     if new_mark is None:
-        quarantine_rows(store, merge.split_delta(merge.after_mark(delta, mark))[1])
-        return store.read(JOURNAL)
-    st_j, quarantine = merge_into_parts(store, delta, mark, max_broadcast_rows,
-                                        {"high_water": new_mark.isoformat(sep=" ")})
-    quarantine_rows(store, quarantine)
-    store.commit(st_j)
+        store.commit(*stage_quarantine(store, merge.split_delta(merge.after_mark(delta, mark))[1]))
+    else:
+        store.commit(*merge_into_parts(store, delta, mark, max_broadcast_rows, {"high_water": new_mark.isoformat(sep=" ")}))
     return store.read(JOURNAL)
 
 
+def new_batches(store: TableStore, delta: DataFrame) -> list[int]:
+    """Batch numbers above the last one applied to the stored journal, ascending; a handful of integers."""
+    last = store.properties(JOURNAL).get("last_batch")
+    found = delta if last is None else delta.where(F.col("batch_no") > last)
+    return sorted(r[0] for r in found.select("batch_no").distinct().collect() if r[0] is not None)
+
+
 def run_batch_replay(spark: SparkSession, store: TableStore, export: DataFrame, delta: DataFrame,
                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Apply extracts one batch_no at a time, persisting the journal after each.
@@ -103,20 +122,14 @@ def run_batch_replay(spark: SparkSession, store: TableStore, export: DataFrame,
     returned log collapses.
     """
     ensure_journal(store, export)
-    # The distinct batch numbers are a handful of integers; only they reach the driver.
-    batches = sorted(r[0] for r in delta.select("batch_no").distinct().collect() if r[0] is not None)
-    last = store.properties(JOURNAL).get("last_batch")
-    for b in batches:
-        if last is not None and b <= last:
-            continue
+    for b in new_batches(store, delta):
         batch = delta.filter(F.col("batch_no") == b)
-        staged, quarantine = merge_into_parts(store, batch, None, max_broadcast_rows, {"last_batch": b})
-        lines = store.read_staged(staged).count()
+        staged = merge_into_parts(store, batch, None, max_broadcast_rows, {"last_batch": b})
+        lines = store.read_staged(staged[0]).count()
         docs = merge.documents_in(batch)
         store.append(REPLAY_LOG, spark.createDataFrame(
             [(b, docs, lines)], "batch_no int, documents_applied bigint, lines_in_target bigint"))
-        quarantine_rows(store, quarantine)
-        store.commit(staged)
+        store.commit(*staged)
     schema = "batch_no int, documents_applied bigint, lines_in_target bigint"
     if not store.has_log(REPLAY_LOG):
         return spark.createDataFrame([], schema)

@@ -570,6 +570,12 @@ def recon_deposits_incremental(spark: SparkSession, source_dir: str) -> DataFram
                                            raw_sl(spark, source_dir), CFG)
 
 
+def close_after_each_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deposits close repeated after every GL extract: exceptions opened and resolved by each run."""
+    return incremental.close_after_each_extract(spark, fresh_store(spark, "close_after_each_extract"), raw_gl(spark, source_dir),
+                                                _delta(spark, source_dir), raw_sl(spark, source_dir), CFG)
+
+
 def gl_delta_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The journal after applying the extracts read as a stream."""
     return gl_delta.run_delta_stream(spark, fresh_store(spark, "gl_delta_stream_merge"), raw_gl(spark, source_dir),

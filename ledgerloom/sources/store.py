@@ -141,10 +141,18 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no published version under {self.root}")
         return self._read(name, commit)
 
-    def read_staged(self, staged: Staged) -> DataFrame:
-        """A staged version as readers will see it once committed."""
+    def read_staged(self, staged: Staged, keys: Optional[Sequence[str]] = None) -> DataFrame:
+        """A staged version as readers will see it once committed, or only some of its parts."""
+        if keys is not None:
+            return self._read_parts(staged.properties, keys)
         return self._read(staged.name, {"version": staged.version, **staged.properties})
 
+    def restage(self, name: str, **properties) -> Staged:
+        """The current version of a table with some properties changed."""
+        commit = self.current_commit(name)
+        kept = {k: v for k, v in commit.items() if k != "version"}
+        return Staged(name, commit["version"], {**kept, **properties}, commit["version"])
+
     def read_parts(self, name: str, keys: Sequence[str]) -> DataFrame:
         """Only the listed parts of a part-versioned table (absent parts contribute nothing)."""
         return self._read_parts(self.current_commit(name) or {}, keys)
