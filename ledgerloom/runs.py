@@ -19,7 +19,7 @@ from ledgerloom.functions import rtrim_length
 from ledgerloom.operators import (
     bank, cleanse, controls, exceptions, model, profile, quality, reconcile, reports, subledger,
 )
-from ledgerloom.plans import close, incremental, layers
+from ledgerloom.plans import account_keys, close, incremental, layers
 from ledgerloom.plans import merge as merge_plan
 from ledgerloom.schemas import GL_RAW, SL_RAW
 from ledgerloom.sources.store import fresh_store
@@ -398,6 +398,11 @@ def deposit_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame
     return subledger.match_transactions(read_table(spark, source_dir, "sl_transactions"), silver_gl_of(spark, source_dir), CFG)
 
 
+def customer_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lasting keys of all customer accounts, given load by load as the transactions arrived."""
+    return account_keys.key_monthly_loads(fresh_store(spark, "customer_account_keys"), read_table(spark, source_dir, "sl_transactions"))
+
+
 # -- bank ---------------------------------------------------------------------------
 
 def _statements(spark: SparkSession, source_dir: str) -> DataFrame:
