@@ -82,6 +82,8 @@ class ReconConfig:
     sl_widths: tuple[tuple[str, int], ...] = SL_WIDTHS
     # Reference tables above this many rows are joined by shuffle, not broadcast.
     broadcast_row_limit: int = 1_000_000
+    # Whether layer loads also count the NULLs of every column while writing.
+    count_nulls: bool = False
     gl_source_name: str = "gl_journal_export"
     sl_source_name: str = "sl_aggregates_export"
     side_labels: tuple[str, str] = field(default=("GL", "SL"))

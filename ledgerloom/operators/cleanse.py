@@ -12,14 +12,14 @@ import datetime as _dt
 from functools import reduce
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import (
     clearing_status, credit_part, debit_part, decode_category, decode_reversal_flag,
     document_type_label, parse_amount, prior_period_flag, reversal_from_suffix, sl_join_code,
 )
-from ledgerloom.schemas import GL_RAW_COLUMNS, SILVER_GL, SL_RAW_COLUMNS
+from ledgerloom.schemas import GL_RAW_COLUMNS, SILVER_GL, SILVER_SL, SL_RAW_COLUMNS
 
 GL_REQUIRED = ("company_code", "document_number", "document_type", "posting_date", "account")
 
@@ -61,13 +61,13 @@ def silver_gl(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
     required = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in GL_REQUIRED])
     readable = F.col("amount_in_local_currency").isNull() | F.col("_amount").isNotNull()
     kept = staged.filter(required & readable)
-    return kept.select(*[c.alias(name) for name, c in _gl_columns(cfg, load_time, source_name).items()])
+    return kept.select(*[c.alias(name) for name, c in _silver(SILVER_GL, _gl_columns(cfg, load_time, source_name)).items()])
 
 
 def _gl_columns(cfg: ReconConfig, load_time: Optional[_dt.datetime], source_name: Optional[str]) -> dict[str, Column]:
-    """The 22 silver columns of a line whose amount is in ``_amount``."""
+    """The silver columns that differ from the raw ones, of a line whose amount is in ``_amount``."""
     doc_type = F.upper(F.col("document_type"))
-    made = {
+    return {
         "cleared_open_items_symbol": clearing_status(F.col("cleared_open_items_symbol")),
         "document_type": doc_type,
         "document_type_description": document_type_label(doc_type, cfg.document_type_labels),
@@ -78,29 +78,30 @@ def _gl_columns(cfg: ReconConfig, load_time: Optional[_dt.datetime], source_name
         "dwh_create_date": _load_stamp(load_time, cfg),
         "dwh_source_file": F.lit(source_name or cfg.gl_source_name),
     }
-    return {name: made.get(name, F.col(name)) for name in SILVER_GL.fieldNames()}
 
 
-#: Whether a row of a split load was kept or rejected.
-OUTCOME, KEPT, REJECTED = "_outcome", "kept", "rejected"
+def _silver(schema: T.StructType, made: dict[str, Column]) -> dict[str, Column]:
+    """All silver columns: those made, and the others as they are in the raw table."""
+    return {name: made.get(name, F.col(name)) for name in schema.fieldNames()}
 
 
-def _split(staged: DataFrame, silver: dict[str, Column], raw_columns: list[str]) -> DataFrame:
+def _split(staged: DataFrame, schema: T.StructType, made: dict[str, Column], raw_columns: list[str]) -> DataFrame:
     """Kept rows in their silver columns and rejected ones in their raw columns, side by side in one frame.
 
-    ``reason`` is NULL for kept rows.  A column that both forms have holds the one that counts.
+    ``reason`` is NULL for kept rows.  A column that both forms have but silver changes
+    holds the one that counts; other silver columns mean nothing in rejected rows.
     """
     kept = F.col("reason").isNull()
-    columns = [(F.when(kept, c).otherwise(F.col(name)) if name in raw_columns else F.when(kept, c)).alias(name) for name, c in silver.items()]
-    return staged.select(*columns, *[F.when(~kept, F.col(c)).alias(c) for c in raw_columns if c not in silver],
-                         "reason", F.when(kept, KEPT).otherwise(REJECTED).alias(OUTCOME))
+    columns = [(F.when(kept, c).otherwise(F.col(name)) if name in made and name in raw_columns else c).alias(name)
+               for name, c in _silver(schema, made).items()]
+    return staged.select(*columns, *[F.when(~kept, F.col(c)).alias(c) for c in raw_columns if c not in schema.fieldNames()], "reason")
 
 
 def split_gl(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
              source_name: Optional[str] = None) -> DataFrame:
-    """``silver_gl`` and ``silver_gl_rejects`` from one reading of the raw lines, told apart by ``OUTCOME``."""
+    """``silver_gl`` and ``silver_gl_rejects`` from one reading of the raw lines, told apart by ``reason``."""
     staged = _with_amount(raw).withColumn("reason", gl_reject_reason(F.col("_amount")))
-    return _split(staged, _gl_columns(cfg, load_time, source_name), GL_RAW_COLUMNS)
+    return _split(staged, SILVER_GL, _gl_columns(cfg, load_time, source_name), GL_RAW_COLUMNS)
 
 
 def silver_gl_rejects(raw: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def silver_sl(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
     floor, upper = sl_date_window(cfg)
     d = F.col("transaction_posting_date")
     kept = raw.filter((d > F.lit(floor)) & (d < F.lit(upper)) & F.col("transaction_type_code").isNotNull())
-    return kept.select(*[c.alias(name) for name, c in _sl_columns(cfg, load_time, source_name).items()])
+    return kept.select(*[c.alias(name) for name, c in _silver(SILVER_SL, _sl_columns(cfg, load_time, source_name)).items()])
 
 
 def _sl_columns(cfg: ReconConfig, load_time: Optional[_dt.datetime], source_name: Optional[str]) -> dict[str, Column]:
@@ -150,7 +151,6 @@ def _sl_columns(cfg: ReconConfig, load_time: Optional[_dt.datetime], source_name
     flag = F.col("transaction_reversal_flag")
     total = F.col("transaction_total_amount")
     return {
-        "transaction_posting_date": F.col("transaction_posting_date"),
         "transaction_type_code": sl_join_code(F.col("transaction_type_code"), flag),
         "transaction_category": decode_category(category),
         "transaction_reversal_flag": decode_reversal_flag(flag),
@@ -163,9 +163,9 @@ def _sl_columns(cfg: ReconConfig, load_time: Optional[_dt.datetime], source_name
 
 def split_sl(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
              source_name: Optional[str] = None) -> DataFrame:
-    """``silver_sl`` and ``silver_sl_rejects`` from one reading of the raw rows, told apart by ``OUTCOME``."""
+    """``silver_sl`` and ``silver_sl_rejects`` from one reading of the raw rows, told apart by ``reason``."""
     staged = raw.select(*SL_RAW_COLUMNS, sl_reject_reason(cfg).alias("reason"))
-    return _split(staged, _sl_columns(cfg, load_time, source_name), SL_RAW_COLUMNS)
+    return _split(staged, SILVER_SL, _sl_columns(cfg, load_time, source_name), SL_RAW_COLUMNS)
 
 
 def silver_sl_rejects(raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG) -> DataFrame:

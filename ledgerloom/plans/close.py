@@ -38,10 +38,9 @@ def publish_statements(store: TableStore, feed_a: DataFrame, feed_b: DataFrame,
     lines = bank.statement_lines(feed_a, feed_b, bank_accounts, cfg.broadcast_row_limit)
     known = F.col("bank_account").isNotNull()
     quarantine = T.StructType([*STATEMENT.fields, T.StructField("external_number", T.StringType())])
-    totals = {**layers.controls(STATEMENTS, STATEMENT.fieldNames(), known),
-              **layers.controls(STATEMENT_QUARANTINE, quarantine.fieldNames(), ~known)}
-    store.commit(*store.stage_split(lines.withColumn("_known", F.when(known, "yes").otherwise("no")), "_known",
-                                    {"yes": (STATEMENTS, STATEMENT), "no": (STATEMENT_QUARANTINE, quarantine)}, ["posting_date"], totals))
+    store.commit(*store.stage_split(
+        lines, {STATEMENTS: ("bank_account IS NOT NULL", STATEMENT), STATEMENT_QUARANTINE: ("bank_account IS NULL", quarantine)},
+        ["posting_date"], {**layers.controls(STATEMENTS, known), **layers.controls(STATEMENT_QUARANTINE, ~known)}))
     return store.read(STATEMENTS)
 
 
@@ -58,7 +57,7 @@ def close_exports(spark: SparkSession, exports: dict[str, DataFrame], bank_accou
     layers.load_gold(spark, store, cfg)
 
     def publish(name: str, df: DataFrame, **how) -> DataFrame:
-        store.commit(layers.stage_controlled(store, name, df, **how))
+        store.commit(layers.stage_controlled(store, name, df, cfg, **how))
         return store.read(name)
 
     recon = publish(RECON_DEPOSITS, reconcile.recon_deposits(store.read(layers.FACT), cfg), sort_within=["posting_date"])

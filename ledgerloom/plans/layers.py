@@ -59,8 +59,8 @@ def _amount_columns(name: str) -> Optional[tuple[Column, Column]]:
             FACT: (stacked("dr"), stacked("cr"))}.get(name)
 
 
-def controls(name: str, columns: Sequence[str], counted: Optional[Column] = None) -> dict[str, Column]:
-    """Aggregates to take while a table is written: its rows, its debits and credits, and the values in each column.
+def controls(name: str, counted: Optional[Column] = None, filled: Sequence[str] = ()) -> dict[str, Column]:
+    """Aggregates to take while a table is written: its rows, its debits and credits, and the values in the ``filled`` columns.
 
     Rows that are not ``counted`` belong to another table of the same write; load stamps (``dwh_``) are left out.
     """
@@ -68,26 +68,27 @@ def controls(name: str, columns: Sequence[str], counted: Optional[Column] = None
     totals = {f"{name}.rows": F.count_if(counted)}
     for side, amount in zip(("debit", "credit"), _amount_columns(name) or ()):
         totals[f"{name}.{side}"] = F.coalesce(F.sum(F.when(counted, amount)), F.lit(0)).cast(_D38)
-    return totals | {f"{name}.filled.{c}": F.count_if(counted & F.col(c).isNotNull()) for c in columns if not c.startswith("dwh_")}
+    return totals | {f"{name}.filled.{c}": F.count_if(counted & F.col(c).isNotNull()) for c in filled if not c.startswith("dwh_")}
 
 
-def stage_controlled(store: TableStore, name: str, df: DataFrame, more: Optional[dict[str, Column]] = None, **how) -> Staged:
+def stage_controlled(store: TableStore, name: str, df: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
+                     more: Optional[dict[str, Column]] = None, **how) -> Staged:
     """Stage a table together with its control totals."""
-    return store.stage(name, df, totals={**controls(name, df.columns), **(more or {})}, **how)
+    return store.stage(name, df, totals={**controls(name, filled=df.columns if cfg.count_nulls else ()), **(more or {})}, **how)
 
 
 def _stage_split(store: TableStore, df: DataFrame, kept: tuple[str, T.StructType], rejected: tuple[str, T.StructType],
-                 sort_within: Sequence[str] = ()) -> list[Staged]:
+                 cfg: ReconConfig, sort_within: Sequence[str] = ()) -> list[Staged]:
     ok = F.col("reason").isNull()
-    totals = {**controls(kept[0], kept[1].fieldNames(), ok), **controls(rejected[0], rejected[1].fieldNames(), ~ok)}
-    return store.stage_split(df, cleanse.OUTCOME, {cleanse.KEPT: kept, cleanse.REJECTED: rejected}, sort_within, totals)
+    totals = {**controls(kept[0], ok, kept[1].fieldNames() if cfg.count_nulls else ()), **controls(rejected[0], ~ok)}
+    return store.stage_split(df, {kept[0]: ("reason IS NULL", kept[1]), rejected[0]: ("reason IS NOT NULL", rejected[1])}, sort_within, totals)
 
 
 def stage_silver_gl(store: TableStore, raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
                     source_name: Optional[str] = None) -> list[Staged]:
     """Silver GL and its rejects, from one pass over the raw lines."""
     rejects = T.StructType([*GL_RAW.fields, T.StructField("reason", T.StringType())])
-    return _stage_split(store, cleanse.split_gl(raw, cfg, load_time, source_name), (SILVER_GL, SILVER_GL_SCHEMA), (SILVER_GL_REJECTS, rejects))
+    return _stage_split(store, cleanse.split_gl(raw, cfg, load_time, source_name), (SILVER_GL, SILVER_GL_SCHEMA), (SILVER_GL_REJECTS, rejects), cfg)
 
 
 def stage_silver_sl(store: TableStore, raw: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG, load_time: Optional[_dt.datetime] = None,
@@ -95,7 +96,7 @@ def stage_silver_sl(store: TableStore, raw: DataFrame, cfg: ReconConfig = DEFAUL
     """Silver SL, ordered by date within files, and its rejects, from one pass over the raw rows."""
     rejects = T.StructType([*SL_RAW.fields, T.StructField("reason", T.StringType())])
     return _stage_split(store, cleanse.split_sl(raw, cfg, load_time, source_name), (SILVER_SL, SILVER_SL_SCHEMA), (SILVER_SL_REJECTS, rejects),
-                        ["transaction_posting_date"])
+                        cfg, ["transaction_posting_date"])
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -105,9 +106,9 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 # -- bronze -----------------------------------------------------------------------
 
 def stage_bronze(store: TableStore, name: str, source: DataFrame, schema: T.StructType,
-                 widths: Sequence[tuple[str, int]]) -> Staged:
+                 widths: Sequence[tuple[str, int]], cfg: ReconConfig = DEFAULT_CONFIG) -> Staged:
     """A raw table under its fixed schema; a value wider than declared fails the load."""
-    return stage_controlled(store, name, guard_widths(conform(source, schema), widths))
+    return stage_controlled(store, name, guard_widths(conform(source, schema), widths), cfg)
 
 
 def _rows(staged: Staged) -> int:
@@ -122,8 +123,8 @@ def load_bronze(spark: SparkSession, gl_source: DataFrame, sl_source: DataFrame,
     An over-wide value (or, for CSV sources, an unreadable date or amount)
     fails the load; the SL load does not start when the GL load failed.
     """
-    gl = stage_bronze(store, BRONZE_GL, gl_source, GL_RAW, cfg.gl_widths)
-    sl = stage_bronze(store, BRONZE_SL, sl_source, SL_RAW, cfg.sl_widths)
+    gl = stage_bronze(store, BRONZE_GL, gl_source, GL_RAW, cfg.gl_widths, cfg)
+    sl = stage_bronze(store, BRONZE_SL, sl_source, SL_RAW, cfg.sl_widths, cfg)
     store.commit(gl, sl, *[store.stage(name, df) for name, df in (others or {}).items()])
     record_audit(spark, store, [BRONZE_GL, BRONZE_SL], run_time or cfg.as_of)
     # What was read is counted on the way in, what was written from the files themselves.
@@ -154,8 +155,8 @@ def load_gold(spark: SparkSession, store: TableStore, cfg: ReconConfig = DEFAULT
     """The deposits fact (rows ordered by posting date within files) and the code dimension."""
     s_gl, s_sl = store.read(SILVER_GL), store.read(SILVER_SL)
     sides = {f"{label}.rows": F.count_if(F.col("source_system") == label) for label in cfg.side_labels}
-    fact = stage_controlled(store, FACT, model.fact_deposits_movement(s_gl, s_sl, cfg), sides, cluster_by=["posting_date"])
-    dim = stage_controlled(store, DIM, model.dim_transaction_codes(s_gl, s_sl, cfg, load_time), sides)
+    fact = stage_controlled(store, FACT, model.fact_deposits_movement(s_gl, s_sl, cfg), cfg, sides, cluster_by=["posting_date"])
+    dim = stage_controlled(store, DIM, model.dim_transaction_codes(s_gl, s_sl, cfg, load_time), cfg, sides)
     store.commit(fact, dim)
     rows = [(st.name, _rows(st), *[st.properties["totals"][label] for label in sides]) for st in (fact, dim)]
     return _report(spark, rows, "table_name string, rows bigint, gl_rows bigint, sl_rows bigint")
@@ -182,7 +183,10 @@ def record_audit(spark: SparkSession, store: TableStore, tables: Sequence[str],
 
 
 def record_null_counts(spark: SparkSession, store: TableStore, tables: Sequence[str], run_time: _dt.datetime) -> DataFrame:
-    """NULLs in every column of published tables, as counted while they were written; also appended to their log."""
+    """NULLs in every column of published tables, as counted while they were written; also appended to their log.
+
+    The loads count them with ``count_nulls`` set.
+    """
     rows = [(name, key.removeprefix("filled."), t["rows"], t["rows"] - filled) for name in tables
             for t in [_totals(store, name)] for key, filled in t.items() if key.startswith("filled.")]
     counts = spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, null_count bigint")

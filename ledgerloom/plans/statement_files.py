@@ -94,6 +94,6 @@ def load_statements(store: TableStore, files: list[tuple[DataFrame, Layout]], ba
     lines = reduce(DataFrame.unionByName, [statement_lines(df, layout) for df, layout in files])
     joined = lines.join(sized(accounts, max_broadcast_rows), F.col("external_number") == F.col("_known"), "left").drop("_known")
     reason = F.when(F.col("date_format").isNull(), "ambiguous dates").when(F.col("bank_account").isNull(), "unknown account")
-    sorted_out = joined.withColumn("reason", reason).withColumn("_fate", F.when(reason.isNull(), "loaded").otherwise("quarantined"))
-    store.commit(*store.stage_split(sorted_out, "_fate", {"loaded": (LOADED, LOADED_COLUMNS), "quarantined": (QUARANTINED, QUARANTINE_COLUMNS)}, ["posting_date"]))
+    store.commit(*store.stage_split(joined.withColumn("reason", reason), {
+        LOADED: ("reason IS NULL", LOADED_COLUMNS), QUARANTINED: ("reason IS NOT NULL", QUARANTINE_COLUMNS)}, ["posting_date"]))
     return store.read(LOADED)

@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerloom.config import DEFAULT_CONFIG as CFG
+from ledgerloom.config import DEFAULT_CONFIG as CFG, ReconConfig
 from ledgerloom.functions import rtrim_length
 from ledgerloom.operators import (
     bank, cleanse, controls, exceptions, model, profile, quality, reconcile, reports, subledger,
@@ -481,9 +481,9 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
                               fresh_store(spark, "load_bronze"), CFG)
 
 
-def _bronze_store(spark: SparkSession, source_dir: str, label: str):
+def _bronze_store(spark: SparkSession, source_dir: str, label: str, cfg: ReconConfig = CFG):
     store = fresh_store(spark, label)
-    layers.load_bronze(spark, raw_gl(spark, source_dir), raw_sl(spark, source_dir), store, CFG)
+    layers.load_bronze(spark, raw_gl(spark, source_dir), raw_sl(spark, source_dir), store, cfg)
     return store
 
 
@@ -510,9 +510,10 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs in every column of every layer table after a full load."""
-    store = _bronze_store(spark, source_dir, "load_null_audit")
-    layers.load_silver(spark, store, CFG)
-    layers.load_gold(spark, store, CFG)
+    cfg = CFG.with_(count_nulls=True)
+    store = _bronze_store(spark, source_dir, "load_null_audit", cfg)
+    layers.load_silver(spark, store, cfg)
+    layers.load_gold(spark, store, cfg)
     tables = [layers.BRONZE_GL, layers.BRONZE_SL, layers.SILVER_GL, layers.SILVER_SL, layers.FACT, layers.DIM]
     return layers.record_null_counts(spark, store, tables, CFG.as_of)
 

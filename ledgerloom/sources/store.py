@@ -128,7 +128,7 @@ class TableStore:
 
     def properties(self, name: str) -> dict:
         commit = self.current_commit(name) or {}
-        return {k: v for k, v in commit.items() if k not in ("version", "parts", "schema")}
+        return {k: v for k, v in commit.items() if k not in ("version", "parts", "schema", "path", "where")}
 
     def parts(self, name: str) -> list[str]:
         """Keys of a part-versioned table's parts."""
@@ -160,6 +160,9 @@ class TableStore:
     def _read(self, name: str, commit: dict) -> DataFrame:
         if "parts" in commit:
             return self._read_parts(commit, commit["parts"])
+        if "where" in commit:
+            names = T.StructType.fromJson(json.loads(commit["schema"])).fieldNames()
+            return self.spark.read.parquet(f"{self.root}/{commit['path']}").where(commit["where"]).select(*names)
         return self.spark.read.parquet(f"{self.root}/{name}/{commit['version']}")
 
     def _read_parts(self, commit: dict, keys: Iterable[str]) -> DataFrame:
@@ -228,21 +231,19 @@ class TableStore:
         schema = df.drop(part_col).schema.json()
         return replace(staged, properties={**staged.properties, "parts": parts, "schema": schema})
 
-    def stage_split(self, df: DataFrame, by: str, tables: dict[str, tuple[str, T.StructType]],
-                    sort_within: Sequence[str] = (), totals: Optional[dict[str, Column]] = None) -> list[Staged]:
-        """Write ``df`` once and make a table of each listed value of ``by``: (name, its columns).
+    def stage_split(self, df: DataFrame, tables: dict[str, tuple[str, T.StructType]], sort_within: Sequence[str] = (),
+                    totals: Optional[dict[str, Column]] = None) -> list[Staged]:
+        """Write ``df`` once and make several tables of it: by name, which rows (an SQL condition) and which columns.
 
-        The tables share the write's totals.
+        The rows lie together in one folder, as they come, and each table selects its
+        own; Parquet keeps apart what the columns of the others take.  The tables
+        share the write's totals.
         """
-        first = next(iter(tables.values()))[0]
-        # No shuffle: every task writes a file to each of the few folders.
-        rows = df.sortWithinPartitions(by, *sort_within) if sort_within else df
-        before = {name: (self.current_commit(name) or {}).get("version") for name, _ in tables.values()}
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        found = self._write(f"{first}/{version}", rows, [by], totals)
-        folders = self._folders(first, version, by)
-        return [Staged(name, version, {"totals": found, "schema": schema.json(), "parts": {k: v for k, v in folders.items() if k == value}}, before[name])
-                for value, (name, schema) in tables.items()]
+        path = f"{next(iter(tables))}/v-{uuid.uuid4().hex[:12]}"
+        before = {name: (self.current_commit(name) or {}).get("version") for name in tables}
+        found = self._write(path, df.sortWithinPartitions(*sort_within) if sort_within else df, (), totals)
+        return [Staged(name, path.split("/")[1], {"totals": found, "schema": schema.json(), "path": path, "where": where}, before[name])
+                for name, (where, schema) in tables.items()]
 
     def publish(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
                 sort_within: Iterable[str] = (), totals: Optional[dict[str, Column]] = None,

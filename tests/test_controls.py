@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from ledgerloom.operators import bank, controls
+from ledgerloom.config import DEFAULT_CONFIG
 from ledgerloom.plans import close, layers
 from ledgerloom.sources.store import TableStore
 
@@ -58,7 +59,7 @@ def test_value_date_pairs_what_booking_date_misses(spark):
 
 def test_close_audits_every_table_and_counts_nulls(spark, data_root, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    close.daily_close(spark, os.path.join(data_root, "sf0.001"), store)
+    close.daily_close(spark, os.path.join(data_root, "sf0.001"), store, DEFAULT_CONFIG.with_(count_nulls=True))
     audited = {r.table_name for r in store.read_log(layers.AUDIT).collect()}
     assert audited == {layers.BRONZE_GL, layers.BRONZE_SL, *close.AUDITED}
     found = {r.column_name: r for r in layers.record_null_counts(spark, store, [layers.SILVER_GL], datetime(2026, 1, 1)).collect()}
