@@ -2,9 +2,9 @@
 
 The library splits a text into pieces (a word with its leading space, a run
 of digits, ...) and encodes each by itself, so a piece seen before need not be
-encoded again.  ``Pieces`` finds the same pieces with array operations.  Texts
-it can't split with certainty -- those with a special token's string or with a
-character this Python's Unicode tables don't know -- go to the library whole.
+encoded again.  ``Pieces`` finds the same pieces with array operations.  The library
+is asked about characters that this Python's Unicode tables don't know, and texts with a special
+token's string go to it whole.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ class Pieces:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.ids, self.ranked = Cached(self._ids), self._ranked()
+        self.ids, self.kinds, self.ranked = Cached(self._ids), Cached(self._kind), self._ranked()
 
     def written(self, piece: str) -> str:
         return piece.encode().decode("latin-1").translate(byte_letters())
@@ -90,14 +90,19 @@ class Pieces:
                  if i not in self.library.get_added_tokens_decoder()}
         return tiktoken.Encoding("merges", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def starts(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Where the text's pieces start, and each character's class; None if the library must split it."""
-        if any(s in text for s in self.special):
-            return None
+    def _kind(self, character: str) -> int:
+        """A character's class as the library sees it: letters and digits each join their like."""
+        together = lambda other: len(self.library.pre_tokenizer.pre_tokenize_str(other + character)) == 1
+        return LETTER if together("a") else NUMBER if together("1") else OTHER
+
+    def ordinary_starts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces of a text start in which no special token counts, and each character's class."""
         points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         kinds = character_classes()[points]
-        if (kinds == UNKNOWN).any():
-            return None
+        unknown = np.flatnonzero(kinds == UNKNOWN)
+        if len(unknown):
+            found, which = np.unique(points[unknown], return_inverse=True)
+            kinds[unknown] = np.array([self.kinds[chr(c)] for c in found.tolist()], np.uint8)[which]
         begins = np.ones(len(points), bool)
         begins[1:] = kinds[1:] != kinds[:-1]
         # The last white space before other text stands apart; a plain space joins what follows.
@@ -114,10 +119,10 @@ class Pieces:
         return np.flatnonzero(begins), kinds
 
     def split(self, text: str) -> list[str] | None:
-        found = self.starts(text)
-        if found is None:
+        """The text's pieces; None if the library must find special tokens first."""
+        if any(s in text for s in self.special):
             return None
-        at = [*found[0].tolist(), len(text)]
+        at = [*self.ordinary_starts(text)[0].tolist(), len(text)]
         return [text[a:b] for a, b in zip(at, at[1:])]
 
     def encode(self, text: str) -> np.ndarray:

@@ -10,6 +10,8 @@ when cut anywhere, and how much of it fits a budget, without encoding again.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,13 @@ class PrefixCounts:
     def __init__(self, path: str):
         self.pieces = Pieces(path)
         self.vocabulary = self.pieces.library.get_vocab(with_added_tokens=False)
-        self.longest = max(map(len, self.vocabulary))
+        #: Length of the longest entry with these three last characters; where there is none, only shorter ones can end.
+        self.reach: dict[str, int] = {}
+        for token in self.vocabulary:
+            if len(token) > 2:
+                self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
+        special = sorted(self.pieces.special, key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.apart = Cached(self._apart)
         self.tables = Cached(self._table)
 
@@ -34,10 +42,10 @@ class PrefixCounts:
         """Counts after each character of one piece, as little-endian 32-bit numbers."""
         if piece in ("'re", "'ve", "'ll"):  # cut short, they aren't contractions
             return np.array([1, 2, len(self.pieces.ids[piece]) // 4], "<u4").tobytes()
-        text, vocabulary, apart = self.pieces.written(piece), self.vocabulary, self.apart
+        text, vocabulary, apart, reach = self.pieces.written(piece), self.vocabulary, self.apart, self.reach
         counts, last = [0], [""]
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - reach.get(text[end - 3:end] if end > 2 else "", 2)), end):
                 token = text[start:end]
                 if token in vocabulary and apart[last[start], token]:
                     counts.append(counts[start] + 1)
@@ -47,12 +55,27 @@ class PrefixCounts:
         return np.array(counts, "<u4")[ends].tobytes()
 
     def of(self, text: str) -> np.ndarray:
-        """How many tokens the first 1, 2, ... characters of the text have."""
+        """How many tokens the first 1, 2, ... characters of the text have.
+
+        A special token's string is one token as soon as it is complete and ordinary
+        text until then; what follows it is encoded by itself.
+        """
+        parts, done, base = [], 0, 0
+        for found in self.special.finditer(text) if self.special else ():
+            before = self._ordinary(text[done:found.end() - 1])
+            parts += [before + base, [base + self._tokens(before, found.start() - done) + 1]]
+            base, done = parts[-1][0], found.end()
+        return np.concatenate([*parts, self._ordinary(text[done:]) + base]).astype("<u4")
+
+    @staticmethod
+    def _tokens(counts: np.ndarray, characters: int) -> int:
+        return int(counts[characters - 1]) if characters else 0
+
+    def _ordinary(self, text: str) -> np.ndarray:
+        """The same for text in which no special token counts."""
         if not text:
             return np.zeros(0, "<u4")
-        found = self.pieces.starts(text)
-        if found is None:
-            return self._by_library(text)
+        found = self.pieces.ordinary_starts(text)
         starts, kinds = found
         at = [*starts.tolist(), len(text)]
         pieces = [text[a:b] for a, b in zip(at, at[1:])]
@@ -65,20 +88,6 @@ class PrefixCounts:
             counts[at[i]] = before[i - 1] + len(self.pieces.ids[pieces[i - 1] + pieces[i][0]]) // 4
         return counts
 
-    def _by_library(self, text: str) -> np.ndarray:
-        """Texts with special tokens or unknown characters: each line's tail is encoded anew for each prefix."""
-        counts, done, base = np.empty(len(text), "<u4"), 0, 0
-        encode = lambda t: self.pieces.library.encode(t, add_special_tokens=False)
-        found = encode(text)
-        # A token that ends a run of letters or digits before a plain space ends all prefixes' pieces too.
-        safe = [(b, i + 1) for i, (_, b) in enumerate(found.offsets)
-                if b < len(text) and text[b - 1].isascii() and text[b - 1].isalnum() and text[b] == " "]
-        for end, tokens in [*safe, (len(text), len(found.ids))]:
-            for i in range(done + 1, end + 1):
-                counts[i - 1] = base + len(encode(text[done:i]).ids)
-            done, base = end, tokens
-        return counts
-
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """Per document: ``n_tokens``, ``over_limit`` and ``chars_within_limit``, the longest prefix of at most ``limit`` tokens.
@@ -98,8 +107,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
 
         return read
 
-    return (map_texts(docs, start, "n_bytes bigint, n_tokens bigint, chars_within_limit bigint")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    found = map_texts(docs, start, "n_bytes bigint, n_tokens bigint, chars_within_limit bigint")
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "chars_within_limit")
 
 
 def prefix_tables(docs: DataFrame, tokenizer: str) -> DataFrame:

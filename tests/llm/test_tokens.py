@@ -11,7 +11,7 @@ from ledgerloom.llm.packing import Packer, pack
 from ledgerloom.llm.token_counts import PrefixCounts, prefix_tables, token_counts
 
 PARTS = [" ", "  ", "\n", "\t", "a", "th", "e", "'s", "'re", "'", "'l", "é", "ß", "漢", "字", "😀", "1", "23", ".", "...", " \n ",
-         "Don't", "\r\n", "xxxxx", "²", "\x1c", "<|endoftext|>", "͸"]
+         "Don't", "\r\n", "xxxxx", "²", "\x1c", "\u0378", "\U0001CCF0", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +32,21 @@ def test_counts_of_all_prefixes(path):
         assert table.of(text).tolist() == [count(text[:i]) for i in range(1, len(text) + 1)], text
 
 
+def test_long_texts_with_special_and_unknown_characters(path):
+    """Made-up texts of 100,000 characters; the second half must cost no more than the first."""
+    library, table = Tokenizer.from_file(path), PrefixCounts(path)
+    for text in ("漢字" * 25_000 + "<|endoftext|>" + "字漢" * 25_000, "\U0001FADF\u0378\U0001CCF0 a1" * 20_000):
+        counts = table.of(text)
+        for end in (1, 50_005, 50_012, 50_013, 50_014, len(text)):
+            assert counts[end - 1] == len(library.encode(text[:end], add_special_tokens=False).ids)
+
+
 def test_token_counts_of_odd_rows(spark, path):
     long = "many words " * 3000
     docs = spark.createDataFrame([(1, "two words"), (1, "two words"), (None, None), (2, ""), (3, long)], "doc_id bigint, text string")
     got = sorted(map(tuple, token_counts(docs, path, limit=10).collect()), key=str)
     n = len(Tokenizer.from_file(path).encode(long).ids)
-    assert got == [(1, 9, 2, 9, False), (1, 9, 2, 9, False), (2, 0, 0, 0, False), (3, len(long), n, 54, True), (None, 0, 0, 0, False)]
+    assert got == [(1, 9, 2, False, 9), (1, 9, 2, False, 9), (2, 0, 0, False, 0), (3, len(long), n, True, 54), (None, 0, 0, False, 0)]
     assert prefix_tables(docs.where("doc_id = 1").limit(1), path).first().prefix_tokens[-1] == 2
 
 
