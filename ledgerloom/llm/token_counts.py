@@ -11,7 +11,10 @@ when cut anywhere, and how much of it fits a budget, without encoding again.
 from __future__ import annotations
 
 import re
+from array import array
+from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +26,11 @@ from ledgerloom.llm.rows import map_texts
 class PrefixCounts:
     def __init__(self, path: str):
         self.pieces = Pieces(path)
-        self.vocabulary = self.pieces.library.get_vocab(with_added_tokens=False)
-        #: Length of the longest entry with these three last characters; where there is none, only shorter ones can end.
-        self.reach: dict[str, int] = {}
-        for token in self.vocabulary:
-            if len(token) > 2:
-                self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
+        #: Finds all entries that end at each character, the longest first.
+        self.endings = ahocorasick.Automaton()
+        for token in self.pieces.library.get_vocab(with_added_tokens=False):
+            self.endings.add_word(token, token)
+        self.endings.make_automaton()
         special = sorted(self.pieces.special, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.apart = Cached(self._apart)
@@ -41,18 +43,19 @@ class PrefixCounts:
     def _table(self, piece: str) -> bytes:
         """Counts after each character of one piece, as little-endian 32-bit numbers."""
         if piece in ("'re", "'ve", "'ll"):  # cut short, they aren't contractions
-            return np.array([1, 2, len(self.pieces.ids[piece]) // 4], "<u4").tobytes()
-        text, vocabulary, apart, reach = self.pieces.written(piece), self.vocabulary, self.apart, self.reach
-        counts, last = [0], [""]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - reach.get(text[end - 3:end] if end > 2 else "", 2)), end):
-                token = text[start:end]
-                if token in vocabulary and apart[last[start], token]:
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-        ends = np.cumsum([len(c.encode()) for c in piece]) if len(text) > len(piece) else slice(1, None)
-        return np.array(counts, "<u4")[ends].tobytes()
+            return array("I", [1, 2, len(self.pieces.ids[piece]) // 4]).tobytes()
+        text, apart = self.pieces.written(piece), self.apart
+        counts, last = [0] * (len(text) + 1), [""] * (len(text) + 1)
+        for end, token in self.endings.iter(text):
+            end += 1
+            if not counts[end]:
+                start = end - len(token)
+                if not start or apart[last[start], token]:
+                    counts[end] = counts[start] + 1
+                    last[end] = token
+        if len(text) > len(piece):  # one entry a character, not a byte
+            return array("I", [counts[end] for end in accumulate(len(c.encode()) for c in piece)]).tobytes()
+        return array("I", counts[1:]).tobytes()
 
     def of(self, text: str) -> np.ndarray:
         """How many tokens the first 1, 2, ... characters of the text have.
