@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
+#: What ``spaced_words`` takes for a word.
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 #: ASCII letters lower-cased; digits, letters and all non-ASCII characters kept; everything else a space.
 _PLAIN = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 0x20
                for b in range(256))
@@ -15,6 +20,13 @@ def spaced_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def without_words(text: str, ranges: list[list[int]]) -> str:
+    """The text without its words from each start up to each end, and without the white space after them."""
+    at = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+    ends = [0, *(at[end] for _, end in ranges)]
+    return "".join(text[a:b] for a, b in zip(ends, [*(at[start] for start, _ in ranges), len(text)]))
+
+
 def lowered_words(text: str | None) -> list[bytes]:
     """The same with ASCII letters lower-cased."""
     return text.encode().lower().split() if text else []
