@@ -16,8 +16,10 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.packing import pack
 from ledgerloom.llm.repeated_passages import without_repeats
+from ledgerloom.llm.rows import map_texts
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.toxicity import toxicity
+from ledgerloom.llm.words import without_words
 from ledgerloom.sources.store import work_root
 
 
@@ -38,15 +40,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     found = near_duplicates(docs.select("doc_id", "text", key.alias("text_key")), keep=("doc_id", "text_key"))
     first = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
     stay = first.select(F.struct("first.doc_id", "first.text_key").alias("_key"))
-    keyed = docs.withColumn("_key", F.struct("doc_id", key.alias("text_key")))
-    return keyed.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", key.alias("text_key")).alias("_key"))
+    return keyed.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes passages that an earlier document has out of the later ones; documents with nothing else go."""
-    found = without_repeats(_whole(docs), keep=("row",))
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    kept = found.where("n_removed = 0 or n_removed < n_words").withColumn("row", F.col("row").withField("text", text))
+    """Takes passages that an earlier document has out of the later ones; documents with nothing else go.
+
+    The rest of a text stays as it is, line breaks included.  Null and empty texts stay.
+    """
+    found = without_repeats(_whole(docs), keep=("row",)).where("n_removed = 0 or n_removed < n_words")
+    cut = found.select("row", "n_removed", F.struct("row.text", "removed").alias("text"))
+    cut = map_texts(cut, lambda: lambda t: (without_words(t["text"], t["removed"]) if t["removed"] else t["text"],), "left string", ("row", "n_removed"))
+    text = F.col("left")
+    kept = cut.withColumn("row", F.col("row").withField("text", text))
     if "n_chars" in docs.columns:
         changed = F.when(F.col("n_removed") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
         kept = kept.withColumn("row", F.col("row").withField("n_chars", changed))
