@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerloom.llm.bpe import Pieces
 from ledgerloom.llm.rows import fields_of, slices
 
-#: A task starts to fill windows when this many pieces wait, and stops at half of it.
+#: A task starts to fill windows when this many pieces wait that can fill one, and stops at half of it.
 POOL = 512
 
 
@@ -62,19 +62,21 @@ class Packer:
     """Places the pieces of one task; ``place`` and ``finish`` return rows (piece, sequence, offset)."""
 
     def __init__(self, capacity: int):
-        self.capacity, self.next, self.pool, self.waiting = capacity, count(), defaultdict(list), 0
+        self.capacity, self.next, self.pool, self.waiting, self.tokens = capacity, count(), defaultdict(list), 0, 0
 
     def place(self, piece: tuple, length: int) -> list[tuple]:
         if length == self.capacity:
             return [(piece, next(self.next), 0)]
         self.pool[length].append(piece)
         self.waiting += 1
+        self.tokens += length
         placed = []
-        while self.waiting >= POOL or placed and self.waiting > POOL // 2:
+        while self.tokens >= self.capacity and (self.waiting >= POOL or placed and self.waiting > POOL // 2):
             placed += self._window()
         return placed
 
     def _window(self) -> list[tuple]:
+        """Fills one window to its end; at least its capacity must wait."""
         sequence, offset, placed = next(self.next), 0, []
         for length, n in fullest({k: len(v) for k, v in self.pool.items()}, self.capacity).items():
             for _ in range(n):
@@ -83,8 +85,9 @@ class Packer:
             if not self.pool[length]:
                 del self.pool[length]
         self.waiting -= len(placed)
+        self.tokens -= self.capacity
         slack = self.capacity - offset
-        if slack and self.waiting:  # every piece left is longer than that
+        if slack:  # every piece left is longer than that
             length = max(self.pool)
             key, start, ids, whole = self.pool[length].pop()
             if not self.pool[length]:
@@ -95,7 +98,7 @@ class Packer:
 
     def finish(self) -> list[tuple]:
         """Full windows as long as the rest can fill one; then what remains in order, cut into a window for each binary digit of its length."""
-        full, tail = divmod(sum(n * len(p) for n, p in self.pool.items()), self.capacity)
+        full, tail = divmod(self.tokens, self.capacity)
         placed = [p for _ in range(full) for p in self._window()]
         rest = [p for n in sorted(self.pool, reverse=True) for p in self.pool[n]]
         windows = iter([1 << b for b in reversed(range(tail.bit_length())) if tail >> b & 1])
@@ -108,7 +111,7 @@ class Packer:
                 placed.append(((key, start, cut, whole), sequence, offset))
                 start, ids, offset = start + len(cut), ids[len(cut):], offset + len(cut)
         self.pool.clear()
-        self.waiting = 0
+        self.waiting = self.tokens = 0
         return placed
 
 

@@ -80,3 +80,13 @@ def test_few_documents_are_packed_whole():
         fills[sequence] = fills.get(sequence, 0) + len(ids)
     assert sorted(fills.values()) == [1, 2, 16, 16, 16, 16]
     assert sum(len(ids) < whole for (_, _, ids, whole), _, _ in placed) == 2  # one document, in the two last windows
+
+
+def test_very_short_documents_leave_no_padding():
+    """Far more than a pool of pieces that can't fill a window together."""
+    packer, fills = Packer(2048), {}
+    placed = [p for i in range(20_000) for p in packer.place((i, 0, np.zeros(1 + i % 6, "<u4"), 1 + i % 6), 1 + i % 6)]
+    for (_, _, ids, _), sequence, _ in placed + packer.finish():
+        fills[sequence] = fills.get(sequence, 0) + len(ids)
+    assert sum(fills.values()) == sum(1 + i % 6 for i in range(20_000))
+    assert all(n & (n - 1) == 0 for n in fills.values()) and sum(n < 2048 for n in fills.values()) <= 11
