@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import has_prefix, normalize_code
@@ -110,6 +110,11 @@ def subledger_cutoff_check(txns: DataFrame, raw_sl: DataFrame, cutoff_hours: int
     return agg.withColumn("status", status)
 
 
+def transaction_code() -> Column:
+    """A transaction's type code and reversal flag as the ledger spells them."""
+    return normalize_code(F.concat("transaction_type_code", "transaction_reversal_flag"))
+
+
 def match_transactions(txns: DataFrame, silver_gl: DataFrame, cfg: ReconConfig = DEFAULT_CONFIG,
                        account_prefix: str = "21001", max_days_late: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Single deposit transactions against the ledger lines that should stand for them.
@@ -120,10 +125,9 @@ def match_transactions(txns: DataFrame, silver_gl: DataFrame, cfg: ReconConfig =
     transaction and every line comes out exactly once.
     """
     keys = ["transaction_code", "side", "amount"]
-    code = normalize_code(F.concat("transaction_type_code", "transaction_reversal_flag"))
     category = F.col("transaction_category")
     left = distinct_transactions(txns).select(
-        code.alias("transaction_code"), F.when(category == "0", "D").when(category == "1", "C").alias("side"), "amount",
+        transaction_code().alias("transaction_code"), F.when(category == "0", "D").when(category == "1", "C").alias("side"), "amount",
         F.col("business_date").alias("day"), "txn_id")
     debit = F.col("amount_dr").isNotNull()
     right = silver_gl.where(F.col("account").startswith(account_prefix)).select(

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerloom.config import DEFAULT_CONFIG as CFG, ReconConfig
 from ledgerloom.functions import rtrim_length
 from ledgerloom.operators import (
-    bank, cleanse, controls, exceptions, model, profile, quality, reconcile, reports, subledger,
+    bank, bank_balances, cleanse, controls, exceptions, explain, model, profile, quality, reconcile, reports, restatement, subledger,
 )
-from ledgerloom.plans import account_keys, close, incremental, layers
+from ledgerloom.plans import account_keys, close, history, incremental, layers
 from ledgerloom.plans import merge as merge_plan
 from ledgerloom.schemas import GL_RAW, SL_RAW
 from ledgerloom.sources.store import fresh_store
@@ -398,6 +398,17 @@ def deposit_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame
     return subledger.match_transactions(read_table(spark, source_dir, "sl_transactions"), silver_gl_of(spark, source_dir), CFG)
 
 
+def deposit_variance_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every deposit variance split into its causes: a wrong export, late postings, missing or extra items, other accounts."""
+    return explain.variance_bridge(recon_of(spark, source_dir), deposit_transaction_match(spark, source_dir), CFG)
+
+
+def deposit_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes suggested for deposit lines without a usable one, from the transactions that the ledger seems to miss."""
+    return explain.suggest_codes(silver_gl_of(spark, source_dir), read_table(spark, source_dir, "sl_transactions"),
+                                 deposit_transaction_match(spark, source_dir), max_broadcast_rows=CFG.broadcast_row_limit)
+
+
 def customer_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lasting keys of all customer accounts, given load by load as the transactions arrived."""
     return account_keys.key_monthly_loads(fresh_store(spark, "customer_account_keys"), read_table(spark, source_dir, "sl_transactions"))
@@ -541,6 +552,13 @@ def bank_statement_proof(spark: SparkSession, source_dir: str) -> DataFrame:
                                     read_table(spark, source_dir, "bank_accounts"), CFG.broadcast_row_limit)
 
 
+def bank_reconciliation_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bank balance led over to the books day by day: in transit, only at the bank, unexplained."""
+    return bank_balances.reconciliation_statement(
+        _statements(spark, source_dir), _ledger_bank_lines(spark, source_dir), read_table(spark, source_dir, "bank_balances"),
+        read_table(spark, source_dir, "bank_accounts"), CFG.broadcast_row_limit)
+
+
 def bank_value_date_recon(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statement lines paired with ledger lines on value date, beside their status by booking date."""
     return bank.recon_by_value_date(_statements(spark, source_dir), _ledger_bank_lines(spark, source_dir), CFG)
@@ -569,6 +587,18 @@ def gl_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:
                                        _delta(spark, source_dir), CFG.broadcast_row_limit)
 
 
+def gl_document_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each ledger document across the extracts, stored with its lines."""
+    store = fresh_store(spark, "gl_document_history")
+    history.add_extracts(store, raw_gl(spark, source_dir), _delta(spark, source_dir), CFG.broadcast_row_limit)
+    return history.document_history(store)
+
+
+def reported_month_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts' months that later extracts changed after they were reported."""
+    return restatement.changed_months(raw_gl(spark, source_dir), _delta(spark, source_dir), CFG)
+
+
 def recon_deposits_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deposits reconciliation refreshed for the days a delta merge touched."""
     store = fresh_store(spark, "recon_deposits_incremental")
