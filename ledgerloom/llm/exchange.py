@@ -51,11 +51,15 @@ def unpacked(data: bytes, dtype) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel()
 
 
-def requests(kind: str, chunk: int, sorted_keys: np.ndarray, buckets: int, **values: np.ndarray) -> list[dict]:
-    """A row for each bucket with its stretch of the sorted keys' values; every bucket is asked, so every one answers."""
+def requests(kind: str, chunk: int, sorted_keys: np.ndarray, buckets: int, ask_all: bool = False, **values: np.ndarray) -> list[dict]:
+    """A row for each bucket with its stretch of the sorted keys' values.
+
+    Buckets without a key of this chunk are left out, so there are never more rows than keys;
+    with ``ask_all`` they are asked too, for what they have to say beside their keys.
+    """
     edges = bucket_edges(sorted_keys, buckets)
     return [{"kind": kind, "bucket": b, "chunk": chunk, **{k: packed(v[lo:hi]) for k, v in values.items()}}
-            for b, (lo, hi) in enumerate(zip(edges.tolist(), edges[1:].tolist()))]
+            for b, (lo, hi) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if ask_all or hi > lo]
 
 
 def answers(rows: pa.Table, kind: str, field: str, dtype) -> np.ndarray:

@@ -82,7 +82,7 @@ class Chunk:
 
     def count_requests(self, chunk: int, buckets: int) -> list[dict]:
         return [r for n, g in enumerate(self.grams, 1) for r in requests(
-            f"count {n}", chunk, g.keys, buckets, keys=_short(g.keys, buckets),
+            f"count {n}", chunk, g.keys, buckets, ask_all=True, keys=_short(g.keys, buckets),
             counts=np.bincount(g.inverse, self.training[g.at], len(g.keys)).astype("<u4"))]
 
 
