@@ -91,7 +91,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep:
     benchmark = benchmark.select("item_id", "text").where("text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    found = docs.select(*keep, "text", F.array().cast("array<array<bigint>>").alias("_hits"),
+    found = docs.select(*dict.fromkeys((*keep, "text")), F.array().cast("array<array<bigint>>").alias("_hits"),
                         F.array().cast("array<bigint>").alias("_items"))
     spark = docs.sparkSession
     for block in range(blocks):
@@ -99,7 +99,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep:
         windows = item_windows([tuple(r) for r in rows], width)
         vocabulary = {w for window in windows for w in window.split()}
         sent = spark.sparkContext.broadcast(prefix_index(windows, document_frequency(docs, vocabulary)))
-        found = _search(found, sent, (*keep, "text") if block + 1 < blocks else keep, block > 0)
+        found = _search(found, sent, tuple(dict.fromkeys((*keep, "text"))) if block + 1 < blocks else keep, block > 0)
         if block + 1 < blocks:
             found = found.withColumnsRenamed({"hits": "_hits", "items": "_items"}).drop("n_words").checkpoint()
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, r: n + r[1] - r[0])

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,19 +29,19 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], tuple]
 
     ``start`` runs once in each task and returns the function that maps one
     text (or None) to a tuple of field values; with ``many``, a list of texts to
-    a list of tuples.
+    a list of tuples.  A text that is kept is sent to the tasks' Python once.
     """
-    docs = docs.select(*keep, F.col("text").alias("_text"))
     made = fields_of(fields)
-    schema = T.StructType([*docs.schema.fields[:-1], *made])
+    schema = T.StructType([*docs.select(*keep).schema, *made])
+    docs = docs.select(*dict.fromkeys((*keep, "text")))
     kinds = [to_arrow_type(f.dataType) for f in made]
 
     def run(batches):
         read = start()
         for part in slices(batches):
-            texts = part.column("_text").to_pylist()
+            texts = part.column("text").to_pylist()
             values = zip(*(read(texts) if many else map(read, texts)))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], *(pa.array(v, k) for v, k in zip(values, kinds))], names=schema.names)
+                [*part.columns[:len(keep)], *(pa.array(v, k) for v, k in zip(values, kinds))], names=schema.names)
 
     return docs.mapInArrow(run, schema)
