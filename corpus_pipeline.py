@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
@@ -23,15 +23,21 @@ from ledgerloom.llm.words import without_words
 from ledgerloom.sources.store import work_root
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """Each row as one column beside its id and text, so that no added column can clash with its own."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+def _apart(docs: DataFrame) -> DataFrame:
+    """Each row's other columns as one, so that no added column can clash with them, beside its id and text."""
+    return docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
+
+
+def _together(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that ``_apart`` took apart, some of them changed."""
+    changed = {"text": F.col("text"), **changed}
+    return found.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that the toxicity model rejects."""
-    scored = toxicity(_whole(docs), queries.toxicity_model(spark, folder), ("row",))
-    return scored.where("predicted = 0").select("row.*")
+    scored = toxicity(_apart(docs), queries.toxicity_model(spark, folder), ("row", "text"))
+    return _together(scored.where("predicted = 0"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,21 +55,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     The rest of a text stays as it is, line breaks included.  Null and empty texts stay.
     """
-    found = without_repeats(_whole(docs), keep=("row",)).where("n_removed = 0 or n_removed < n_words")
-    cut = found.select("row", "n_removed", F.struct("row.text", "removed").alias("text"))
+    found = without_repeats(_apart(docs), keep=("row", "text")).where("n_removed = 0 or n_removed < n_words")
+    cut = found.select("row", "n_removed", F.struct("text", "removed").alias("text"))
     cut = map_texts(cut, lambda: lambda t: (without_words(t["text"], t["removed"]) if t["removed"] else t["text"],), "left string", ("row", "n_removed"))
-    text = F.col("left")
-    kept = cut.withColumn("row", F.col("row").withField("text", text))
+    changed = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("n_removed") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-        kept = kept.withColumn("row", F.col("row").withField("n_chars", changed))
-    return kept.select("row.*")
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return _together(cut, docs.columns, **changed)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that hold a passage of a benchmark item."""
-    found = benchmark_hits(_whole(docs), queries.read(spark, folder, "benchmark"), keep=("row",))
-    return found.where("n_hit = 0").select("row.*")
+    found = benchmark_hits(_apart(docs), queries.read(spark, folder, "benchmark"), keep=("row", "text"))
+    return _together(found.where("n_hit = 0"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
