@@ -48,7 +48,8 @@ def merge_into_parts(store: TableStore, delta: DataFrame, high_water: Optional[_
     Touched days are the posting dates of the batch documents' current journal lines
     (found with a key-only semi-join over the journal) and of their new
     lines; that set is bounded by the calendar, so it is the one thing
-    brought to the driver.  Only their months are rewritten.  The days join the journal's
+    brought to the driver.  Only their months are rewritten, and lines that stay are copied
+    month by month without a shuffle.  The days join the journal's
     ``stale_days``, which wait there until whatever is derived from them has been refreshed.
     """
     valid, quarantine = merge.split_delta(merge.after_mark(delta, high_water))
@@ -60,12 +61,12 @@ def merge_into_parts(store: TableStore, delta: DataFrame, high_water: Optional[_
         .join(keys, merge.DOC_KEY, "left_semi").select("posting_date")
     days = [r[0] for r in removed.union(current.select("posting_date")).distinct().collect()]
     months = sorted({month_of(day) for day in days})
-    kept = (merge.with_doc_key(store.read_parts(JOURNAL, months))
-            .join(keys, merge.DOC_KEY, "left_anti").select(*merge.GL_RAW_COLUMNS))
-    rows = kept.unionByName(current.select(*merge.GL_RAW_COLUMNS)).withColumn(MONTH, posting_month())
+    kept = {month: merge.with_doc_key(store.read_parts(JOURNAL, [month])).join(keys, merge.DOC_KEY, "left_anti").select(*merge.GL_RAW_COLUMNS)
+            for month in sorted({*months} & {*store.parts(JOURNAL)})}
+    rows = current.select(*merge.GL_RAW_COLUMNS).withColumn(MONTH, posting_month())
     before = store.properties(JOURNAL)
     stale = {*before.get("stale_days", ()), *(day.isoformat() for day in days if day)}
-    return [store.stage_parts(JOURNAL, rows, MONTH, months, {**before, **properties, "stale_days": sorted(stale)}),
+    return [store.stage_parts(JOURNAL, rows, MONTH, months, {**before, **properties, "stale_days": sorted(stale)}, kept=kept),
             *stage_quarantine(store, quarantine)]
 
 

@@ -18,10 +18,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import Iterable, Optional, Sequence
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,12 +199,13 @@ class TableStore:
         found = self._write(f"{name}/{version}", out, partition_by, totals)
         return Staged(name, version, {**(properties or {}), **({"totals": found} if totals else {})}, before)
 
-    def _write(self, path: str, rows: DataFrame, partition_by: Sequence[str], totals: Optional[dict[str, Column]]) -> dict:
+    def _write(self, path: str, rows: DataFrame, partition_by: Sequence[str], totals: Optional[dict[str, Column]],
+               mode: str = "errorifexists") -> dict:
         """Writes rows below the root and returns what their totals came to."""
         seen = Observation()
         if totals:
             rows = rows.observe(seen, *[c.alias(k) for k, c in totals.items()])
-        writer = rows.write.mode("errorifexists")
+        writer = rows.write.mode(mode)
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.root}/{path}")
         return {k: str(v) if isinstance(v, Decimal) else v for k, v in seen.get.items()} if totals else {}
 
@@ -213,7 +216,8 @@ class TableStore:
         return {n[len(prefix):]: f"{name}/{version}/{n}" for n in names if n.startswith(prefix)}
 
     def stage_parts(self, name: str, df: DataFrame, part_col: str, touched: Optional[Sequence[str]] = None,
-                    properties: Optional[dict] = None, sort_within: Iterable[str] = ()) -> Staged:
+                    properties: Optional[dict] = None, sort_within: Iterable[str] = (),
+                    kept: Optional[dict[str, DataFrame]] = None) -> Staged:
         """Write ``df`` partitioned by ``part_col``; carry every untouched part forward unchanged.
 
         The new version's parts map is the current one with each ``touched``
@@ -221,6 +225,9 @@ class TableStore:
         out empty disappears).  ``touched=None`` replaces all parts.  Parts
         not touched are referenced from their earlier version folders, not
         rewritten, so a merge costs I/O in proportion to what it changes.
+
+        ``kept`` holds, by part, rows that stay in it beside those of ``df``.  Each
+        part's are written by the tasks that read them, in their order: no shuffle and no sort.
         """
         current = self.current_commit(name) or {}
         parts = dict(current.get("parts", {})) if touched is not None else {}
@@ -228,6 +235,15 @@ class TableStore:
             parts.pop(key, None)
         staged = self.stage(name, df, partition_by=[part_col], sort_within=sort_within, properties=properties)
         parts |= self._folders(name, staged.version, part_col)
+        folders = {key: f"{name}/{staged.version}/{part_col}={key}" for key in kept or {}}
+
+        def copy(key: str) -> int:
+            return self._write(folders[key], kept[key], (), {"rows": F.count(F.lit(1))}, "append")["rows"]
+
+        # Several parts at a time, since one may have too few files to keep all tasks busy.
+        with ThreadPoolExecutor(8) as pool:
+            rows = list(pool.map(inheritable_thread_target(copy), folders))
+        parts |= {key: folder for (key, folder), n in zip(folders.items(), rows) if n}
         schema = df.drop(part_col).schema.json()
         return replace(staged, properties={**staged.properties, "parts": parts, "schema": schema})
 

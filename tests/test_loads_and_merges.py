@@ -1,5 +1,6 @@
 """Publishing, failure handling, journal merges and streaming jobs with restarts."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -243,3 +244,22 @@ def test_white_space_in_amounts_and_codes(spark):
     row = spark.createDataFrame([("5.00\n", "\tdpcashdr000011 ")], "a string, c string").select(
         amounts.amount_text_is_valid(F.col("a")), codes.normalize_code(F.col("c"))).first()
     assert tuple(row) == (False, "DPCASHDR000011")
+
+
+def _extract(spark, *rows: dict):
+    return gl(spark, *rows).withColumn("extracted_at", F.lit("2026-01-02 05:00:00").cast("timestamp_ntz")).withColumn("batch_no", F.lit(1))
+
+
+def test_merge_shuffles_new_lines_only(spark, scratch, monkeypatch):
+    export = gl(spark, *[{"document_number": str(n)} for n in range(50)], {"document_number": "alone", "posting_date": dt.date(2025, 10, 1)})
+    store = TableStore(spark, f"{scratch}/store")
+    merge_plan.ensure_journal(store, export)
+    shuffled, stage = [], TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, df, **how: shuffled.append((name, df.count())) or stage(self, name, df, **how))
+    delta = _extract(spark, {"document_number": "7", "je_text": "changed"}, {"document_number": "alone"})
+    log = merge_plan.run_batch_replay(spark, store, export, delta)
+    assert (merge_plan.JOURNAL, 2) in shuffled
+    assert log.collect() == [(1, 2, 51)]
+    assert store.read(merge_plan.JOURNAL).where("je_text = 'changed'").count() == 1
+    # October has lost its only line.
+    assert store.parts(merge_plan.JOURNAL) == ["2025-12-01"]
