@@ -263,3 +263,8 @@ def test_merge_shuffles_new_lines_only(spark, scratch, monkeypatch):
     assert store.read(merge_plan.JOURNAL).where("je_text = 'changed'").count() == 1
     # October has lost its only line.
     assert store.parts(merge_plan.JOURNAL) == ["2025-12-01"]
+
+
+def test_tables_are_stored_in_little_space(spark, scratch):
+    files = TableStore(spark, f"{scratch}/store").publish("ids", spark.range(10)).inputFiles()
+    assert files and all(".zstd." in file for file in files)
