@@ -8,7 +8,8 @@ wrong number of fields, or with an unreadable date or number, fails the read ins
 turning into NULLs.
 
 Since a quoted field may hold line breaks, a file can't be split: each is
-read by one task, record by record.  Large exports should arrive in several files.
+read by one task, record by record.  Large exports should arrive in several files, as
+``write_csv`` makes them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 #: What the parser gives for an empty unquoted field; no export holds it as text.
 _NO_VALUE = "\x00NULL\x00"
+#: Records that ``write_csv`` puts in a file at most: some tens of MB, for one task to read.
+RECORDS_PER_FILE = 200_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd", line_end: str = "\n") -> DataFrame:
@@ -28,6 +31,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV files that ``read_csv`` reads back unchanged."""
-    (df.write.option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd").option("emptyValue", '""')
+    """CSV files that ``read_csv`` reads back unchanged, none larger than one task should read."""
+    (df.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

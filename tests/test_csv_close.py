@@ -40,6 +40,12 @@ def test_odd_texts_come_back(spark, scratch):
     assert rows_of(read_csv(spark, f"{scratch}/sl.csv", SL_RAW)) == rows_of(totals)
 
 
+def test_a_large_export_comes_in_several_files(spark, scratch):
+    write_csv(spark.range(500_000).coalesce(1), f"{scratch}/ids.csv")
+    back = read_csv(spark, f"{scratch}/ids.csv", spark.range(1).schema)
+    assert len(back.inputFiles()) == 3 and back.distinct().count() == 500_000
+
+
 def test_close_equals_the_one_from_tables(spark, scratch, exports, small_dir):
     store = TableStore(spark, f"{scratch}/store")
     got = close.daily_close_from_csv(spark, exports, read_table(spark, small_dir, "bank_accounts"), store)
