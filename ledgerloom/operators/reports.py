@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerloom.functions import normalize_code, zero_if_null
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS
 from ledgerloom.schemas import AMOUNT, GL_RAW_COLUMNS
 
 
@@ -108,9 +109,22 @@ def normalize_codes(raw_gl: DataFrame, raw_sl: DataFrame) -> DataFrame:
             .select("raw_code", normalize_code(F.col("raw_code")).alias("normalised_code"), "gl_lines", "sl_rows"))
 
 
-def dedupe_gl_lines(raw_gl: DataFrame) -> DataFrame:
-    """One row per distinct raw line (all 16 values, NULL equal to NULL) with its copy count."""
-    return raw_gl.groupBy(*GL_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def dedupe_gl_lines(raw_gl: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """One row per distinct raw line (all 16 values, NULL equal to NULL) with its copy count.
+
+    Most lines are single, so counting them where they are read would only fill
+    memory with all that a task reads.  They are dealt out by their values first and
+    counted there.  Only lines with more than ``hot_rows`` copies, found by their
+    hashes, are counted where they are read, so that no task gets all copies of one.
+    """
+    lines = raw_gl.select(*GL_RAW_COLUMNS, F.xxhash64(*GL_RAW_COLUMNS).alias("_hash"))
+    hot = F.broadcast(lines.groupBy("_hash").count().where(F.col("count") > hot_rows).select("_hash"))
+
+    def counted(df: DataFrame) -> DataFrame:
+        return df.groupBy(*GL_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    others = lines.join(hot, "_hash", "left_anti").select(*GL_RAW_COLUMNS).repartition(*GL_RAW_COLUMNS)
+    return counted(others).unionByName(counted(lines.join(hot, "_hash", "left_semi")))
 
 
 def dedupe_rows(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_CONFIG
-from ledgerloom.operators import bank, cleanse, model, quality, reconcile
+from ledgerloom.operators import bank, cleanse, model, quality, reconcile, reports
 from tests.rows import gl, ledger, sl, statements
 
 D = Decimal
@@ -224,3 +224,10 @@ def test_normalize_dates_tries_formats_in_order(spark):
 def test_require_fields(spark):
     raw = gl(spark, {}, {"account": None}, {"posting_date": None})
     assert cleanse.require_fields(raw).count() == 1
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 100])
+def test_copies_are_counted_however_many(spark, hot_rows):
+    lines = gl(spark, *[{"je_text": "five"}] * 5, *[{"je_text": None, "posting_date": None}] * 2, {"je_text": "one"}, {"je_text": "one "})
+    copies = reports.dedupe_gl_lines(lines, hot_rows).select("je_text", "copies").collect()
+    assert sorted(map(tuple, copies), key=str) == sorted([("five", 5), (None, 2), ("one", 1), ("one ", 1)], key=str)
