@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from ledgerloom.config import DEFAULT_CONFIG, ReconConfig
 from ledgerloom.functions import normalize_dates, normalize_reference, signed_net
 from ledgerloom.operators.joins import sized
-from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, has_hot_groups, ranked_groups
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, dealt, has_hot_groups, ranked_groups
 from ledgerloom.operators.matching import matched_by_date
 from ledgerloom.sources.store import work_root
 from ledgerloom.operators.reconcile import tolerance_literal
@@ -127,9 +127,9 @@ def _collapse(df: DataFrame, keys: list) -> DataFrame:
                  F.sum("_s").alias("_s"), F.sum("_g").alias("_g")))
 
 
-def _pairs(df: DataFrame, keys: list, order_by: list, occ: str, hot_rows: Optional[int],
+def _pairs(df: DataFrame, rows: int, keys: list, order_by: list, occ: str, hot_rows: Optional[int],
            then=lambda d: d) -> DataFrame:
-    """Number each side within ``keys`` and collapse equal numbers into pairs.
+    """Number each side within ``keys`` and collapse equal numbers into pairs; ``df`` has up to ``rows`` rows.
 
     With ``hot_rows`` None every group is known to be small: one hash
     partitioning of ``keys`` serves the numbering window and the grouping.
@@ -138,7 +138,7 @@ def _pairs(df: DataFrame, keys: list, order_by: list, occ: str, hot_rows: Option
     """
     group = [*keys, "_gocc"]
     if hot_rows is None:
-        numbered = df.repartition(*keys).withColumn(
+        numbered = dealt(df, rows, *keys).withColumn(
             occ, F.row_number().over(Window.partitionBy(*keys, "_side").orderBy(*order_by)))
         return _collapse(then(numbered), group)
     cold, hot = ranked_groups(df, [*keys, "_side"], order_by, occ, hot_by=keys, hot_rows=hot_rows)
@@ -163,9 +163,10 @@ def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFA
     # materialised once for the size check and the passes.
     work_root(lines.sparkSession)
     lines = lines.checkpoint(eager=True)
+    rows = lines.count()
     guard = hot_rows if has_hot_groups(lines, BANK_KEY, hot_rows) else None
     # Pass 1: equal key and amount pair by occurrence (statements by line id, ledger by document number).
-    p1 = _pairs(lines, [*BANK_KEY, "_amt"], [F.col("stmt_line_id"), F.col("gl_document_number")], "_occ",
+    p1 = _pairs(lines, rows, [*BANK_KEY, "_amt"], [F.col("stmt_line_id"), F.col("gl_document_number")], "_occ",
                 guard, lambda d: d.withColumn("_gocc", F.col("_occ")))
     # Pass 2: leftovers of non-NULL references pair by rank of (amount, id) within the key.
     matched = (F.col("_s") > 0) & (F.col("_g") > 0)
@@ -177,7 +178,7 @@ def recon_bank(statements: DataFrame, ledger: DataFrame, cfg: ReconConfig = DEFA
         F.when(matched, F.lit("M")).when(pending, F.lit("P")).otherwise(side).alias("_kind"),
         F.when(pending, F.lit(None).cast(_D19)).otherwise(F.col("_amt")).alias("_gamt"))
     order2 = [F.col("stmt_amount"), F.col("stmt_line_id"), F.col("gl_amount"), F.col("gl_document_number")]
-    p2 = _pairs(staged, [*BANK_KEY, "_kind", "_gamt"], order2, "_occ2", guard,
+    p2 = _pairs(staged, rows, [*BANK_KEY, "_kind", "_gamt"], order2, "_occ2", guard,
                 lambda d: d.withColumn("_gocc", F.when(F.col("_kind") == "P", F.col("_occ2"))
                                        .otherwise(F.col("_occ"))))
     tol = tolerance_literal(cfg.tolerance)

@@ -52,10 +52,36 @@ def _null_safe_match(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+# Rows are counted by this many ranges of their keys' hashes before any group is counted by itself.
+HASH_BUCKETS = 1 << 18
+# Rows that a task sorts where ``dealt`` deals them out.
+TASK_ROWS = 200_000
+
+
+def _hot_groups(df: DataFrame, cols: Sequence[str], hot_rows: int) -> DataFrame:
+    """Groups of ``cols`` with more than ``hot_rows`` rows.
+
+    Counting every group where rows are read would fill a task's memory with nearly
+    all its rows, as most groups are small.  So only groups in a hash bucket of more
+    than ``hot_rows`` rows are counted.
+    """
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(HASH_BUCKETS)))
+    busy = bucketed.groupBy("_bucket").count().filter(F.col("count") > hot_rows).select("_bucket")
+    return (bucketed.join(F.broadcast(busy), "_bucket", "left_semi").groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("_group_rows")).filter(F.col("_group_rows") > hot_rows))
+
+
 def has_hot_groups(df: DataFrame, cols: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
-    """Whether any group of ``cols`` holds more than ``hot_rows`` rows (one partially aggregated count)."""
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_group_rows"))
-    return sizes.filter(F.col("_group_rows") > hot_rows).limit(1).count() > 0
+    """Whether any group of ``cols`` holds more than ``hot_rows`` rows."""
+    return not _hot_groups(df, cols, hot_rows).isEmpty()
+
+
+def dealt(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Rows with equal ``cols`` together, about ``TASK_ROWS`` to a partition if ``df`` has ``rows`` rows.
+
+    Left to itself, Spark joins partitions up to a size on disk that takes many times as much memory to sort.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *cols)
 
 
 def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], name: str,
@@ -68,7 +94,7 @@ def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     the grouping that callers keep together; default all group columns).
 
     * The input is checkpointed once, since three branches read it.
-    * Sizes come from a grouped count with map-side partial aggregation, so
+    * Sizes come from grouped counts with map-side partial aggregation, so
       finding a hot group never sends it to one task.  At most
       rows / ``hot_rows`` groups can be hot, which bounds the broadcast set.
     * Cold rows are hash-partitioned on ``hot_by`` and numbered by a window;
@@ -82,14 +108,13 @@ def ranked_groups(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     # the checkpoint folder rather than recompute its whole lineage three times.
     work_root(df.sparkSession)
     df = df.checkpoint(eager=True)
-    sizes = df.groupBy(*hot_by).agg(F.count(F.lit(1)).alias("_group_rows"))
-    hot = sizes.filter(F.col("_group_rows") > hot_rows).select(
+    hot = _hot_groups(df, hot_by, hot_rows).select(
         *[F.col(c).alias("_h_" + c) for c in hot_by], F.lit(True).alias("_is_hot"))
     tagged = df.join(F.broadcast(hot), _null_safe_match(hot_by, "_h_"), "left").drop(*["_h_" + c for c in hot_by])
     is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
     cols = df.columns
 
-    cold = (tagged.filter(~is_hot).select(*cols).repartition(*hot_by)
+    cold = (dealt(tagged.filter(~is_hot).select(*cols), df.count(), *hot_by)
             .withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_by))))
 
     # Partition ids must be the same for the slice numbering and the slice counts: materialise the

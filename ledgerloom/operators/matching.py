@@ -16,7 +16,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, ranked_groups
+from ledgerloom.operators.keys import DEFAULT_HOT_ROWS, dealt, ranked_groups
 from ledgerloom.sources.store import work_root
 
 
@@ -71,6 +71,7 @@ def matched_by_date(left: DataFrame, right: DataFrame, keys: Sequence[str], day:
     work_root(left.sparkSession)
     # Read for the daily counts and again for the pairing.
     items = _stacked(left, right, keys, day).checkpoint()
+    rows = items.count()
     group = [*keys, "_day"]
     able = F.lit(True)
     for c in group:
@@ -78,7 +79,7 @@ def matched_by_date(left: DataFrame, right: DataFrame, keys: Sequence[str], day:
     counts = items.groupBy(*group).agg(F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights"))
     order = [F.col("_left"), F.col("_right")]
     if counts.where(F.greatest("_lefts", "_rights") > hot_rows).isEmpty():
-        numbered = items.withColumn("_n", F.row_number().over(Window.partitionBy(*group, "_is_left").orderBy(*order)))
+        numbered = dealt(items, rows, *group).withColumn("_n", F.row_number().over(Window.partitionBy(*group, "_is_left").orderBy(*order)))
     else:
         cold, hot = ranked_groups(items, [*group, "_is_left"], order, "_n", hot_by=group, hot_rows=hot_rows)
         numbered = cold.unionByName(hot)
@@ -92,5 +93,6 @@ def matched_by_date(left: DataFrame, right: DataFrame, keys: Sequence[str], day:
              .otherwise(F.struct(F.lit("queue").alias("kind"), F.lit(None).cast("date").alias("day"),
                                  (late + F.when(F.col("_is_left"), F.col("_skipped")).otherwise(F.col("_before"))).alias("n"))))
     dated = lambda side: F.when(F.col(side).isNotNull(), F.struct(F.col("_day").alias(day), f"{side}.*"))
-    return (placed.select(*keys, place.alias("_place"), dated("_left").alias("_left"), dated("_right").alias("_right"))
-            .groupBy(*keys, "_place").agg(F.max("_left").alias("left"), F.max("_right").alias("right")).drop("_place"))
+    placed = placed.select(*keys, place.alias("_place"), dated("_left").alias("_left"), dated("_right").alias("_right"))
+    return (dealt(placed, rows, *keys, "_place").groupBy(*keys, "_place")
+            .agg(F.max("_left").alias("left"), F.max("_right").alias("right")).drop("_place"))

@@ -6,8 +6,9 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import bank, cleanse, subledger
+from ledgerloom.operators import bank, cleanse, keys, subledger
 from ledgerloom.schemas import SL_TRANSACTIONS
 from tests.rows import gl, ledger, statements
 
@@ -77,3 +78,18 @@ def test_a_line_out_of_reach_does_not_block_another(spark):
     stmt = statements(spark, {"line_id": 1, "posting_date": DAY(0)}, {"line_id": 2, "posting_date": DAY(8)})
     found = bank.bank_timing_differences(bank.recon_bank(stmt, ledger(spark, {"posting_date": DAY(7)})), 3)
     assert [(r.stmt_line_id, r.lag_days) for r in found.collect()] == [(2, 1)]
+
+
+def test_bank_lines_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    lines = ledger(spark, *[{"reference": f"R{i}", "document_number": f"{i}"} for i in range(4000)])
+    paired = bank.recon_bank(statements(spark, {"reference": "R7"}), lines)
+    sizes = [r["count"] for r in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("hot_rows, hot", [(1, True), (2, True), (3, False)])
+def test_groups_are_hot_by_their_own_rows(spark, hot_rows, hot, monkeypatch):
+    monkeypatch.setattr(keys, "HASH_BUCKETS", 1)
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,), (None,)], "g string")
+    assert keys.has_hot_groups(rows, ["g"], hot_rows) is hot
