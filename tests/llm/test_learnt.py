@@ -2,7 +2,9 @@
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def test_languages_of_unseen_documents(spark, documents):
     assert language_id.identify(documents.limit(1), language_id.fit(documents.limit(0))).first().lang_pred == "und"
 
 
+def test_toxicity_remembers_few_words():
+    read = toxicity.worst_words(toxicity.Model(np.zeros(toxicity.PLACES, np.float32), 0.0, 0.0, 1.0))
+    tracemalloc.start()
+    for n in range(0, 400_000, 10_000):
+        read([" ".join(f"word{i}" for i in range(n, n + 10_000))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 30_000_000
+
+
 def test_toxicity_tolerates_gaps(spark):
     # Made-up sentences: harmless words, and an insult in every fifth.
     pick = random.Random(2)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import exchange, katz
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.katz import discounted, katz_scores
-from ledgerloom.llm.repeated_passages import without_repeats
+from ledgerloom.llm.repeated_passages import Chunk, without_repeats
 from ledgerloom.llm.simhash import fingerprint, near_duplicates
 
 DOCS = "doc_id bigint, text string, n_words string"
@@ -155,3 +156,13 @@ def test_empty_tables(spark):
     assert near_duplicates(none).count() == 0
     assert benchmark_hits(none, items).count() == 0
     assert katz_scores(none, F.lit(True)).count() == 0
+
+
+def test_passages_hold_hashes_not_words():
+    text = " ".join(f"w{i}" for i in range(2000))
+    table = pa.table({"doc_id": range(100), "text": [text] * 100})
+    tracemalloc.start()
+    chunk = Chunk(table, 13)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(chunk.ids) == 100 and held < 40 * 200_000  # bytes a word
