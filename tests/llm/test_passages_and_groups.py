@@ -2,9 +2,12 @@
 
 import math
 import random
+import tempfile
+import time
 import tracemalloc
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,7 @@ from ledgerloom.llm import exchange, katz
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.katz import discounted, katz_scores
 from ledgerloom.llm.repeated_passages import Chunk, without_repeats
+from ledgerloom.llm.rows import settled
 from ledgerloom.llm.simhash import fingerprint, near_duplicates
 
 DOCS = "doc_id bigint, text string, n_words string"
@@ -135,6 +139,27 @@ def test_katz_scores(spark, chunk_bytes, order):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
 
 
+@pytest.mark.parametrize("training", [True, False])
+def test_weights_are_worked_out_only_where_other_texts_fall_back(training):
+    table = pa.table({"doc_id": range(4), "text": ["a b c", "a b d", "a c d", "a b b"], "training": [True] * 3 + [training]})
+    chunk = katz.Chunk(table, range(1, 4))
+    found = pa.concat_tables(katz._counted(pa.Table.from_pylist([r], katz._MESSAGE)) for r in chunk.count_requests(0, 1))
+    sent = katz._levels(chunk, found)[2].weight_requests(0, 1)
+    assert bool(sent) != training
+
+
+def test_settled_rows_leave_no_shuffle_files(spark):
+    folder = Path(spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+    files = lambda: set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+    before = files()
+    rows = settled(spark.range(100).groupBy(F.col("id") % 7).count())
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == 7
+
+
 def test_backoff_weight_of_a_very_frequent_word():
     # 30 million times the same word comes next, so the discount is a tiny part of the sums.
     count, whole = np.array([30_000_000]), 60_000_003.0
