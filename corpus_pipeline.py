@@ -16,10 +16,8 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.packing import pack
 from ledgerloom.llm.repeated_passages import without_repeats
-from ledgerloom.llm.rows import map_texts
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.toxicity import toxicity
-from ledgerloom.llm.words import without_words
 from ledgerloom.sources.store import work_root
 
 
@@ -55,13 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     The rest of a text stays as it is, line breaks included.  Null and empty texts stay.
     """
-    found = without_repeats(_apart(docs), keep=("row", "text")).where("n_removed = 0 or n_removed < n_words")
-    cut = found.select("row", "n_removed", F.struct("text", "removed").alias("text"))
-    cut = map_texts(cut, lambda: lambda t: (without_words(t["text"], t["removed"]) if t["removed"] else t["text"],), "left string", ("row", "n_removed"))
-    changed = {"text": F.col("left")}
+    found = without_repeats(_apart(docs), keep=("row",), as_written=True).where("n_removed = 0 or n_removed < n_words")
+    changed = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-    return _together(cut, docs.columns, **changed)
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return _together(found, docs.columns, **changed)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -191,3 +191,19 @@ def test_passages_hold_hashes_not_words():
     held, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert len(chunk.ids) == 100 and held < 40 * 200_000  # bytes a word
+
+
+def test_sorting_passages_takes_little_memory():
+    table = pa.table({"doc_id": range(100), "text": [" ".join(f"w{d}x{i}" for i in range(2000)) for d in range(100)]})
+    tracemalloc.start()
+    Chunk(table, 13).block_requests(0, 10)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 50 * 200_000  # bytes a word
+
+
+def test_what_stays_as_written(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    rows = [(1, f"a\n{passage}"), (2, f" b\n\nc\t{passage}\n\nd  e\n"), (3, passage), (4, None), (5, " \n")]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), as_written=True).select("doc_id", "n_removed", "kept")
+    assert sorted(map(tuple, got.collect())) == [(1, 0, rows[0][1]), (2, 13, " b\n\nc\td  e\n"), (3, 13, ""), (4, 0, None), (5, 0, " \n")]
